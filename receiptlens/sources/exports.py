@@ -156,33 +156,25 @@ def _v(name: str) -> Column:
     return F.col("_v")[name]
 
 
-def parse_users(docs: DataFrame) -> DataFrame:
-    """Typed users rows for every parsable line, with ``line_no`` and ``ingested_at``.
+def users_columns() -> dict[str, Column]:
+    """Typed users columns over a frame from ``parse_fields(docs, USERS_FIELDS)``.
 
     ``_id`` is the ``$oid`` string, a scalar as text, or an object's compact JSON.
     ``createdDate`` accepts ``{"$date": n}`` and a bare number; ``lastLogin`` only
     the wrapped form. Strings and booleans must have that JSON type, else NULL.
     ``profile`` keeps an object or array as compact JSON in source key order.
     """
-    parsed = parse_fields(docs, USERS_FIELDS).filter(F.col("_ok"))
     profile_kind = json_type(_v("profile"))
-    return parsed.select(
-        "line_no",
-        "ingested_at",
-        variant_object_id(_v("_id"), compact_json_at(F.col("doc"), "_id")).alias("_id"),
-        variant_boolean(_v("active")).alias("active"),
-        variant_epoch_millis(_v("createdDate")).alias("createdDate"),
-        wrapped_epoch_millis(_v("lastLogin")).alias("lastLogin"),
-        variant_string(_v("role")).alias("role"),
-        variant_string(_v("signUpSource")).alias("signUpSource"),
-        variant_string(_v("state")).alias("state"),
-        F.when(profile_kind.isin("object", "array"), compact_json_at(F.col("doc"), "profile")).alias("profile"),
-    )
-
-
-def users_export_load(docs: DataFrame) -> DataFrame:
-    """The normalised users table: ``line_no`` and the eight user fields."""
-    return parse_users(docs).select("line_no", *USERS_FIELDS)
+    return {
+        "_id": variant_object_id(_v("_id"), compact_json_at(F.col("doc"), "_id")),
+        "active": variant_boolean(_v("active")),
+        "createdDate": variant_epoch_millis(_v("createdDate")),
+        "lastLogin": wrapped_epoch_millis(_v("lastLogin")),
+        "role": variant_string(_v("role")),
+        "signUpSource": variant_string(_v("signUpSource")),
+        "state": variant_string(_v("state")),
+        "profile": F.when(profile_kind.isin("object", "array"), compact_json_at(F.col("doc"), "profile")),
+    }
 
 
 def _any_json_text(field: str) -> Column:
@@ -193,15 +185,14 @@ def _any_json_text(field: str) -> Column:
     )
 
 
-def receipts_export_load(docs: DataFrame) -> DataFrame:
-    """The normalised receipts table: ``line_no``, ``ingested_at`` and 15 fields.
+def receipts_columns() -> dict[str, Column]:
+    """Typed receipts columns over a frame from ``parse_fields(docs, RECEIPTS_FIELDS)``.
 
     ``_id`` is the ``$oid`` string or a scalar as text. The six dates count only
     in the ``{"$date": n}`` form. The item list is any present value as compact
     JSON text. Counts and bonus points are JSON numbers as double; the other
     fields are JSON strings, else NULL.
     """
-    parsed = parse_fields(docs, RECEIPTS_FIELDS).filter(F.col("_ok"))
     cols = {
         "_id": variant_object_id(_v("_id")),
         "bonusPointsEarned": variant_double(_v("bonusPointsEarned")),
@@ -215,9 +206,24 @@ def receipts_export_load(docs: DataFrame) -> DataFrame:
     }
     for field in RECEIPT_DATE_FIELDS:
         cols[field] = wrapped_epoch_millis(_v(field))
-    return parsed.select(
-        "line_no", "ingested_at", *[cols[f].alias(f) for f in RECEIPTS_FIELDS]
-    )
+    return {f: cols[f] for f in RECEIPTS_FIELDS}
+
+
+def parse_users(docs: DataFrame) -> DataFrame:
+    """Typed users rows for every parsable line, with ``line_no`` and ``ingested_at``."""
+    parsed = parse_fields(docs, USERS_FIELDS).filter(F.col("_ok"))
+    return parsed.select("line_no", "ingested_at", *[c.alias(n) for n, c in users_columns().items()])
+
+
+def users_export_load(docs: DataFrame) -> DataFrame:
+    """The normalised users table: ``line_no`` and the eight user fields."""
+    return parse_users(docs).select("line_no", *USERS_FIELDS)
+
+
+def receipts_export_load(docs: DataFrame) -> DataFrame:
+    """The normalised receipts table: ``line_no``, ``ingested_at`` and the 15 fields."""
+    parsed = parse_fields(docs, RECEIPTS_FIELDS).filter(F.col("_ok"))
+    return parsed.select("line_no", "ingested_at", *[c.alias(n) for n, c in receipts_columns().items()])
 
 
 def read_export(spark: SparkSession, path: str) -> DataFrame:

@@ -1,0 +1,37 @@
+"""Per-key state function for ``applyInPandasWithState``.
+
+Spark shuffles rows by key, keeps each key's state in the checkpointed state
+store and calls these functions once per key and micro-batch with that key's
+new rows; the pandas code only looks at one key's rows of one batch.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql.streaming.state import GroupState
+
+MONTH_COUNT_STATE = "lines long"
+
+
+def month_count(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Count lines of one (month_start, BrandName) and emit the total once the month closes.
+
+    The month closes when the event-time watermark passes its end; rows that
+    arrive for a month whose end the watermark has already passed are dropped.
+    """
+    month_start, brand = key
+    if state.hasTimedOut:
+        (lines,) = state.get
+        state.remove()
+        yield pd.DataFrame({"month_start": [month_start], "BrandName": [brand], "lines": [int(lines)]})
+        return
+    start = pd.Timestamp(month_start)
+    end_ms = int((start + pd.offsets.MonthBegin(1)).value // 1_000_000)
+    new = sum(len(b) for b in batches)
+    if end_ms <= state.getCurrentWatermarkMs():
+        return
+    lines = (state.get[0] if state.exists else 0) + new
+    state.update((lines,))
+    state.setTimeoutTimestamp(end_ms)
