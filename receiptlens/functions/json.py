@@ -37,19 +37,26 @@ def _is_number(v: Column) -> Column:
     return json_type(v) == "number"
 
 
-def variant_string(v: Column) -> Column:
+def _kind(v: Column, kind: Column | None) -> Column:
+    return json_type(v) if kind is None else kind
+
+
+# Each reader takes an optional ``kind``: the value's JSON type computed once in
+# an earlier projection, so a wide parse does not re-derive it in every branch.
+
+def variant_string(v: Column, kind: Column | None = None) -> Column:
     """A JSON string as text, byte for byte; NULL for any other JSON type."""
-    return F.when(json_type(v) == "string", F.variant_get(v, "$", "string"))
+    return F.when(_kind(v, kind) == "string", F.variant_get(v, "$", "string"))
 
 
-def variant_boolean(v: Column) -> Column:
+def variant_boolean(v: Column, kind: Column | None = None) -> Column:
     """A JSON boolean; NULL for any other JSON type."""
-    return F.when(json_type(v) == "boolean", F.variant_get(v, "$", "boolean"))
+    return F.when(_kind(v, kind) == "boolean", F.variant_get(v, "$", "boolean"))
 
 
-def variant_double(v: Column) -> Column:
+def variant_double(v: Column, kind: Column | None = None) -> Column:
     """A JSON number as double (2 and 2.0 are equal); NULL otherwise."""
-    return F.when(_is_number(v), F.try_variant_get(v, "$", "double"))
+    return F.when(_kind(v, kind) == "number", F.try_variant_get(v, "$", "double"))
 
 
 def variant_integer(v: Column) -> Column:
@@ -64,30 +71,30 @@ def _millis_to_timestamp(millis: Column) -> Column:
     return F.timestamp_micros((guarded * F.lit(1000)).cast("long"))
 
 
-def wrapped_epoch_millis(v: Column) -> Column:
+def wrapped_epoch_millis(v: Column, kind: Column | None = None) -> Column:
     """``{"$date": n}`` read as n milliseconds since the epoch, UTC.
 
     A bare number, a non-numeric ``$date`` or an out-of-range value gives NULL.
     """
     inner = F.try_variant_get(v, "$['$date']", "variant")
-    millis = F.when((json_type(v) == "object") & _is_number(inner),
+    millis = F.when((_kind(v, kind) == "object") & _is_number(inner),
                     F.try_variant_get(inner, "$", "double"))
     return _millis_to_timestamp(millis)
 
 
-def variant_epoch_millis(v: Column) -> Column:
+def variant_epoch_millis(v: Column, kind: Column | None = None) -> Column:
     """Like ``wrapped_epoch_millis`` but a bare JSON number is accepted too."""
-    bare = F.when(_is_number(v), F.try_variant_get(v, "$", "double"))
-    return F.coalesce(wrapped_epoch_millis(v), _millis_to_timestamp(bare))
+    bare = F.when(_kind(v, kind) == "number", F.try_variant_get(v, "$", "double"))
+    return F.coalesce(wrapped_epoch_millis(v, kind), _millis_to_timestamp(bare))
 
 
-def variant_object_id(v: Column, object_text: Column | None = None) -> Column:
+def variant_object_id(v: Column, object_text: Column | None = None, kind: Column | None = None) -> Column:
     """An object id: the string under ``$oid`` when an object holds one, else a scalar as text.
 
     ``object_text`` is the compact JSON of the same value; when given, an object
     or array without a string ``$oid`` is returned as that text, otherwise NULL.
     """
-    kind = json_type(v)
+    kind = _kind(v, kind)
     oid = F.try_variant_get(v, "$['$oid']", "variant")
     expr = (
         F.when((kind == "object") & (json_type(oid) == "string"),

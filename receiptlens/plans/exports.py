@@ -244,6 +244,22 @@ def users_report(table: DataFrame, quarantine: DataFrame, as_of: AsOf = DEFAULT_
     )
 
 
+def detail_findings(details: dict[str, DataFrame]) -> DataFrame:
+    """All detail findings as one long table: ``check`` and the finding as JSON text.
+
+    Written with ``partitionBy("check")``, each check lands in its own folder,
+    and all of them are produced by one job.
+    """
+    parts = [
+        df.select(F.lit(name).alias("check"), F.to_json(F.struct(*df.columns)).alias("finding"))
+        for name, df in details.items()
+    ]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
 def _audit_job(spark: SparkSession, kind: str, docs: DataFrame, as_of: AsOf, write_details: bool) -> tuple[str, DataFrame]:
     require_utc(spark)
     out = run_dir(spark, f"{kind}_quality_audit")
@@ -254,8 +270,7 @@ def _audit_job(spark: SparkSession, kind: str, docs: DataFrame, as_of: AsOf, wri
         report, details = receipts_report(loaded.table, loaded.quarantine, as_of), receipts_details(loaded.table, as_of)
     report.write.parquet(f"{out}/report")
     if write_details:
-        for name, df in details.items():
-            df.write.parquet(f"{out}/details/{name}")
+        detail_findings(details).write.partitionBy("check").parquet(f"{out}/details")
     return out, spark.read.parquet(f"{out}/report")
 
 

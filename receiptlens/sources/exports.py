@@ -94,8 +94,8 @@ def _wrapper(doc: Column) -> Column:
     return F.concat(F.lit('{"' + _BODY + '":'), doc, F.lit(',"' + _END + '":0}'))
 
 
-def _parse(doc: Column, body_type: T.DataType) -> tuple[Column, Column]:
-    """Parse ``doc`` strictly; return (body, is_one_object)."""
+def _parse_raw(doc: Column, body_type: T.DataType) -> Column:
+    """The strict parse of the wrapped document: ``~v``, ``~end`` and ``_corrupt_record``."""
     schema = T.StructType(
         [
             T.StructField(_BODY, body_type),
@@ -103,7 +103,11 @@ def _parse(doc: Column, body_type: T.DataType) -> tuple[Column, Column]:
             T.StructField(_CORRUPT, T.StringType()),
         ]
     )
-    parsed = F.from_json(_wrapper(doc), schema, _STRICT)
+    return F.from_json(_wrapper(doc), schema, _STRICT)
+
+
+def _split(parsed: Column) -> tuple[Column, Column]:
+    """(body, is_one_object) of a strict parse."""
     ok = (
         parsed.isNotNull()
         & parsed[_CORRUPT].isNull()
@@ -113,6 +117,11 @@ def _parse(doc: Column, body_type: T.DataType) -> tuple[Column, Column]:
     return parsed[_BODY], F.coalesce(ok, F.lit(False))
 
 
+def _parse(doc: Column, body_type: T.DataType) -> tuple[Column, Column]:
+    """Parse ``doc`` strictly; return (body, is_one_object)."""
+    return _split(_parse_raw(doc, body_type))
+
+
 def _fields_type(fields: list[str]) -> T.StructType:
     return T.StructType([T.StructField(f, T.VariantType()) for f in fields])
 
@@ -128,9 +137,17 @@ def is_json_object(doc: Column, fields: list[str] | None = None) -> Column:
 
 
 def parse_fields(docs: DataFrame, fields: list[str]) -> DataFrame:
-    """Add ``_ok`` (the line is one JSON object) and ``_v`` (a struct of VARIANT fields)."""
-    body, ok = _parse(F.col("doc"), _fields_type(fields))
-    return docs.withColumns({"_v": body, "_ok": ok})
+    """Add ``_ok`` (the line is one JSON object), ``_v`` (a struct of VARIANT fields)
+    and ``_t`` (each field's JSON type, computed once)."""
+    # The parse is produced by a one-row generator: Catalyst does not push a
+    # later filter on ``_ok`` beneath a generator, so the text is parsed once,
+    # where the rows are, instead of once more inside a pushed-down filter.
+    raw = _parse_raw(F.col("doc"), _fields_type(fields))
+    parsed = docs.select("*", F.inline(F.array(F.struct(raw.alias("_p")))))
+    body, ok = _split(F.col("_p"))
+    parsed = parsed.select(*docs.columns, body.alias("_v"), ok.alias("_ok"))
+    kinds = F.struct(*[json_type(F.col("_v")[f]).alias(f) for f in fields])
+    return parsed.withColumn("_t", kinds)
 
 
 def parse_object(docs: DataFrame) -> DataFrame:
@@ -156,6 +173,10 @@ def _v(name: str) -> Column:
     return F.col("_v")[name]
 
 
+def _t(name: str) -> Column:
+    return F.col("_t")[name]
+
+
 def users_columns() -> dict[str, Column]:
     """Typed users columns over a frame from ``parse_fields(docs, USERS_FIELDS)``.
 
@@ -164,21 +185,20 @@ def users_columns() -> dict[str, Column]:
     the wrapped form. Strings and booleans must have that JSON type, else NULL.
     ``profile`` keeps an object or array as compact JSON in source key order.
     """
-    profile_kind = json_type(_v("profile"))
     return {
-        "_id": variant_object_id(_v("_id"), compact_json_at(F.col("doc"), "_id")),
-        "active": variant_boolean(_v("active")),
-        "createdDate": variant_epoch_millis(_v("createdDate")),
-        "lastLogin": wrapped_epoch_millis(_v("lastLogin")),
-        "role": variant_string(_v("role")),
-        "signUpSource": variant_string(_v("signUpSource")),
-        "state": variant_string(_v("state")),
-        "profile": F.when(profile_kind.isin("object", "array"), compact_json_at(F.col("doc"), "profile")),
+        "_id": variant_object_id(_v("_id"), compact_json_at(F.col("doc"), "_id"), _t("_id")),
+        "active": variant_boolean(_v("active"), _t("active")),
+        "createdDate": variant_epoch_millis(_v("createdDate"), _t("createdDate")),
+        "lastLogin": wrapped_epoch_millis(_v("lastLogin"), _t("lastLogin")),
+        "role": variant_string(_v("role"), _t("role")),
+        "signUpSource": variant_string(_v("signUpSource"), _t("signUpSource")),
+        "state": variant_string(_v("state"), _t("state")),
+        "profile": F.when(_t("profile").isin("object", "array"), compact_json_at(F.col("doc"), "profile")),
     }
 
 
 def _any_json_text(field: str) -> Column:
-    kind = json_type(_v(field))
+    kind = _t(field)
     return (
         F.when(kind.isin("object", "array"), compact_json_at(F.col("doc"), field))
         .when(kind.isNotNull() & (kind != "null"), F.to_json(_v(field)))
@@ -194,18 +214,18 @@ def receipts_columns() -> dict[str, Column]:
     fields are JSON strings, else NULL.
     """
     cols = {
-        "_id": variant_object_id(_v("_id")),
-        "bonusPointsEarned": variant_double(_v("bonusPointsEarned")),
-        "bonusPointsEarnedReason": variant_string(_v("bonusPointsEarnedReason")),
-        "pointsEarned": variant_string(_v("pointsEarned")),
-        "purchasedItemCount": variant_double(_v("purchasedItemCount")),
+        "_id": variant_object_id(_v("_id"), kind=_t("_id")),
+        "bonusPointsEarned": variant_double(_v("bonusPointsEarned"), _t("bonusPointsEarned")),
+        "bonusPointsEarnedReason": variant_string(_v("bonusPointsEarnedReason"), _t("bonusPointsEarnedReason")),
+        "pointsEarned": variant_string(_v("pointsEarned"), _t("pointsEarned")),
+        "purchasedItemCount": variant_double(_v("purchasedItemCount"), _t("purchasedItemCount")),
         "rewardsReceiptItemList": _any_json_text("rewardsReceiptItemList"),
-        "rewardsReceiptStatus": variant_string(_v("rewardsReceiptStatus")),
-        "totalSpent": variant_string(_v("totalSpent")),
-        "userId": variant_string(_v("userId")),
+        "rewardsReceiptStatus": variant_string(_v("rewardsReceiptStatus"), _t("rewardsReceiptStatus")),
+        "totalSpent": variant_string(_v("totalSpent"), _t("totalSpent")),
+        "userId": variant_string(_v("userId"), _t("userId")),
     }
     for field in RECEIPT_DATE_FIELDS:
-        cols[field] = wrapped_epoch_millis(_v(field))
+        cols[field] = wrapped_epoch_millis(_v(field), _t(field))
     return {f: cols[f] for f in RECEIPTS_FIELDS}
 
 
@@ -227,8 +247,17 @@ def receipts_export_load(docs: DataFrame) -> DataFrame:
 
 
 def read_export(spark: SparkSession, path: str) -> DataFrame:
-    """Read an export stored as Parquet ``(line_no, ingested_at, doc)``."""
-    return spark.read.schema(DOC_SCHEMA).parquet(path)
+    """Read an export stored as Parquet ``(line_no, ingested_at, doc)``.
+
+    Parsing is CPU-bound, so an export that arrives as fewer input splits than
+    the cluster has cores (one large row group, say) is spread round-robin over
+    the cores first; an export of many files is read as it is.
+    """
+    docs = spark.read.schema(DOC_SCHEMA).parquet(path)
+    cores = spark.sparkContext.defaultParallelism
+    if docs.rdd.getNumPartitions() < cores:
+        docs = docs.repartition(cores)
+    return docs
 
 
 def scan_jsonl(spark: SparkSession, path: str) -> DataFrame:
