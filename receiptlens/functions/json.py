@@ -66,7 +66,8 @@ def variant_integer(v: Column) -> Column:
     return F.when(is_int, F.try_variant_get(v, "$", "bigint"))
 
 
-def _millis_to_timestamp(millis: Column) -> Column:
+def millis_to_timestamp(millis: Column) -> Column:
+    """Epoch milliseconds (a number column) to a timestamp; out-of-range values give NULL."""
     guarded = F.when(F.abs(millis) <= F.lit(MAX_EPOCH_MILLIS), millis)
     return F.timestamp_micros((guarded * F.lit(1000)).cast("long"))
 
@@ -79,13 +80,13 @@ def wrapped_epoch_millis(v: Column, kind: Column | None = None) -> Column:
     inner = F.try_variant_get(v, "$['$date']", "variant")
     millis = F.when((_kind(v, kind) == "object") & _is_number(inner),
                     F.try_variant_get(inner, "$", "double"))
-    return _millis_to_timestamp(millis)
+    return millis_to_timestamp(millis)
 
 
 def variant_epoch_millis(v: Column, kind: Column | None = None) -> Column:
     """Like ``wrapped_epoch_millis`` but a bare JSON number is accepted too."""
     bare = F.when(_kind(v, kind) == "number", F.try_variant_get(v, "$", "double"))
-    return F.coalesce(wrapped_epoch_millis(v, kind), _millis_to_timestamp(bare))
+    return F.coalesce(wrapped_epoch_millis(v, kind), millis_to_timestamp(bare))
 
 
 def variant_object_id(v: Column, object_text: Column | None = None, kind: Column | None = None) -> Column:

@@ -98,6 +98,16 @@ def period_label(ts: Column, as_of: str | datetime | None) -> Column:
     )
 
 
+def label_periods(df: DataFrame, ts: str, as_of: str | datetime | None, name: str = "period") -> DataFrame:
+    """Add the period label of ``ts`` (see ``period_label``)."""
+    return df.withColumn(name, period_label(F.col(ts), as_of))
+
+
+def project_columns(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
+    """Select and rename: ``{output_name: input_column}``."""
+    return df.select(*[F.col(src).alias(dst) for dst, src in mapping.items()])
+
+
 # --- joins ------------------------------------------------------------------------------
 
 def brand_names(brand: DataFrame) -> DataFrame:
@@ -130,6 +140,37 @@ def join_cohort_purchases(cohort: DataFrame, receipts: DataFrame, items: DataFra
     )
 
 
+def join_periods(ranked: DataFrame, key: str, period: str, current: str, previous: str,
+                 measures: Sequence[str]) -> DataFrame:
+    """Rows of the ``current`` period left-joined to the same ``key`` in the ``previous`` period.
+
+    The previous period's ``measures`` come back as ``prev_<measure>``; a NULL
+    key never matches, as with plain SQL equality.
+    """
+    cur = ranked.filter(F.col(period) == current).drop(period)
+    prev = ranked.filter(F.col(period) == previous).select(
+        key, *[F.col(m).alias(f"prev_{m}") for m in measures]
+    )
+    return cur.join(prev, key, "left")
+
+
+# --- aggregates ----------------------------------------------------------------------------
+
+def count_by_group(df: DataFrame, keys: Sequence[str], col: str, name: str = "n") -> DataFrame:
+    """Non-NULL values of ``col`` per group (not distinct); a NULL key is a group."""
+    return df.groupBy(*keys).agg(F.count(col).alias(name))
+
+
+def sum_by_group(df: DataFrame, keys: Sequence[str], amount: str, name: str = "total") -> DataFrame:
+    """Sum of ``amount`` per group; a group whose amounts are all NULL sums to NULL."""
+    return df.groupBy(*keys).agg(F.sum(amount).alias(name))
+
+
+def latest_timestamp(df: DataFrame, ts: str) -> DataFrame:
+    """One row: the greatest non-null ``ts``."""
+    return df.agg(F.max(ts).alias("latest"))
+
+
 # --- brand aggregates ------------------------------------------------------------------
 
 def brand_line_counts(
@@ -203,6 +244,11 @@ def top_one_with_ties(df: DataFrame, measure: str) -> DataFrame:
     ).drop("_rank")
 
 
+def order_by_rank(df: DataFrame, rank: str = "ranking") -> DataFrame:
+    """Final ascending sort on a rank column (ties in input order of the sort's stability)."""
+    return df.orderBy(rank)
+
+
 def fill_with_label(c: Column, label: str) -> Column:
     """A value as decimal text, or ``label`` when it is missing."""
     return F.coalesce(c.cast("string"), F.lit(label))

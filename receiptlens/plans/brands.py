@@ -131,22 +131,15 @@ def brand_rank_month_over_month(star: Star, as_of: AsOf = DEFAULT_AS_OF, k: int
     )
     counts = R.brand_line_counts(receipts, star.items, star.brand, ["period"])
     ranked = R.dense_rank_desc(counts, "Number_of_Receipts", ["period"])
-    recent = ranked.filter((F.col("period") == R.MOST_RECENT) & (F.col("ranking") <= k)).select(
+    top = ranked.filter((F.col("period") == R.PREVIOUS) | (F.col("ranking") <= k))
+    joined = R.join_periods(top, "BrandName", "period", R.MOST_RECENT, R.PREVIOUS, ["Number_of_Receipts", "ranking"])
+    return R.order_by_rank(joined.select(
         "BrandName",
         F.col("Number_of_Receipts").alias("RecentMonth_Receipts"),
         F.col("ranking").alias("RecentMonth_Rank"),
-    )
-    previous = ranked.filter(F.col("period") == R.PREVIOUS).select(
-        "BrandName", F.col("Number_of_Receipts").alias("_prev_n"), F.col("ranking").alias("_prev_rank")
-    )
-    joined = recent.join(previous, "BrandName", "left")
-    return joined.select(
-        "BrandName",
-        "RecentMonth_Receipts",
-        "RecentMonth_Rank",
-        R.fill_with_label(F.col("_prev_n"), R.NO_PREVIOUS).alias("PreviousMonth_Receipts"),
-        R.fill_with_label(F.col("_prev_rank"), R.NO_PREVIOUS).alias("PreviousMonth_Rank"),
-    ).orderBy("RecentMonth_Rank", F.col("BrandName").asc_nulls_last())
+        R.fill_with_label(F.col("prev_Number_of_Receipts"), R.NO_PREVIOUS).alias("PreviousMonth_Receipts"),
+        R.fill_with_label(F.col("prev_ranking"), R.NO_PREVIOUS).alias("PreviousMonth_Rank"),
+    ), "RecentMonth_Rank")
 
 
 def brand_monthly_spend_ranks(star: Star) -> DataFrame:

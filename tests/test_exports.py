@@ -116,3 +116,29 @@ def test_scan_jsonl_reads_text_lines(spark, tmp_path):
     assert X.malformed_lines(docs, X.USERS_FIELDS).count() == 1
     assert sorted(r._id for r in X.users_export_load(docs).collect()) == ["a", "b"]
     assert docs.select(F.col("ingested_at").isNotNull().alias("t")).first().t
+
+
+def test_normalize_spark_read_json(spark, tmp_path):
+    from receiptlens.operators import normalize as N
+
+    # Made-up JSON Lines: wrapped and bare shapes mixed across lines.
+    path = tmp_path / "users.json"
+    path.write_text(
+        '{"_id":{"$oid":"u1"},"createdDate":{"$date":1609459200000},"lastLogin":{"$date":1612137600000}}\n'
+        '{"_id":"u2","createdDate":1609459200000,"lastLogin":1612137600000}\n'
+    )
+    df = spark.read.json(str(path))
+    rows = N.normalize_users(df).orderBy("_id").collect()
+    assert [r._id for r in rows] == ["u1", "u2"]
+    assert rows[0].createdDate == rows[1].createdDate is not None
+    assert rows[0].lastLogin is not None and rows[1].lastLogin is None
+    receipts = tmp_path / "receipts.json"
+    receipts.write_text(
+        '{"_id":{"$oid":"r1"},"dateScanned":{"$date":1609459200000},"rewardsReceiptItemList":[{"barcode":"b1"}]}\n'
+        '{"_id":{"$oid":"r2"},"dateScanned":{"$date":1612137600000}}\n'
+    )
+    r = N.normalize_receipts(spark.read.json(str(receipts))).orderBy("_id").collect()
+    assert r[0].rewardsReceiptItemList == '[{"barcode":"b1"}]' and r[1].rewardsReceiptItemList is None
+    assert r[0].dateScanned is not None
+    flat = N.serialize_objects(spark.read.json(str(receipts)))
+    assert flat.dropDuplicates().count() == 2
