@@ -12,8 +12,9 @@ Design notes for scale:
   carried as counts and multiplied in, which keeps join results equal to the
   row-by-row joins while moving far fewer rows.
 * Rankings run over the aggregated groups (one row per brand, or per brand and
-  month), never over raw lines. ``top_k_with_ties`` filters on the rank, which
-  Spark plans as a per-partition ``WindowGroupLimit`` before the final window.
+  month), never over raw lines, and never in one task: ties are collapsed and
+  values bucketed by an order-preserving key before any window
+  (``receiptlens.operators.ranking``).
 * No broadcast is forced: the brand dimension and small cohorts are broadcast by
   adaptive execution only when their measured size is under
   ``spark.sql.autoBroadcastJoinThreshold``; otherwise the sort-merge join with
@@ -26,10 +27,11 @@ import calendar
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from receiptlens.functions.dates import to_utc_instant
+from receiptlens.operators.ranking import dense_rank_desc, rank_desc, top_k_with_ties, top_one_with_ties
 
 MOST_RECENT = "Most Recent Month"
 PREVIOUS = "Previous Month"
@@ -215,34 +217,7 @@ def spend_per_barcode(
 
 
 # --- ranking -----------------------------------------------------------------------------
-
-def _order(measure: str) -> Column:
-    return F.col(measure).desc_nulls_last()
-
-
-def dense_rank_desc(df: DataFrame, measure: str, partition: Sequence[str] = (), name: str = "ranking") -> DataFrame:
-    """Dense rank of ``measure``, highest first, NULLs last, optionally within ``partition``."""
-    w = Window.partitionBy(*partition).orderBy(_order(measure)) if partition else Window.orderBy(_order(measure))
-    return df.withColumn(name, F.dense_rank().over(w))
-
-
-def rank_desc(df: DataFrame, measure: str, partition: Sequence[str] = (), name: str = "ranking") -> DataFrame:
-    """Rank with gaps after ties (1, 1, 3), highest first, NULLs last."""
-    w = Window.partitionBy(*partition).orderBy(_order(measure)) if partition else Window.orderBy(_order(measure))
-    return df.withColumn(name, F.rank().over(w))
-
-
-def top_k_with_ties(df: DataFrame, measure: str, k: int, partition: Sequence[str] = (), name: str = "ranking") -> DataFrame:
-    """All rows whose dense rank is at most ``k``; may return more than ``k`` rows."""
-    return dense_rank_desc(df, measure, partition, name).filter(F.col(name) <= k)
-
-
-def top_one_with_ties(df: DataFrame, measure: str) -> DataFrame:
-    """Every row tied for the greatest non-null ``measure``."""
-    return rank_desc(df.filter(F.col(measure).isNotNull()), measure, name="_rank").filter(
-        F.col("_rank") == 1
-    ).drop("_rank")
-
+# Exact ranks spread over tasks; see ``receiptlens.operators.ranking``.
 
 def order_by_rank(df: DataFrame, rank: str = "ranking") -> DataFrame:
     """Final ascending sort on a rank column (ties in input order of the sort's stability)."""
