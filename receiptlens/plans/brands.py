@@ -153,6 +153,27 @@ def brand_monthly_spend_ranks(star: Star) -> DataFrame:
     return R.dense_rank_desc(spend, "spend", ["month"], "spend_rank").select("month", "BrandName", "spend", "spend_rank")
 
 
+def brand_spend_share_by_month(star: Star) -> DataFrame:
+    """Each brand's item spend per month of scanning beside the month's total and its share of it.
+
+    Lines of barcodes no brand row matches form the NULL brand, so a month's
+    shares add up to one; ``share`` is NULL when the month's total is zero or
+    NULL. The month totals are an aggregate of the per-brand rows, joined back
+    on the month (one row per month), not a window over a whole month.
+    """
+    receipts = star.receipts.filter(F.col("dateScanned").isNotNull()).select(
+        "receipt_id", F.to_date(month_start(F.col("dateScanned"))).alias("month")
+    )
+    per_barcode = R.spend_per_barcode(R.receipt_multiplicity(receipts, ["month"]), star.items, ["month"])
+    named = per_barcode.join(R.brand_names(star.brand), "barcode", "left")
+    spend = named.groupBy("month", "BrandName").agg(F.sum("_spend").cast("decimal(28,2)").alias("spend"))
+    totals = spend.groupBy("month").agg(F.sum("spend").cast("decimal(28,2)").alias("month_spend"))
+    return spend.join(totals, "month").select(
+        "month", "BrandName", "spend", "month_spend",
+        F.try_divide(F.col("spend").cast("double"), F.col("month_spend").cast("double")).alias("share"),
+    )
+
+
 # --- recent-user spend -----------------------------------------------------------------
 
 def recent_user_cohort(star: Star, as_of: AsOf = DEFAULT_AS_OF, months: int = 6) -> DataFrame:
@@ -270,3 +291,7 @@ def top_brand_recent_user_spend_job(spark: SparkSession, base_dir: str) -> DataF
 
 def brand_spend_by_signup_month_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return brand_spend_by_signup_month(_star(spark, base_dir))
+
+
+def brand_spend_share_by_month_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return brand_spend_share_by_month(_star(spark, base_dir))

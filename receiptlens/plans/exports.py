@@ -25,10 +25,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from receiptlens.functions.dates import DEFAULT_AS_OF, as_of_literal, require_utc
+from receiptlens.functions.dates import DEFAULT_AS_OF, as_of_literal, month_start, require_utc
 from receiptlens.functions.json import json_type, variant_integer, variant_string
 from receiptlens.operators import quality as Q
 from receiptlens.operators.merge import latest_per_key, merge_into_versions
+from receiptlens.operators.ranking import join_null_safe
 from receiptlens.session import run_dir
 from receiptlens.sources import exports as X
 from receiptlens.sources.tables import RECEIPT_DOCS, USER_DOCS, USERS, read_table, table_path
@@ -507,6 +508,30 @@ def receipts_latest(table: DataFrame) -> DataFrame:
     return latest_per_key(table, "_id", RECEIPTS_ORDER, RECEIPTS_STATE_COLUMNS)
 
 
+def receipts_status_by_month(table: DataFrame) -> DataFrame:
+    """Receipts per month of scanning and final ``rewardsReceiptStatus``, with the month's share.
+
+    Each receipt id counts once, in its latest restatement (see
+    ``receipts_latest``), so a receipt restated as FINISHED is not also counted
+    under its earlier status; rows without an id count once each. Receipts
+    without a scan date form the NULL month.
+    """
+    current = receipts_latest(table).select("dateScanned", "rewardsReceiptStatus").unionByName(
+        table.filter(F.col("_id").isNull()).select("dateScanned", "rewardsReceiptStatus")
+    )
+    counts = current.groupBy(month_start(F.col("dateScanned")).alias("scan_month"), "rewardsReceiptStatus").agg(
+        F.count(F.lit(1)).alias("receipts")
+    )
+    totals = counts.groupBy("scan_month").agg(F.sum("receipts").alias("month_receipts"))
+    return join_null_safe(counts, totals, ["scan_month"]).withColumn(
+        "share", F.col("receipts") / F.col("month_receipts")
+    )
+
+
+def receipts_status_by_month_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return receipts_status_by_month(receipts_table(spark, base_dir))
+
+
 def users_upsert_latest_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Merge the users export into a new current-state table and return it."""
     require_utc(spark)

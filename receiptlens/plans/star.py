@@ -133,6 +133,54 @@ STAR_KEYS = {
 }
 
 
+# Days after account creation within which a first scan counts as activation.
+ACTIVATION_DAYS = 30
+
+
+def first_signups(users: DataFrame) -> DataFrame:
+    """One row per user id: the earliest known ``creation_date`` and the ``sign_up_source`` of that row.
+
+    A user listed again with a later creation date keeps the first one; a user
+    whose rows all lack a creation date keeps NULL.
+    """
+    first = F.min(F.struct(
+        F.col("creation_date").isNull().alias("_missing"), "creation_date", "sign_up_source"
+    ))
+    return users.filter(F.col("user_id").isNotNull()).groupBy("user_id").agg(first.alias("_f")).select(
+        "user_id", F.col("_f.creation_date").alias("creation_date"), F.col("_f.sign_up_source").alias("sign_up_source")
+    )
+
+
+def users_signup_funnel(star: Star, days: int = ACTIVATION_DAYS) -> DataFrame:
+    """Users per signup month and sign-up source, and how many scanned a receipt within ``days``.
+
+    A user is activated when some receipt of theirs was scanned between the
+    account's creation and ``days`` days later, both ends included. Receipts are
+    first reduced to the first and last scan per user and UTC day, so the heavy
+    account's receipts collapse to one row per active day before the join;
+    the day rows give the exact answer because the window spans more than a day.
+    """
+    users = first_signups(star.users)
+    scans = (
+        star.receipts.filter(F.col("user_id").isNotNull() & F.col("dateScanned").isNotNull())
+        .groupBy("user_id", F.to_date("dateScanned").alias("_day"))
+        .agg(F.min("dateScanned").alias("_first"), F.max("dateScanned").alias("_last"))
+    )
+    start, end = F.col("creation_date"), F.timestamp_add("DAY", F.lit(days), F.col("creation_date"))
+    windows = users.filter(start.isNotNull()).select("user_id", start.alias("_start"), end.alias("_end"))
+    hits = windows.join(scans, "user_id").filter(
+        (F.col("_day") >= F.to_date("_start")) & (F.col("_day") <= F.to_date("_end"))
+        & (F.col("_last") >= F.col("_start")) & (F.col("_first") <= F.col("_end"))
+    )
+    activated = hits.select("user_id").distinct().withColumn("_active", F.lit(True))
+    flagged = users.join(activated, "user_id", "left")
+    counts = flagged.groupBy(month_start(F.col("creation_date")).alias("signup_month"), "sign_up_source").agg(
+        F.count(F.lit(1)).alias("users"),
+        F.count_if(F.coalesce(F.col("_active"), F.lit(False))).alias("activated_users"),
+    )
+    return counts.withColumn("activation_rate", F.col("activated_users") / F.col("users"))
+
+
 def table_quality_metrics(table_name: str, df: DataFrame, key: str) -> DataFrame:
     """Row count, duplicate rows, duplicate keys and per-column NULL counts of one table.
 
@@ -215,3 +263,7 @@ def user_monthly_activity_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def star_tables_quality_report_job(spark: SparkSession, base_dir: str) -> DataFrame:
     require_utc(spark)
     return star_tables_quality_report(spark, base_dir)
+
+
+def users_signup_funnel_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return users_signup_funnel(_star(spark, base_dir))

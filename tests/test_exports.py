@@ -142,3 +142,41 @@ def test_normalize_spark_read_json(spark, tmp_path):
     assert r[0].dateScanned is not None
     flat = N.serialize_objects(spark.read.json(str(receipts)))
     assert flat.dropDuplicates().count() == 2
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
+def test_receipts_status_by_month_matches_plain_reading(spark, request, folder):
+    from collections import Counter
+
+    from receiptlens.plans import exports as E
+
+    base = request.getfixturevalue(folder)
+    table = pq.read_table(f"{base}/receipt_docs.parquet", columns=["line_no", "ingested_at", "doc"]).to_pylist()
+    names = ["line_no", *sorted(["_id", "bonusPointsEarned", "bonusPointsEarnedReason", "pointsEarned",
+                                  "purchasedItemCount", "rewardsReceiptItemList", "rewardsReceiptStatus",
+                                  "totalSpent", "userId", *ref.RECEIPT_DATES])]
+    latest, loose = {}, []
+    for r in table:
+        row = ref.receipt_row(r["line_no"], r["doc"])
+        if row is None:
+            continue
+        rec = dict(zip(names, row))
+        ingested = r["ingested_at"].replace(tzinfo=None) if r["ingested_at"] else None
+        order = tuple((v is not None, v) for v in (rec["modifyDate"], ingested, rec["line_no"]))
+        if rec["_id"] is None:
+            loose.append(rec)
+        elif rec["_id"] not in latest or order > latest[rec["_id"]][0]:
+            latest[rec["_id"]] = (order, rec)
+    counts = Counter()
+    for rec in [v[1] for v in latest.values()] + loose:
+        scanned = rec["dateScanned"]
+        month = scanned.replace(day=1, hour=0, minute=0, second=0, microsecond=0) if scanned else None
+        counts[(month, rec["rewardsReceiptStatus"])] += 1
+    totals = Counter()
+    for (month, _), n in counts.items():
+        totals[month] += n
+    want = sorted(((m, s, n, totals[m]) for (m, s), n in counts.items()), key=repr)
+    got = E.receipts_status_by_month(E.receipts_table(spark, base)).collect()
+    got_rows = sorted(((r.scan_month, r.rewardsReceiptStatus, r.receipts, r.month_receipts) for r in got), key=repr)
+    assert got_rows == want
+    assert all(abs(r.share - r.receipts / r.month_receipts) < 1e-12 for r in got)
