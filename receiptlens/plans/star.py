@@ -217,7 +217,7 @@ def star_tables_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
     for p in parts[1:]:
         report = report.unionByName(p)
     path = run_dir(spark, "star_tables_quality_report")
-    report.coalesce(1).write.mode("errorifexists").parquet(path)
+    report.repartition(1).write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 
