@@ -90,7 +90,7 @@ def loaded_rows(docs: DataFrame, kind: str) -> DataFrame:
     fields, columns = _KINDS[kind]
     parsed = X.parse_fields(docs, fields)
     ok = F.col("_ok")
-    typed = [F.when(ok, c).alias(n) for n, c in columns().items()]
+    typed = [c.alias(n) for n, c in columns().items()]  # NULL on malformed lines: ``_v`` is NULL there
     return parsed.select(
         "line_no", "ingested_at", *typed,
         F.when(~ok, F.col("doc")).alias("doc"),

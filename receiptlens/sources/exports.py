@@ -137,17 +137,16 @@ def is_json_object(doc: Column, fields: list[str] | None = None) -> Column:
 
 
 def parse_fields(docs: DataFrame, fields: list[str]) -> DataFrame:
-    """Add ``_ok`` (the line is one JSON object), ``_v`` (a struct of VARIANT fields)
-    and ``_t`` (each field's JSON type, computed once)."""
+    """Add ``_ok`` (the line is one JSON object) and ``_v`` (a struct of VARIANT
+    fields, NULL unless ``_ok``), so every typed column read from ``_v`` is NULL
+    for a malformed line without a guard of its own."""
     # The parse is produced by a one-row generator: Catalyst does not push a
     # later filter on ``_ok`` beneath a generator, so the text is parsed once,
     # where the rows are, instead of once more inside a pushed-down filter.
     raw = _parse_raw(F.col("doc"), _fields_type(fields))
     parsed = docs.select("*", F.inline(F.array(F.struct(raw.alias("_p")))))
     body, ok = _split(F.col("_p"))
-    parsed = parsed.select(*docs.columns, body.alias("_v"), ok.alias("_ok"))
-    kinds = F.struct(*[json_type(F.col("_v")[f]).alias(f) for f in fields])
-    return parsed.withColumn("_t", kinds)
+    return parsed.select(*docs.columns, F.when(ok, body).alias("_v"), ok.alias("_ok"))
 
 
 def parse_object(docs: DataFrame) -> DataFrame:
@@ -174,7 +173,9 @@ def _v(name: str) -> Column:
 
 
 def _t(name: str) -> Column:
-    return F.col("_t")[name]
+    # The JSON type of one field, derived where it is used: a shared struct of
+    # all field types would be evaluated whole for every column that reads it.
+    return json_type(_v(name))
 
 
 def users_columns() -> dict[str, Column]:
