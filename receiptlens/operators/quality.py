@@ -124,6 +124,11 @@ def key_counts(df: DataFrame, key: str) -> DataFrame:
     return df.groupBy(key).agg(F.count(F.lit(1)).alias("occurrences"))
 
 
+def primary_keys(df: DataFrame, key: str = "_id") -> DataFrame:
+    """Every row's key value, repeats included."""
+    return df.select(key)
+
+
 def duplicate_keys(df: DataFrame, key: str) -> DataFrame:
     """Each key value found on two or more rows, once, with ``occurrences``."""
     _require(df, [key])

@@ -140,3 +140,23 @@ def top_k_with_ties(df: DataFrame, measure: str, k: int, partition: Sequence[str
 def top_one_with_ties(df: DataFrame, measure: str) -> DataFrame:
     """Every row tied for the greatest non-null ``measure``; nothing when all are NULL."""
     return df.filter(F.col(measure) == df.select(F.max(measure)).scalar())
+
+
+def dense_rank_global(df: DataFrame, measure: str, name: str = "ranking") -> DataFrame:
+    """Dense rank over the whole table, highest first."""
+    return dense_rank_desc(df, measure, (), name)
+
+
+def dense_rank_by_period(df: DataFrame, period: str, measure: str, name: str = "ranking") -> DataFrame:
+    """Dense rank within each value of ``period``, highest first."""
+    return dense_rank_desc(df, measure, [period], name)
+
+
+def rank_global(df: DataFrame, measure: str, name: str = "ranking") -> DataFrame:
+    """Rank with gaps over the whole table, highest first, NULLs last."""
+    return rank_desc(df, measure, (), name)
+
+
+def top_k_in_period(df: DataFrame, period: str, label: str, measure: str, k: int = 5, name: str = "ranking") -> DataFrame:
+    """Top-k rows with ties inside the one period ``label``; the filter runs before the ranking."""
+    return top_k_with_ties(df.filter(F.col(period) == label), measure, k, (), name)

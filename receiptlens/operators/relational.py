@@ -31,7 +31,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from receiptlens.functions.dates import to_utc_instant
-from receiptlens.operators.ranking import dense_rank_desc, rank_desc, top_k_with_ties, top_one_with_ties
+from receiptlens.operators.ranking import (
+    dense_rank_by_period,
+    dense_rank_desc,
+    dense_rank_global,
+    rank_desc,
+    rank_global,
+    top_k_in_period,
+    top_k_with_ties,
+    top_one_with_ties,
+)
 
 MOST_RECENT = "Most Recent Month"
 PREVIOUS = "Previous Month"
@@ -163,6 +172,11 @@ def count_by_group(df: DataFrame, keys: Sequence[str], col: str, name: str = "n"
     return df.groupBy(*keys).agg(F.count(col).alias(name))
 
 
+def count_by_group_period(df: DataFrame, keys: Sequence[str], period: str, col: str, name: str = "n") -> DataFrame:
+    """Non-NULL values of ``col`` per group and period (not distinct)."""
+    return count_by_group(df, [*keys, period], col, name)
+
+
 def sum_by_group(df: DataFrame, keys: Sequence[str], amount: str, name: str = "total") -> DataFrame:
     """Sum of ``amount`` per group; a group whose amounts are all NULL sums to NULL."""
     return df.groupBy(*keys).agg(F.sum(amount).alias(name))

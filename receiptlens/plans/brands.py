@@ -208,6 +208,9 @@ def top_brand_recent_user_spend(star: Star, as_of: AsOf = DEFAULT_AS_OF, months:
     return R.top_one_with_ties(_cohort_spend(star, as_of, months), "TotalSpend").select("BrandName", "TotalSpend")
 
 
+
+top_brand_by_recent_user_spend = top_brand_recent_user_spend
+
 def brand_spend_by_signup_month(star: Star) -> DataFrame:
     """Item spend and joined lines per brand by the calendar month the buying users were created."""
     users = star.users.filter(F.col("creation_date").isNotNull()).groupBy(

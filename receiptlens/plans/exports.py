@@ -245,6 +245,10 @@ def users_report(table: DataFrame, quarantine: DataFrame, as_of: AsOf = DEFAULT_
     )
 
 
+# The audit reports under the names of the checks they run.
+users_quality_report = users_report
+
+
 def detail_findings(details: dict[str, DataFrame]) -> DataFrame:
     """All detail findings as one long table: ``check`` and the finding as JSON text.
 
@@ -366,6 +370,9 @@ def receipts_report(table: DataFrame, quarantine: DataFrame, as_of: AsOf = DEFAU
     )
 
 
+
+receipts_quality_report = receipts_report
+
 def receipts_quality_audit_job(spark: SparkSession, base_dir: str, as_of: AsOf = DEFAULT_AS_OF, write_details: bool = True) -> DataFrame:
     """Load and audit the receipts export; write the report and the detail findings."""
     return _audit_job(spark, RECEIPTS_SOURCE, receipt_docs(spark, base_dir), as_of, write_details)[1]

@@ -79,3 +79,31 @@ def test_top_one_ignores_nulls(spark, frame):
     assert got == want and got
     empty = spark.createDataFrame([(1, None), (2, None)], "id long, n long")
     assert ranking.top_one_with_ties(empty, "n").count() == 0
+
+
+def test_top_k_in_period_ranks_only_that_period(frame):
+    got = sorted(ranking.top_k_in_period(frame, "part", "a", "n", 2, "r").select("id", "r").collect())
+    only_a = frame.filter(F.col("part") == "a")
+    want = sorted(_expected(only_a, "n", [], F.dense_rank).filter(F.col("r") <= 2).select("id", "r").collect())
+    assert got == want and got
+
+
+def test_named_ranks_are_the_general_ones(frame):
+    pairs = [
+        (ranking.dense_rank_global(frame, "amount", "r"), ranking.dense_rank_desc(frame, "amount", (), "r")),
+        (ranking.dense_rank_by_period(frame, "part", "amount", "r"), ranking.dense_rank_desc(frame, "amount", ["part"], "r")),
+        (ranking.rank_global(frame, "n", "r"), ranking.rank_desc(frame, "n", (), "r")),
+    ]
+    for named, general in pairs:
+        assert sorted(named.select("id", "r").collect()) == sorted(general.select("id", "r").collect())
+
+
+def test_group_period_counts_and_primary_keys(frame):
+    from receiptlens.operators import quality as Q
+    from receiptlens.operators import relational as R
+
+    counts = {(r.part, r.n): r.c for r in R.count_by_group_period(frame, ["part"], "n", "amount", "c").collect()}
+    rows = frame.collect()
+    for (part, n), c in counts.items():
+        assert c == sum(1 for r in rows if r.part == part and r.n == n and r.amount is not None)
+    assert Q.primary_keys(frame, "id").count() == len(rows)
