@@ -130,9 +130,12 @@ def brand_rank_month_over_month(star: Star, as_of: AsOf = DEFAULT_AS_OF, k: int
         "receipt_id", R.period_label(F.col("dateScanned"), as_of).alias("period")
     )
     counts = R.brand_line_counts(receipts, star.items, star.brand, ["period"])
-    ranked = R.dense_rank_desc(counts, "Number_of_Receipts", ["period"])
-    top = ranked.filter((F.col("period") == R.PREVIOUS) | (F.col("ranking") <= k))
-    joined = R.join_periods(top, "BrandName", "period", R.MOST_RECENT, R.PREVIOUS, ["Number_of_Receipts", "ranking"])
+    # Only the recent month's top k are reported, so only the earlier month needs every rank.
+    recent = R.top_k_in_period(counts, "period", R.MOST_RECENT, "Number_of_Receipts", k)
+    earlier = R.dense_rank_global(counts.filter(F.col("period") == R.PREVIOUS), "Number_of_Receipts")
+    joined = R.join_periods(
+        recent.unionByName(earlier), "BrandName", "period", R.MOST_RECENT, R.PREVIOUS, ["Number_of_Receipts", "ranking"]
+    )
     return R.order_by_rank(joined.select(
         "BrandName",
         F.col("Number_of_Receipts").alias("RecentMonth_Receipts"),
