@@ -181,6 +181,43 @@ def users_signup_funnel(star: Star, days: int = ACTIVATION_DAYS) -> DataFrame:
     return counts.withColumn("activation_rate", F.col("activated_users") / F.col("users"))
 
 
+# Calendar months after the signup month that the retention table follows.
+RETENTION_MONTHS = 6
+
+
+def _month_index(ts):
+    return F.year(ts) * 12 + F.month(ts)
+
+
+def user_retention_by_signup_month(star: Star, months: int = RETENTION_MONTHS) -> DataFrame:
+    """Users of each signup month who scanned a receipt in each of the ``months`` calendar months after it.
+
+    ``months_after`` 0 is the signup month itself. A user is counted once per
+    month offset however many receipts they scanned; users are taken at their
+    earliest creation date (``first_signups``). Receipts are first reduced to
+    one row per user and scan month, so the heavy account's receipts become a
+    handful of rows before the join. ``retention`` is ``active_users`` over the
+    cohort's size; offsets where nobody scanned are absent.
+    """
+    users = first_signups(star.users).filter(F.col("creation_date").isNotNull()).select(
+        "user_id", month_start(F.col("creation_date")).alias("signup_month")
+    )
+    cohorts = users.groupBy("signup_month").agg(F.count(F.lit(1)).alias("cohort_users"))
+    active = (
+        star.receipts.filter(F.col("user_id").isNotNull() & F.col("dateScanned").isNotNull())
+        .select("user_id", month_start(F.col("dateScanned")).alias("scan_month"))
+        .distinct()
+    )
+    offsets = users.join(active, "user_id").select(
+        "signup_month", (_month_index(F.col("scan_month")) - _month_index(F.col("signup_month"))).alias("months_after")
+    ).filter((F.col("months_after") >= 0) & (F.col("months_after") <= months))
+    counts = offsets.groupBy("signup_month", "months_after").agg(F.count(F.lit(1)).alias("active_users"))
+    return counts.join(cohorts, "signup_month").select(
+        "signup_month", "months_after", "active_users", "cohort_users",
+        (F.col("active_users") / F.col("cohort_users")).alias("retention"),
+    )
+
+
 def table_quality_metrics(table_name: str, df: DataFrame, key: str) -> DataFrame:
     """Row count, duplicate rows, duplicate keys and per-column NULL counts of one table.
 
@@ -267,3 +304,7 @@ def star_tables_quality_report_job(spark: SparkSession, base_dir: str) -> DataFr
 
 def users_signup_funnel_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return users_signup_funnel(_star(spark, base_dir))
+
+
+def user_retention_by_signup_month_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return user_retention_by_signup_month(_star(spark, base_dir))
