@@ -177,6 +177,30 @@ def brand_spend_share_by_month(star: Star) -> DataFrame:
     )
 
 
+def brand_repeat_buyers(star: Star) -> DataFrame:
+    """Per brand, buyers who bought it in two or more distinct scan months versus in one only.
+
+    A buyer is a known ``user_id`` with an item line of the brand on a scanned
+    receipt (inner joins: lines of unknown barcodes and receipts without user
+    or scan date do not count). Lines are reduced to distinct ``(barcode, user,
+    month)`` before the brand join, so the hot barcode's lines collapse map-side
+    to one row per buyer and month.
+    """
+    receipts = star.receipts.filter(F.col("user_id").isNotNull() & F.col("dateScanned").isNotNull()).select(
+        "receipt_id", "user_id", month_start(F.col("dateScanned")).alias("month")
+    )
+    bought = receipts.join(star.items.select("receipt_id", "barcode"), "receipt_id").select(
+        "barcode", "user_id", "month"
+    ).distinct()
+    named = bought.join(R.brand_names(star.brand), "barcode").select("BrandName", "user_id", "month").distinct()
+    per_buyer = named.groupBy("BrandName", "user_id").agg(F.count(F.lit(1)).alias("_months"))
+    return per_buyer.groupBy("BrandName").agg(
+        F.count(F.lit(1)).alias("buyers"),
+        F.count_if(F.col("_months") >= 2).alias("repeat_buyers"),
+        F.count_if(F.col("_months") == 1).alias("one_month_buyers"),
+    ).withColumn("repeat_share", F.col("repeat_buyers") / F.col("buyers"))
+
+
 # --- recent-user spend -----------------------------------------------------------------
 
 def recent_user_cohort(star: Star, as_of: AsOf = DEFAULT_AS_OF, months: int = 6) -> DataFrame:
@@ -301,3 +325,7 @@ def brand_spend_by_signup_month_job(spark: SparkSession, base_dir: str) -> DataF
 
 def brand_spend_share_by_month_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return brand_spend_share_by_month(_star(spark, base_dir))
+
+
+def brand_repeat_buyers_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return brand_repeat_buyers(_star(spark, base_dir))
