@@ -539,6 +539,41 @@ def receipts_status_by_month_job(spark: SparkSession, base_dir: str) -> DataFram
     return receipts_status_by_month(receipts_table(spark, base_dir))
 
 
+# Percentile accuracy of the finish-latency quantiles: rank error at most n / 10000.
+LATENCY_ACCURACY = 10_000
+
+
+def receipt_finish_latency_by_month(table: DataFrame) -> DataFrame:
+    """Hours from scan to finish per month of scanning, over each receipt id's latest restatement.
+
+    ``finished`` counts receipts with both dates; ``negative_latency`` those
+    finished before they were scanned, which stay in the statistics. The mean
+    is exact; the median and 90th percentile are Greenwald-Khanna estimates
+    (rank error at most ``finished / LATENCY_ACCURACY``), merged map-side.
+    Rows without an id count once each; receipts without a scan date form the
+    NULL month.
+    """
+    cols = ["dateScanned", "finishedDate"]
+    current = receipts_latest(table).select(*cols).unionByName(table.filter(F.col("_id").isNull()).select(*cols))
+    hours = (F.unix_micros("finishedDate") - F.unix_micros("dateScanned")) / F.lit(3_600_000_000)
+    q = F.percentile_approx(hours, [0.5, 0.9], LATENCY_ACCURACY)
+    per_month = current.groupBy(month_start(F.col("dateScanned")).alias("scan_month")).agg(
+        F.count(F.lit(1)).alias("receipts"),
+        F.count(hours).alias("finished"),
+        F.count_if(hours < 0).alias("negative_latency"),
+        F.avg(hours).alias("avg_hours"),
+        q.alias("_q"),
+    )
+    return per_month.select(
+        "scan_month", "receipts", "finished", "negative_latency", "avg_hours",
+        F.col("_q")[0].alias("p50_hours"), F.col("_q")[1].alias("p90_hours"),
+    )
+
+
+def receipt_finish_latency_by_month_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return receipt_finish_latency_by_month(receipts_table(spark, base_dir))
+
+
 def users_upsert_latest_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Merge the users export into a new current-state table and return it."""
     require_utc(spark)

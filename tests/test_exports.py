@@ -144,13 +144,8 @@ def test_normalize_spark_read_json(spark, tmp_path):
     assert flat.dropDuplicates().count() == 2
 
 
-@pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
-def test_receipts_status_by_month_matches_plain_reading(spark, request, folder):
-    from collections import Counter
-
-    from receiptlens.plans import exports as E
-
-    base = request.getfixturevalue(folder)
+def _current_receipts(base):
+    """Plain reading of the receipts export: each id's latest restatement, plus rows without an id."""
     table = pq.read_table(f"{base}/receipt_docs.parquet", columns=["line_no", "ingested_at", "doc"]).to_pylist()
     names = ["line_no", *sorted(["_id", "bonusPointsEarned", "bonusPointsEarnedReason", "pointsEarned",
                                   "purchasedItemCount", "rewardsReceiptItemList", "rewardsReceiptStatus",
@@ -167,11 +162,21 @@ def test_receipts_status_by_month_matches_plain_reading(spark, request, folder):
             loose.append(rec)
         elif rec["_id"] not in latest or order > latest[rec["_id"]][0]:
             latest[rec["_id"]] = (order, rec)
-    counts = Counter()
-    for rec in [v[1] for v in latest.values()] + loose:
-        scanned = rec["dateScanned"]
-        month = scanned.replace(day=1, hour=0, minute=0, second=0, microsecond=0) if scanned else None
-        counts[(month, rec["rewardsReceiptStatus"])] += 1
+    return [v[1] for v in latest.values()] + loose
+
+
+def _month(ts):
+    return ts.replace(day=1, hour=0, minute=0, second=0, microsecond=0) if ts else None
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
+def test_receipts_status_by_month_matches_plain_reading(spark, request, folder):
+    from collections import Counter
+
+    from receiptlens.plans import exports as E
+
+    base = request.getfixturevalue(folder)
+    counts = Counter((_month(rec["dateScanned"]), rec["rewardsReceiptStatus"]) for rec in _current_receipts(base))
     totals = Counter()
     for (month, _), n in counts.items():
         totals[month] += n
@@ -180,3 +185,29 @@ def test_receipts_status_by_month_matches_plain_reading(spark, request, folder):
     got_rows = sorted(((r.scan_month, r.rewardsReceiptStatus, r.receipts, r.month_receipts) for r in got), key=repr)
     assert got_rows == want
     assert all(abs(r.share - r.receipts / r.month_receipts) < 1e-12 for r in got)
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
+def test_finish_latency_matches_plain_reading(spark, request, folder):
+    from receiptlens.plans import exports as E
+
+    base = request.getfixturevalue(folder)
+    by_month = {}
+    for rec in _current_receipts(base):
+        m = by_month.setdefault(_month(rec["dateScanned"]), {"receipts": 0, "hours": []})
+        m["receipts"] += 1
+        if rec["dateScanned"] and rec["finishedDate"]:
+            m["hours"].append((rec["finishedDate"] - rec["dateScanned"]).total_seconds() / 3600)
+    got = E.receipt_finish_latency_by_month(E.receipts_table(spark, base)).collect()
+    assert {r.scan_month for r in got} == set(by_month)
+    for r in got:
+        want = by_month[r.scan_month]
+        hours = sorted(want["hours"])
+        assert (r.receipts, r.finished, r.negative_latency) == (want["receipts"], len(hours), sum(h < 0 for h in hours))
+        if not hours:
+            assert r.avg_hours is None and r.p50_hours is None
+            continue
+        assert abs(r.avg_hours - sum(hours) / len(hours)) < 1e-6
+        for q, est in ((0.5, r.p50_hours), (0.9, r.p90_hours)):
+            ranks = [i + 1 for i, h in enumerate(hours) if abs(h - est) < 1e-9]
+            assert ranks and min(abs(k - q * len(hours)) for k in ranks) <= max(len(hours) / 10_000, 1)
