@@ -539,6 +539,31 @@ def receipts_status_by_month_job(spark: SparkSession, base_dir: str) -> DataFram
     return receipts_status_by_month(receipts_table(spark, base_dir))
 
 
+def points_by_status_and_month(table: DataFrame) -> DataFrame:
+    """Points per month of scanning and final status, over each receipt id's latest restatement.
+
+    ``pointsEarned`` arrives as text and is read as a number where it is one
+    (other text counts as missing); ``bonusPointsEarned`` is a JSON number.
+    Sums skip missing values and are NULL when all are missing; ``receipts``
+    counts every receipt of the group. Rows without an id count once each.
+    """
+    cols = ["dateScanned", "rewardsReceiptStatus", "pointsEarned", "bonusPointsEarned"]
+    latest = latest_per_key(table, "_id", RECEIPTS_ORDER, cols)
+    current = latest.select(*cols).unionByName(table.filter(F.col("_id").isNull()).select(*cols))
+    points = F.expr("try_cast(pointsEarned AS DOUBLE)")
+    return current.groupBy(
+        month_start(F.col("dateScanned")).alias("scan_month"), "rewardsReceiptStatus"
+    ).agg(
+        F.count(F.lit(1)).alias("receipts"),
+        F.sum(points).alias("points_earned"),
+        F.sum("bonusPointsEarned").alias("bonus_points"),
+    )
+
+
+def points_by_status_and_month_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return points_by_status_and_month(receipts_table(spark, base_dir))
+
+
 # Percentile accuracy of the finish-latency quantiles: rank error at most n / 10000.
 LATENCY_ACCURACY = 10_000
 

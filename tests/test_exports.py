@@ -211,3 +211,34 @@ def test_finish_latency_matches_plain_reading(spark, request, folder):
         for q, est in ((0.5, r.p50_hours), (0.9, r.p90_hours)):
             ranks = [i + 1 for i, h in enumerate(hours) if abs(h - est) < 1e-9]
             assert ranks and min(abs(k - q * len(hours)) for k in ranks) <= max(len(hours) / 10_000, 1)
+
+
+def _number(text):
+    try:
+        return float(text)
+    except (TypeError, ValueError):
+        return None
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
+def test_points_by_status_matches_plain_reading(spark, request, folder):
+    from receiptlens.plans import exports as E
+
+    base = request.getfixturevalue(folder)
+    groups = {}
+    for rec in _current_receipts(base):
+        g = groups.setdefault((_month(rec["dateScanned"]), rec["rewardsReceiptStatus"]), [0, [], []])
+        g[0] += 1
+        if _number(rec["pointsEarned"]) is not None:
+            g[1].append(_number(rec["pointsEarned"]))
+        if rec["bonusPointsEarned"] is not None:
+            g[2].append(rec["bonusPointsEarned"])
+    got = E.points_by_status_and_month(E.receipts_table(spark, base)).collect()
+    assert {(r.scan_month, r.rewardsReceiptStatus) for r in got} == set(groups)
+    for r in got:
+        n, points, bonus = groups[(r.scan_month, r.rewardsReceiptStatus)]
+        assert r.receipts == n
+        for value, parts in ((r.points_earned, points), (r.bonus_points, bonus)):
+            assert (value is None) == (not parts)
+            if parts:
+                assert abs(value - sum(parts)) < 1e-6 * max(1.0, abs(sum(parts)))
