@@ -26,13 +26,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from receiptlens.functions.dates import DEFAULT_AS_OF, as_of_literal, month_start, require_utc
-from receiptlens.functions.json import json_type, variant_integer, variant_string
+from receiptlens.functions.json import json_type, variant_boolean, variant_integer, variant_string
 from receiptlens.operators import quality as Q
 from receiptlens.operators.merge import latest_per_key, merge_into_versions
 from receiptlens.operators.ranking import join_null_safe
 from receiptlens.session import run_dir
 from receiptlens.sources import exports as X
-from receiptlens.sources.tables import RECEIPT_DOCS, USER_DOCS, USERS, read_table, table_path
+from receiptlens.sources.tables import BRAND, RECEIPT_DOCS, USER_DOCS, USERS, read_table, table_path
 
 AsOf = str | datetime | None
 
@@ -494,6 +494,48 @@ def receipt_export_items_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return receipt_export_items(receipts_table(spark, base_dir))
 
 
+def flagged_barcode_review(table: DataFrame, brand: DataFrame) -> DataFrame:
+    """Item-list entries waiting for manual review, per scan month and brand match.
+
+    Over each receipt id's latest restatement (rows without an id count once
+    each), an entry counts when it carries a ``userFlaggedBarcode`` string or
+    ``needsReview: true``. ``flagged_matches_brand`` says whether the flagged
+    barcode is a barcode of the brand table (NULL when the entry flags no
+    barcode); ``receipts`` counts the receipt rows holding such entries. The
+    brand side is reduced to its distinct barcodes before the join.
+    """
+    cols = ["_id", "line_no", "dateScanned", "rewardsReceiptItemList"]
+    latest = latest_per_key(table, "_id", RECEIPTS_ORDER, cols[1:])
+    current = latest.select(*cols).unionByName(table.filter(F.col("_id").isNull()).select(*cols))
+    items = current.filter(F.json_array_length("rewardsReceiptItemList").isNotNull()).select(
+        F.col("line_no").alias("_row"), month_start(F.col("dateScanned")).alias("scan_month"),
+        F.explode(F.from_json("rewardsReceiptItemList", T.ArrayType(T.VariantType()))).alias("item"),
+    )
+    is_obj = json_type(F.col("item")) == "object"
+
+    def field(name: str) -> Column:
+        return F.try_variant_get(F.col("item"), f"$.{name}", "variant")
+
+    flags = items.select(
+        "_row", "scan_month",
+        F.when(is_obj, variant_string(field("userFlaggedBarcode"))).alias("flagged"),
+        F.coalesce(F.when(is_obj, variant_boolean(field("needsReview"))), F.lit(False)).alias("review"),
+    ).filter(F.col("flagged").isNotNull() | F.col("review"))
+    known = brand.select(F.col("barcode").alias("flagged")).distinct().withColumn("_known", F.lit(True))
+    matched = flags.join(known, "flagged", "left").withColumn(
+        "flagged_matches_brand", F.when(F.col("flagged").isNotNull(), F.coalesce(F.col("_known"), F.lit(False)))
+    )
+    return matched.groupBy("scan_month", "flagged_matches_brand").agg(
+        F.count("flagged").alias("items_flagged"),
+        F.count_if("review").alias("items_needing_review"),
+        F.count_distinct("_row").alias("receipts"),
+    )
+
+
+def flagged_barcode_review_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return flagged_barcode_review(receipts_table(spark, base_dir), read_table(spark, base_dir, BRAND))
+
+
 # --- current-state merges ----------------------------------------------------------------------
 
 USERS_STATE_COLUMNS = ["_id", "line_no", "ingested_at", "active", "createdDate", "lastLogin", "role", "signUpSource", "state"]

@@ -242,3 +242,33 @@ def test_points_by_status_matches_plain_reading(spark, request, folder):
             assert (value is None) == (not parts)
             if parts:
                 assert abs(value - sum(parts)) < 1e-6 * max(1.0, abs(sum(parts)))
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
+def test_flagged_barcode_review_matches_plain_reading(spark, request, folder):
+    from receiptlens.plans import exports as E
+
+    base = request.getfixturevalue(folder)
+    known = {b for b in pq.read_table(f"{base}/brand.parquet", columns=["barcode"]).column("barcode").to_pylist()}
+    groups = {}
+    for rec in _current_receipts(base):
+        items = json.loads(rec["rewardsReceiptItemList"]) if rec["rewardsReceiptItemList"] else None
+        if not isinstance(items, list):
+            continue
+        for item in items:
+            if not isinstance(item, dict):
+                continue
+            flagged = item.get("userFlaggedBarcode") if isinstance(item.get("userFlaggedBarcode"), str) else None
+            review = item.get("needsReview") is True
+            if flagged is None and not review:
+                continue
+            key = (_month(rec["dateScanned"]), None if flagged is None else flagged in known)
+            g = groups.setdefault(key, [0, 0, set()])
+            g[0] += flagged is not None
+            g[1] += review
+            g[2].add(rec["line_no"])
+    want = {k: (a, b, len(c)) for k, (a, b, c) in groups.items()}
+    got = {(r.scan_month, r.flagged_matches_brand): (r.items_flagged, r.items_needing_review, r.receipts)
+           for r in E.flagged_barcode_review(E.receipts_table(spark, base), spark.read.parquet(f"{base}/brand.parquet")).collect()}
+    assert got == want
+    assert folder != "sf001" or got
