@@ -304,6 +304,22 @@ def round_trip(text: Column, ranks: Broadcast) -> Column:
     return digests(text)
 
 
+def tokenised(documents: DataFrame, ranks: Broadcast) -> DataFrame:
+    """``documents`` with ``token_ids`` and ``n_tokens`` in place of the text, and whether decoding gives it back."""
+    @F.pandas_udf("token_ids array<int>, decodes boolean")
+    def encoded(texts: pd.Series) -> pd.DataFrame:
+        coder, ids, decodes = transducer(ranks.value), [], []
+        for t in texts:
+            found = coder.encode(t or "")
+            ids.append(np.array(found, "int32"))
+            decodes.append("".join(coder.decode_text(found)) == (t or ""))
+        return pd.DataFrame({"token_ids": ids, "decodes": decodes})
+
+    others = [c for c in documents.columns if c not in ("text", "token_ids", "n_tokens", "decodes")]
+    rows = documents.select(*others, encoded("text").alias("_encoded")).select(*others, "_encoded.*")
+    return rows.withColumn("n_tokens", F.size("token_ids"))
+
+
 def byte_bpe_round_trip(documents: DataFrame, ranks: Broadcast) -> DataFrame:
     """``doc_id``, ``n_tokens``, ``ids_sha256`` and ``decoded_sha256`` of every whole text.
 

@@ -200,6 +200,13 @@ def identified(documents: DataFrame) -> DataFrame:
     return documents.select("doc_id", out.alias("held_out"), guess(F.col("text"), model).alias("_g")).select("doc_id", "held_out", "_g.*")
 
 
+def with_known_language(documents: DataFrame) -> DataFrame:
+    """The rows of ``documents`` whose text has a language, with all their columns; only texts without a letter go."""
+    model = documents.sparkSession.sparkContext.broadcast(fit(documents.filter(~held_out(F.col("doc_id")))))
+    language = guess(F.col("text"), model)["lang_pred"]
+    return documents.withColumn("_language", language).filter(F.col("_language") != UNDETERMINED).drop("_language")
+
+
 def identified_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """The language of all documents."""
     return identified(table(spark, base_dir, "documents", "doc_id", "text", "lang"))

@@ -19,7 +19,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from receiptlens.llm.storage import table
+from receiptlens.llm.storage import ROW, numbered, table, with_text
 from receiptlens.session import stored
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -116,6 +116,19 @@ def mixed(
                          F.get("copies", F.lit(0))["position"].alias("position"))
 
 
+def training_documents(documents: DataFrame) -> DataFrame:
+    """The mix itself: ``documents`` in training order, repeated and left out as the mix demands.
+
+    All columns stay. The copy at which a source's target is met has only the words still wanted.
+    """
+    rows = numbered(documents)
+    plan = mixed(rows.select(F.col(ROW).alias("doc_id"), "source", "text")).select(F.col("doc_id").alias(ROW), F.col("size").alias("_size"), F.inline("copies"))
+    copies = rows.join(plan.withColumnsRenamed({"words": "_words", "position": "_position"}), ROW)
+    part = F.regexp_substr("text", F.concat(F.lit(r"^[\x20\x09-\x0D]*(?:[^\x20\x09-\x0D]++[\x20\x09-\x0D]*+){"), F.col("_words"), F.lit("}")))
+    cut = copies.withColumn("_part", F.when(F.col("_words") < F.col("_size"), part).otherwise(F.col("text")))
+    return with_text(cut, "_part").repartitionByRange("_position", ROW).sortWithinPartitions("_position", ROW).select(*documents.columns)
+
+
 def mixed_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """The training mix of all documents."""
     return mixed(table(spark, base_dir, "documents", "doc_id", "source", "text"))

@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from receiptlens.llm.storage import table
+from receiptlens.llm.storage import ROW, numbered, table, with_text
 from receiptlens.session import stored
 
 SHINGLE_WORDS = 5
@@ -211,6 +211,20 @@ def cut_text(texts: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.Series:
                       for t, a, b in zip(texts, starts, ends, strict=True)], dtype=object)
 
 
+def without_repeats(documents: DataFrame) -> DataFrame:
+    """``documents`` with every passage left only where it comes first; texts that were nothing else go.
+
+    All columns stay, ``n_chars`` matching the new text.
+    """
+    rows = numbered(documents)
+    found = repeated_passages(rows.select(F.col(ROW).alias("doc_id"), "text"))
+    spans = found.groupBy(F.col("doc_id").alias(ROW)).agg(F.sort_array(F.collect_list(F.struct("start_word", "end_word"))).alias("_cuts"))
+    joined = rows.join(spans, ROW, "left")
+    cut = joined.withColumn("_rest", cut_text("text", F.col("_cuts.start_word"), F.col("_cuts.end_word")))
+    kept = cut.filter(F.col("_cuts").isNull() | F.col("_rest").rlike(WORD.pattern))
+    return with_text(kept, "_rest").select(*documents.columns)
+
+
 def repeated_passages_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Passages of all documents that repeat those of earlier ones."""
     return repeated_passages(table(spark, base_dir, "documents", "doc_id", "text"))

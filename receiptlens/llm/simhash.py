@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from receiptlens.llm.storage import table
+from receiptlens.llm.storage import ROW, numbered, table
 from receiptlens.operators.graph import component_labels
 from receiptlens.session import stored
 
@@ -146,14 +146,28 @@ def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) ->
     id unless all of them are NULL. Other columns are ignored.
     """
     rows = stored(documents.select("doc_id", fingerprints(F.col("text"), shingle_words).alias("fp")), "simhash_rows")
+    return rows.join(components(rows), "fp").select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def components(rows: DataFrame) -> DataFrame:
+    """``component_id`` of every fingerprint ``fp``: the least ``doc_id`` of all rows reachable over links."""
     first = stored(rows.groupBy("fp").agg(F.min("doc_id").alias("least")), "simhash_values")
-    labels = component_labels(close_links(first))
-    labelled = first.join(labels.withColumnRenamed("node", "fp"), "fp", "left").select(
-        "fp", "least", F.coalesce("label", "fp").alias("label")
-    )
+    labels = component_labels(close_links(first)).withColumnRenamed("node", "fp")
+    labelled = first.join(labels, "fp", "left").select("fp", "least", F.coalesce("label", "fp").alias("label"))
     ids = labelled.groupBy("label").agg(F.min("least").alias("component_id"))
-    named = stored(labelled.join(ids, "label").select("fp", "component_id"), "simhash_components")
-    return rows.join(named, "fp").select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
+    return stored(labelled.join(ids, "label").select("fp", "component_id"), "simhash_components")
+
+
+def one_of_each(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
+    """One row of each near-duplicate component of ``documents``, with all its columns.
+
+    The row with the least ``doc_id`` stays; of rows that repeat it, or where all ids are NULL, one does.
+    """
+    rows = numbered(documents)
+    place = F.struct(F.col("doc_id").isNull(), "doc_id", ROW)
+    prints = stored(rows.select(place.alias("doc_id"), fingerprints(F.col("text"), shingle_words).alias("fp")), "simhash_rows")
+    kept = components(prints).select(F.col(f"component_id.{ROW}").alias(ROW)).distinct()
+    return rows.join(kept, ROW, "left_semi").drop(ROW)
 
 
 def near_duplicates_job(spark: SparkSession, base_dir: str) -> DataFrame:
