@@ -19,6 +19,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from receiptlens.llm.passages import cut_text
 from receiptlens.llm.storage import ROW, numbered, table, with_text
 from receiptlens.session import stored
 
@@ -124,8 +125,9 @@ def training_documents(documents: DataFrame) -> DataFrame:
     rows = numbered(documents)
     plan = mixed(rows.select(F.col(ROW).alias("doc_id"), "source", "text")).select(F.col("doc_id").alias(ROW), F.col("size").alias("_size"), F.inline("copies"))
     copies = rows.join(plan.withColumnsRenamed({"words": "_words", "position": "_position"}), ROW)
-    part = F.regexp_substr("text", F.concat(F.lit(r"^[\x20\x09-\x0D]*(?:[^\x20\x09-\x0D]++[\x20\x09-\x0D]*+){"), F.col("_words"), F.lit("}")))
-    cut = copies.withColumn("_part", F.when(F.col("_words") < F.col("_size"), part).otherwise(F.col("text")))
+    whole = F.col("_words") == F.col("_size")
+    ends = [F.when(~whole, F.array(column)) for column in ("_words", "_size")]
+    cut = copies.withColumn("_part", cut_text("text", *ends))
     return with_text(cut, "_part").repartitionByRange("_position", ROW).sortWithinPartitions("_position", ROW).select(*documents.columns)
 
 
