@@ -37,6 +37,8 @@ from receiptlens.llm.storage import table
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 START = -1
+OPEN = -1
+EMIT_BYTES = 64  # certain tokens are emitted once there are so many bytes of them
 DECODE_TOKENS = 65_536
 
 ROUND_TRIP = T.StructType([
@@ -53,10 +55,11 @@ class Transducer:
     one is full it is emptied and made again on demand, which never changes a result.
     """
 
-    def __init__(self, rank_file: bytes, max_states: int = 200_000, max_pieces: int = 800_000) -> None:
+    def __init__(self, rank_file: bytes, max_states: int = 350_000, max_pieces: int = 800_000) -> None:
         pairs = [line.split() for line in rank_file.splitlines() if line.strip()]
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in pairs}
         self.tokens = {rank: token for token, rank in self.ranks.items()}
+        self.lengths = {rank: len(token) for token, rank in self.ranks.items()}
         pattern = regex.compile(SPLIT_PATTERN)
         self.split, self.split_iter = pattern.findall, pattern.finditer
         self.child: dict[int, int] = {}
@@ -81,9 +84,9 @@ class Transducer:
 
     def _forget(self) -> None:
         first = ((0, START),)
-        self.states: list[tuple] = [first]
-        self.numbers: dict[tuple, int] = {first: 0}
-        self.moves: dict[int, tuple[int, int, int]] = {}
+        # A state maps a byte to (next state, last token of the prefix read, open prefixes); OPEN gives its prefixes.
+        self.start: dict = {OPEN: first}
+        self.states: dict[tuple, dict] = {first: self.start}
 
     def _edges(self, token: int) -> tuple[list[tuple[bytes, float]], list[tuple[bytes, float]], bool]:
         """How merging builds ``token``: its first and last parts, each with the rank that ends it.
@@ -127,10 +130,10 @@ class Transducer:
                     return False
         return True
 
-    def _move(self, state: int, byte: int) -> tuple[int, int, int]:
-        """Make the transition of ``state`` on ``byte``: next state, last token of the prefix, open prefixes."""
+    def _move(self, state: dict, byte: int) -> tuple[dict, int, int]:
+        """Make the transition of ``state`` on ``byte``."""
         still, reached = [], START
-        for node, before in self.states[state]:
+        for node, before in state[OPEN]:
             node = self.child.get(node << 8 | byte, 0)
             if not node:
                 continue
@@ -141,11 +144,10 @@ class Transducer:
                 still.append((node, before))
         still.append((0, reached))
         following = tuple(still)
-        number = self.numbers.get(following)
-        if number is None:
-            number = self.numbers[following] = len(self.states)
-            self.states.append(following)
-        move = self.moves[state << 8 | byte] = (number, reached, len(still))
+        after = self.states.get(following)
+        if after is None:
+            after = self.states[following] = {OPEN: following}
+        move = state[byte] = (after, reached, len(still))
         return move
 
     def encode_piece(self, data: bytes) -> list[int]:
@@ -156,11 +158,11 @@ class Transducer:
             return self.pieces[data]
         if len(self.states) > self.max_states:
             self._forget()
-        state, out, last, moves = 0, [], [], self.moves
+        state, out, last = self.start, [], []
         for byte in data:
-            state, token, still_open = moves.get(state << 8 | byte) or self._move(state, byte)
+            state, token, still_open = state.get(byte) or self._move(state, byte)
             last.append(token)
-            if still_open == 1:
+            if still_open == 1 and len(last) >= EMIT_BYTES:
                 out.extend(self._settled(last))
                 last.clear()
         out.extend(self._settled(last))
@@ -178,7 +180,7 @@ class Transducer:
         end, found = len(last), []
         while end:
             found.append(last[end - 1])
-            end -= len(self.tokens[found[-1]])
+            end -= self.lengths[found[-1]]
         return found[::-1]
 
     def _words(self, text: str) -> list[str]:
