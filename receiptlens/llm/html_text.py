@@ -64,6 +64,8 @@ AROUND_WORDS = {
     "search", "share", "sharing", "sidebar", "signup", "social", "sponsor", "sponsored", "subscribe", "tags", "toolbar", "widget",
 }
 PRIOR = 200.0  # elements' worth of counts behind each well-known tag and word
+PAGE_ELEMENTS = 100
+PLAIN = -14.0  # log chance that a plain wrapper differs from its parent
 SMOOTHING = 20.0  # and behind the assumption that a feature says nothing
 
 TEXT = T.StructType([T.StructField("text", T.StringType()), T.StructField("n_chars", T.LongType())])
@@ -176,14 +178,18 @@ def marked(nodes: list[Node]) -> list[bool] | None:
 
 
 def page_counts(nodes: list[Node], labels: list[bool]) -> Counter:
-    """Counts of (feature, parent's label, label) of one labelled page; the root counts as under non-content."""
+    """Counts of (feature, parent's label, label) of one labelled page; the root counts as under non-content.
+
+    A page with very many elements weighs no more than one with ``PAGE_ELEMENTS``.
+    """
     counts: Counter = Counter()
     for node, label in zip(nodes, labels, strict=True):
         above = node.parent >= 0 and labels[node.parent]
         counts["", above, label] += 1
         counts[amount(node), False, label] += 1
         counts.update((name, above, label) for name in names(node))
-    return counts
+    share = min(1.0, PAGE_ELEMENTS / len(nodes))
+    return Counter({key: n * share for key, n in counts.items()})
 
 
 def _log_sum(a: float, b: float) -> float:
@@ -214,6 +220,8 @@ class ContentModel:
 
     def _turns(self, node: Node) -> tuple[float, float, float, float]:
         """Log chances of (non-content, content) under a parent that is not content, and under one that is."""
+        if node.tag == "div" and not node.words and node.parent >= 0:  # a plain wrapper is what its parent is
+            return 0.0, PLAIN, PLAIN, 0.0
         known = [self.follows.get(name, (0.0, 0.0)) for name in names(node)]
         odds = [usual + sum(weight[above] for weight in known) for above, usual in enumerate(self.usual)]
         return tuple(-_log_sum(0.0, side * value) for value in odds for side in (1, -1))
@@ -268,7 +276,7 @@ def fit(pages: DataFrame, sample_pages: int = SAMPLE_PAGES) -> ContentModel:
                     counts.update(page_counts(nodes, labels))
             yield pd.DataFrame([(*key, n) for key, n in counts.items()], columns=["name", "above", "label", "n"])
 
-    rows = drawn.select("html").mapInPandas(counted, "name string, above boolean, label boolean, n long")
+    rows = drawn.select("html").mapInPandas(counted, "name string, above boolean, label boolean, n double")
     sums = rows.groupBy("name", "above", "label").agg(F.sum("n").alias("n")).filter(F.col("n") > 1)
     return ContentModel({(r.name, r.above, r.label): r.n for r in sums.collect()})
 
@@ -278,7 +286,7 @@ def main_text(html: Column, model: Broadcast) -> Column:
     @F.pandas_udf(TEXT)
     def extract(pages: pd.Series) -> pd.DataFrame:
         texts = [model.value.main_text(page) for page in pages]
-        return pd.DataFrame({"text": texts, "n_chars": list(map(len, texts))})
+        return pd.DataFrame({"text": pd.Series(texts, dtype=object), "n_chars": list(map(len, texts))})
 
     return extract(html)
 

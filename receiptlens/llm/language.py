@@ -65,7 +65,7 @@ class LanguageModel:
 
     def __init__(self, languages: list[str], counts: dict[str, list[int]], scripts: dict[str, set[str]]) -> None:
         self.languages = languages
-        table = np.array(list(counts.values()), "float64").reshape(-1, len(languages)) + 0.5
+        table = np.array(list(counts.values()), "float64").reshape(len(counts), len(languages)) + 0.5
         logs = np.log(table / table.sum(axis=0, keepdims=True))
         # Each letter is covered by several groups; dividing by their length keeps a word's evidence that of its letters.
         evidence = (logs - logs.mean(axis=1, keepdims=True)) / LONGEST

@@ -134,10 +134,11 @@ def common_stretch(own: pd.Series, other: pd.Series) -> pd.DataFrame:
 def _compared(windows: DataFrame, *same: Column) -> DataFrame:
     """Compare each window with that of the first document in its group; ``stretch`` is NULL where they differ."""
     grouped = windows.withColumn("group", F.xxhash64("key", *same))
-    leaders = grouped.groupBy("group").agg(F.min(F.struct("first", "place", "around")).alias("leader"))
+    leaders = stored(grouped.groupBy("group").agg(F.min(F.struct("first", "place", "around")).alias("leader")), "passage_leaders")
     paired = grouped.join(leaders, "group").filter(F.col("first") != F.col("leader.first"))
-    return paired.select("key", "first", "place", "around", F.col("leader.first").alias("kept"),
-                         common_stretch("around", "leader.around").alias("stretch"))
+    compared = paired.select("key", "first", "place", "around", F.col("leader.first").alias("kept"),
+                             common_stretch("around", "leader.around").alias("stretch"))
+    return compared.withColumn("around", F.when(F.col("stretch.start").isNull(), F.col("around")))
 
 
 def repeated_passages(documents: DataFrame) -> DataFrame:
@@ -155,7 +156,8 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
                   .select("doc_id", "content", "p.*"), "passage_profiles")
     windows = rows.select("content", F.inline(F.arrays_zip("keys", "places"))).toDF("content", "key", "place")
     shared = windows.groupBy("key").agg(F.min("content").alias("a"), F.max("content").alias("b")).filter("a <> b").select("key")
-    wanted = windows.join(shared, "key").distinct().groupBy("content").agg(F.collect_list(F.struct("key", "place")).alias("w"))
+    shared = stored(shared, "passage_keys")  # joined as a table, so that Spark can split a frequent key
+    wanted = windows.join(shared, "key").groupBy("content").agg(F.collect_set(F.struct("key", "place")).alias("w"))
     traces = rows.groupBy("content").agg(F.min(F.struct("doc_id", "trace")).alias("t"))
     around = stored(
         wanted.join(traces, "content").select(

@@ -194,7 +194,7 @@ def read_archives(files: DataFrame) -> DataFrame:
                         rows.append({"path": path, "offset": at} | parsed_record(record))
                 except (ValueError, IndexError, zstandard.ZstdError) as error:
                     rows.append({"path": path, "offset": at + 1, "problem": f"unreadable after this: {error}"})
-                table = pd.DataFrame(rows, columns=columns)
+                table = pd.DataFrame(rows, columns=columns, dtype=object)
                 yield table.astype({c: "Int64" for c in ("page_id", "refers_to", "payload_bytes")})
 
     return files.select("path", "content").mapInPandas(records, RECORD)
