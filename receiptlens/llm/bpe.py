@@ -40,6 +40,7 @@ START = -1
 OPEN = -1
 EMIT_BYTES = 64  # certain tokens are emitted once there are so many bytes of them
 DECODE_TOKENS = 65_536
+SMALL = {"max_states": 120_000, "max_pieces": 250_000}  # for processes that other operators have used before
 
 ROUND_TRIP = T.StructType([
     T.StructField("n_tokens", T.LongType()),
@@ -251,15 +252,15 @@ class Utf8Stream:
         return rest.decode("utf-8", "replace")
 
 
-_COMPILED: dict[bytes, Transducer] = {}
+_COMPILED: dict[tuple, Transducer] = {}
 
 
-def transducer(rank_file: bytes) -> Transducer:
-    """The transducer of a rank file, compiled once in each Python process."""
-    key = hashlib.sha256(rank_file).digest()
+def transducer(rank_file: bytes, **bounds: int) -> Transducer:
+    """The transducer of a rank file, compiled once in each Python process; ``bounds`` as for the class."""
+    key = (hashlib.sha256(rank_file).digest(), *sorted(bounds.items()))
     if key not in _COMPILED:
         _COMPILED.clear()
-        _COMPILED[key] = Transducer(rank_file)
+        _COMPILED[key] = Transducer(rank_file, **bounds)
     return _COMPILED[key]
 
 
@@ -310,7 +311,7 @@ def tokenised(documents: DataFrame, ranks: Broadcast) -> DataFrame:
     """``documents`` with ``token_ids`` and ``n_tokens`` in place of the text, and whether decoding gives it back."""
     @F.pandas_udf("token_ids array<int>, decodes boolean")
     def encoded(texts: pd.Series) -> pd.DataFrame:
-        coder, ids, decodes = transducer(ranks.value), [], []
+        coder, ids, decodes = transducer(ranks.value, **SMALL), [], []
         for t in texts:
             found = coder.encode(t or "")
             ids.append(np.array(found, "int32"))

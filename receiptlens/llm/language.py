@@ -32,7 +32,7 @@ SAMPLE_CHARS = 4000  # and at most so much of each: the bound on the model's tra
 LONGEST = 3
 SWITCH = 12.0
 MIN_COUNT = 2
-KNOWN_WORDS = 1_000_000  # words whose scores a Python process keeps at hand
+KNOWN_WORDS = 400_000  # words whose scores a Python process keeps at hand
 WORDS = re.compile(r"[^\W\d_]+").findall
 
 # First code points of script ranges, and their scripts.
