@@ -1,8 +1,9 @@
 """From raw documents to token ids: the stages of a training-data pipeline.
 
 Each stage takes ``(spark, docs, sf_dir)`` and returns the documents it keeps, with their
-columns; the last gives token ids in place of texts. ``run`` writes every stage's result to
-the shared folder named by ``spark.checkpoint.dir`` and reads it as the next one's input.
+columns; the last gives token ids in place of texts. A stage's result must be written before the
+next stage is called, as each begins by deleting the intermediate tables of those before it.
+``run`` writes results to the shared folder named by ``spark.checkpoint.dir`` and reads them back.
 """
 
 from __future__ import annotations
@@ -10,31 +11,36 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from receiptlens.llm import bpe, language, mixing, passages, simhash
-from receiptlens.session import stored
+from receiptlens.session import discard_stored, run_dir
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents in which no language can be told."""
+    discard_stored(spark)
     return language.with_known_language(docs)
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
+    discard_stored(spark)
     return simhash.one_of_each(docs)
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that an earlier document has too."""
+    discard_stored(spark)
     return passages.without_repeats(docs)
 
 
 def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat and leave out documents so that sources meet their target weights, in training order."""
+    discard_stored(spark)
     return mixing.training_documents(docs)
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode texts to byte-level BPE token ids."""
+    discard_stored(spark)
     return bpe.tokenised(docs, bpe.load_ranks(spark))
 
 
@@ -51,5 +57,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents stored as ``<sf_dir>/documents.parquet``."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name.replace(" ", "_"))
+        path = run_dir(spark, name.replace(" ", "_"))
+        stage(spark, docs, sf_dir).write.parquet(path)
+        docs = spark.read.parquet(path)
     return docs

@@ -34,11 +34,12 @@ def merge_latest(current: DataFrame, updates: DataFrame, key: str, order: Sequen
 #
 # The table lives under a root folder as complete versions ``v=000001``,
 # ``v=000002``, ...; a merge reads the newest complete version, merges the batch
-# and writes the next one. A failed write leaves no ``_SUCCESS`` marker and is
+# and writes the next one. A failed write leaves no ``_MERGED`` marker and is
 # ignored, so a retried merge is safe, and re-merging a batch writes an
 # identical version.
 
 _VERSION = "v="
+_MARKER = "_MERGED"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -54,7 +55,7 @@ def latest_version(spark: SparkSession, root: str) -> int | None:
     done = []
     for status in fs.listStatus(jroot):
         name = status.getPath().getName()
-        if name.startswith(_VERSION) and fs.exists(spark._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+        if name.startswith(_VERSION) and fs.exists(spark._jvm.org.apache.hadoop.fs.Path(status.getPath(), _MARKER)):
             done.append(int(name[len(_VERSION):]))
     return max(done) if done else None
 
@@ -78,4 +79,6 @@ def merge_into_versions(
     merged = batch if v is None else merge_latest(spark.read.parquet(version_path(root, v)), batch, key, order)
     path = version_path(root, (v or 0) + 1)
     merged.write.mode("overwrite").parquet(path)
+    fs, marker = _fs(spark, f"{path}/{_MARKER}")
+    fs.create(marker).close()
     return spark.read.parquet(path)

@@ -77,7 +77,8 @@ def serialize_arrays(df: DataFrame, fields: Sequence[str]) -> DataFrame:
         if isinstance(dtype, T.ArrayType):
             out[f] = F.to_json(c)
         elif isinstance(dtype, T.StringType):
-            out[f] = F.coalesce(F.get_json_object(c, "$"), c)
+            whole = F.json_array_length(F.concat(F.lit("["), c, F.lit("]"))) == 1
+            out[f] = F.when(whole, F.coalesce(F.get_json_object(c, "$"), c)).otherwise(c)
     return df.withColumns(out) if out else df
 
 

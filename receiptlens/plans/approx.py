@@ -5,9 +5,7 @@ All of them are mergeable sketches that Spark combines map-side
 Greenwald-Khanna summary), so a group holding a third of the rows costs one
 small sketch per task, never a sorted or collected group.
 
-Where a bound must be exact for small groups, the small groups are recounted
-exactly over only their own rows: the sketch result picks them out, and a
-semi-join keeps the recount proportional to their size.
+Distinct users use a theta sketch, which is exact for small groups.
 """
 
 from __future__ import annotations
@@ -24,9 +22,8 @@ from receiptlens.sources.tables import Star, load_star
 DISTINCT_RSD = 0.01
 # Percentile accuracy: rank error at most n / 10000.
 QUANTILE_ACCURACY = 10_000
-# Groups whose estimate is below this are recounted exactly (estimates near 100
-# are within a few units at 1% relative error).
-EXACT_BELOW = 200
+# A theta sketch is exact up to 2^14 distinct values; beyond, its relative error is about 0.8%.
+THETA_LOG_ENTRIES = 14
 
 
 def approx_distinct_receipts_per_month(receipts: DataFrame) -> DataFrame:
@@ -40,17 +37,10 @@ def approx_distinct_receipts_per_month(receipts: DataFrame) -> DataFrame:
 
 
 def approx_distinct_users_per_brand(star: Star) -> DataFrame:
-    """Estimated distinct buyers per brand over all joined receipt lines; exact for small brands."""
+    """Estimated distinct buyers per brand over all joined receipt lines, in one pass; exact for small brands."""
     lines = R.join_receipt_brands(star.receipts, star.items, star.brand).select("BrandName", "user_id")
-    est = lines.groupBy("BrandName").agg(F.approx_count_distinct("user_id", DISTINCT_RSD).alias("_est"))
-    small = est.filter(F.col("_est") < EXACT_BELOW).select(F.col("BrandName").alias("_b"))
-    exact = (
-        lines.join(small, lines["BrandName"].eqNullSafe(small["_b"]), "left_semi")
-        .groupBy("BrandName").agg(F.count_distinct("user_id").alias("_exact"))
-        .select(F.col("BrandName").alias("_b"), "_exact")
-    )
-    joined = est.join(exact, est["BrandName"].eqNullSafe(exact["_b"]), "left")
-    return joined.select("BrandName", F.coalesce("_exact", "_est").cast("long").alias("distinct_users"))
+    users = F.theta_sketch_estimate(F.theta_sketch_agg("user_id", THETA_LOG_ENTRIES))
+    return lines.groupBy("BrandName").agg(F.coalesce(users, F.lit(0)).cast("long").alias("distinct_users"))
 
 
 def approx_median_line_amount_per_brand(star: Star) -> DataFrame:

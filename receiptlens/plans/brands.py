@@ -180,7 +180,7 @@ def brand_spend_share_by_month(star: Star) -> DataFrame:
 def brand_repeat_buyers(star: Star) -> DataFrame:
     """Per brand, buyers who bought it in two or more distinct scan months versus in one only.
 
-    A buyer is a known ``user_id`` with an item line of the brand on a scanned
+    A buyer is a user of the users table with an item line of the brand on a scanned
     receipt (inner joins: lines of unknown barcodes and receipts without user
     or scan date do not count). Lines are reduced to distinct ``(barcode, user,
     month)`` before the brand join, so the hot barcode's lines collapse map-side
@@ -188,7 +188,7 @@ def brand_repeat_buyers(star: Star) -> DataFrame:
     """
     receipts = star.receipts.filter(F.col("user_id").isNotNull() & F.col("dateScanned").isNotNull()).select(
         "receipt_id", "user_id", month_start(F.col("dateScanned")).alias("month")
-    )
+    ).join(star.users.select("user_id"), "user_id", "left_semi")
     bought = receipts.join(star.items.select("receipt_id", "barcode"), "receipt_id").select(
         "barcode", "user_id", "month"
     ).distinct()

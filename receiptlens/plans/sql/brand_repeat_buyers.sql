@@ -4,7 +4,7 @@ WITH bought AS (
   FROM rewards_receipts rr
   JOIN rewards_items_receipt ri ON ri.receipt_id = rr.receipt_id
   JOIN brand br ON br.barcode = ri.barcode
-  WHERE rr.user_id IS NOT NULL AND rr.dateScanned IS NOT NULL
+  WHERE rr.user_id IN (SELECT user_id FROM reward_users) AND rr.dateScanned IS NOT NULL
 ), per_buyer AS (
   SELECT BrandName, user_id, count(*) AS months FROM bought GROUP BY BrandName, user_id
 )

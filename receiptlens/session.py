@@ -4,7 +4,7 @@ Jobs that must write a table (quarantine, cleaned tables, reports, streaming
 sinks and their progress) write under the folder named by the session's
 ``spark.checkpoint.dir``: on a cluster that is shared storage every executor can
 reach, and ``DataFrame.checkpoint()`` uses the same place. Each run writes into
-a new sub-folder and never deletes anything it did not create.
+a new sub-folder, and only folders made by the same process are ever deleted.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+_STORED: list[str] = []
 
 
 def work_dir(spark: SparkSession) -> str:
@@ -52,4 +53,16 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     """
     path = run_dir(df.sparkSession, job)
     df.write.parquet(path)
+    _STORED.append(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def discard_stored(spark: SparkSession) -> None:
+    """Delete the tables that ``stored`` wrote in this process so far.
+
+    Call it when every result that reads them has itself been written. A table
+    that is already gone is passed over.
+    """
+    while _STORED:
+        path = spark._jvm.org.apache.hadoop.fs.Path(_STORED.pop())
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)

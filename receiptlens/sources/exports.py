@@ -117,9 +117,15 @@ def _split(parsed: Column) -> tuple[Column, Column]:
     return parsed[_BODY], F.coalesce(ok, F.lit(False))
 
 
+def _is_one_value(doc: Column) -> Column:
+    """Whether the text holds a single JSON value: no further members that would fit into the wrapper."""
+    return F.coalesce(F.json_array_length(F.concat(F.lit("["), doc, F.lit("]"))) == 1, F.lit(False))
+
+
 def _parse(doc: Column, body_type: T.DataType) -> tuple[Column, Column]:
     """Parse ``doc`` strictly; return (body, is_one_object)."""
-    return _split(_parse_raw(doc, body_type))
+    body, ok = _split(_parse_raw(doc, body_type))
+    return body, ok & _is_one_value(doc)
 
 
 def _fields_type(fields: list[str]) -> T.StructType:
@@ -144,8 +150,9 @@ def parse_fields(docs: DataFrame, fields: list[str]) -> DataFrame:
     # later filter on ``_ok`` beneath a generator, so the text is parsed once,
     # where the rows are, instead of once more inside a pushed-down filter.
     raw = _parse_raw(F.col("doc"), _fields_type(fields))
-    parsed = docs.select("*", F.inline(F.array(F.struct(raw.alias("_p")))))
+    parsed = docs.select("*", F.inline(F.array(F.struct(raw.alias("_p"), _is_one_value(F.col("doc")).alias("_one")))))
     body, ok = _split(F.col("_p"))
+    ok = ok & F.col("_one")
     return parsed.select(*docs.columns, F.when(ok, body).alias("_v"), ok.alias("_ok"))
 
 
@@ -250,22 +257,16 @@ def receipts_export_load(docs: DataFrame) -> DataFrame:
 def read_export(spark: SparkSession, path: str) -> DataFrame:
     """Read an export stored as Parquet ``(line_no, ingested_at, doc)``.
 
-    Parsing is CPU-bound, so an export that arrives as fewer input splits than
-    the cluster has cores (one large row group, say) is spread round-robin over
-    the cores first; an export of many files is read as it is.
+    The size of input splits follows ``spark.sql.files.maxPartitionBytes``.
     """
-    docs = spark.read.schema(DOC_SCHEMA).parquet(path)
-    cores = spark.sparkContext.defaultParallelism
-    if docs.rdd.getNumPartitions() < cores:
-        docs = docs.repartition(cores)
-    return docs
+    return spark.read.schema(DOC_SCHEMA).parquet(path)
 
 
 def scan_jsonl(spark: SparkSession, path: str) -> DataFrame:
     """Read JSON Lines text files as an export table, without parsing them.
 
-    ``line_no`` orders lines by file and position, ``ingested_at`` is the file's
-    modification time. Parsing happens later, strictly, so a malformed line is
+    ``line_no`` tells lines apart and rises within a file, but not from one file name
+    to the next; ``ingested_at`` is the file's modification time. Parsing happens later, strictly, so a malformed line is
     quarantined instead of failing the load.
     """
     lines = spark.read.format("text").load(path).select(

@@ -85,7 +85,8 @@ def ingest_export(spark: SparkSession, stream: DataFrame, kind: str, root: str)
 
 
 def _export_folder_stream(spark: SparkSession, base_dir: str, table: str) -> DataFrame:
-    return export_stream(spark, base_dir, f"{table}.parquet")
+    # A pattern, as a stream reads a folder of part files and a single file alike through one.
+    return export_stream(spark, f"{base_dir}/{table}[.]parquet")
 
 
 def receipts_stream_ingest_job(spark: SparkSession, base_dir: str) -> DataFrame:
