@@ -14,33 +14,42 @@ from receiptlens.llm import bpe, language, mixing, passages, simhash
 from receiptlens.session import discard_stored, run_dir
 
 
+ROWS_TO_PYTHON = "500"  # documents are long, so Python processes get few at a time
+
+
+def _begin(spark: SparkSession) -> None:
+    """Delete the intermediate tables of earlier stages and bound the memory of Python processes."""
+    discard_stored(spark)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", ROWS_TO_PYTHON)
+
+
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents in which no language can be told."""
-    discard_stored(spark)
+    _begin(spark)
     return language.with_known_language(docs)
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
-    discard_stored(spark)
+    _begin(spark)
     return simhash.one_of_each(docs)
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that an earlier document has too."""
-    discard_stored(spark)
+    _begin(spark)
     return passages.without_repeats(docs)
 
 
 def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat and leave out documents so that sources meet their target weights, in training order."""
-    discard_stored(spark)
+    _begin(spark)
     return mixing.training_documents(docs)
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode texts to byte-level BPE token ids."""
-    discard_stored(spark)
+    _begin(spark)
     return bpe.tokenised(docs, bpe.load_ranks(spark))
 
 
