@@ -184,7 +184,7 @@ class Transducer:
             end -= self.lengths[found[-1]]
         return found[::-1]
 
-    def _words(self, text: str) -> list[str]:
+    def words(self, text: str) -> list[str]:
         """Cut before single spaces between other characters, where the split pattern always cuts."""
         words = text.split(" ")
         if not self.blank_run(text):
@@ -202,7 +202,7 @@ class Transducer:
         """Token ids of a whole text; no string in it is treated as a special token."""
         out: list[int] = []
         known, add, space = self.pieces.get, out.extend, ""
-        for word in self._words(text):
+        for word in self.words(text):
             ids = known(word) if space else None
             if ids is None:
                 ids = [i for piece in self.split(space + word) for i in self.encode_piece(piece.encode())]

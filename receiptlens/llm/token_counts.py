@@ -10,16 +10,15 @@ The counts equal those of encoding the edited text from the start.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
-import numpy as np
 import pandas as pd
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from receiptlens.llm.bpe import Transducer, transducer
+from receiptlens.llm.bpe import SMALL, Transducer, transducer
 
 LEAF_CHARS = 256
 CONTEXT = 3  # the split pattern looks at most this far beyond the start of a piece
@@ -37,22 +36,71 @@ COUNTS = T.StructType([
 ])
 
 
+class TokenCounter:
+    """Token counts of pieces and of whole words, looked up after their first encoding.
+
+    ``max_words`` bounds the memory of the looked-up words; a full table is emptied and filled again.
+    """
+
+    def __init__(self, coder: Transducer, max_words: int = 400_000) -> None:
+        self.coder, self.max_words = coder, max_words
+        self.after_space: dict[str, int] = {}
+
+    def of_piece(self, piece: str) -> int:
+        return len(self.coder.encode_piece(piece.encode()))
+
+    def leaves(self, text: str) -> Iterator[tuple[int, int]]:
+        """Length and token count of consecutive runs of pieces.
+
+        A run ends at a piece border after a character that is not white space, where
+        the pieces before it no longer depend on what follows at a distance.
+        """
+        length = count = 0
+        known, space = self.after_space.get, ""
+        for word in self.coder.words(text):
+            tokens = known(word) if space else None
+            if tokens is not None:
+                length += len(word) + 1
+                count += tokens
+                if length >= LEAF_CHARS and not word[-1:].isspace():
+                    yield length, count
+                    length = count = 0
+                continue
+            tokens = 0
+            for piece in self.coder.split(space + word):
+                found = self.of_piece(piece)
+                tokens += found
+                length += len(piece)
+                count += found
+                if length >= LEAF_CHARS and not piece[-1].isspace():
+                    yield length, count
+                    length = count = 0
+            if space and len(word) <= 64:
+                if len(self.after_space) >= self.max_words:
+                    self.after_space.clear()
+                self.after_space[word] = tokens
+            space = " "
+        if length:
+            yield length, count
+
+
 class CountTree:
-    """A binary tree in two arrays: node ``i`` has children ``2i`` and ``2i + 1``; leaves are the last half."""
+    """A binary tree in two lists: node ``i`` has children ``2i`` and ``2i + 1``; leaves are the last half."""
 
-    def __init__(self, chars: np.ndarray, tokens: np.ndarray) -> None:
+    def __init__(self, chars: list[int], tokens: list[int]) -> None:
         self.chars, self.tokens = chars, tokens
         self.width = len(chars) // 2
 
     @classmethod
-    def of(cls, text: str, coder: Transducer) -> CountTree:
-        leaves = list(leaf_counts(text, 0, coder))
+    def of(cls, text: str, counter: TokenCounter) -> CountTree:
+        leaves = list(counter.leaves(text))
         width = 1 << max(0, len(leaves) - 1).bit_length()
-        chars, tokens = np.zeros(2 * width, "int64"), np.zeros(2 * width, "int64")
-        for i, (length, count) in enumerate(leaves, width):
-            chars[i], tokens[i] = length, count
+        empty = [0] * (width - len(leaves))
+        chars = [0] * width + [length for length, _ in leaves] + empty
+        tokens = [0] * width + [count for _, count in leaves] + empty
         for i in range(width - 1, 0, -1):
-            chars[i], tokens[i] = chars[2 * i:2 * i + 2].sum(), tokens[2 * i:2 * i + 2].sum()
+            chars[i] = chars[2 * i] + chars[2 * i + 1]
+            tokens[i] = tokens[2 * i] + tokens[2 * i + 1]
         return cls(chars, tokens)
 
     def leaf_at(self, position: int) -> tuple[int, int]:
@@ -61,7 +109,7 @@ class CountTree:
         while node < self.width:
             node *= 2
             if position >= start + self.chars[node] and self.chars[node + 1]:
-                start += int(self.chars[node])
+                start += self.chars[node]
                 node += 1
         return node, start
 
@@ -74,25 +122,7 @@ class CountTree:
             leaf //= 2
 
 
-def leaf_counts(text: str, start: int, coder: Transducer) -> Iterator[tuple[int, int]]:
-    """Length and token count of consecutive runs of pieces from ``start``.
-
-    A run ends at a piece border after a character that is not white space, where
-    the pieces before it no longer depend on what follows at a distance.
-    """
-    length = count = 0
-    for match in coder.split_iter(text, start):
-        piece = match.group()
-        length += len(piece)
-        count += len(coder.encode_piece(piece.encode()))
-        if length >= LEAF_CHARS and not piece[-1].isspace():
-            yield length, count
-            length = count = 0
-    if length:
-        yield length, count
-
-
-def apply_edit(text: str, tree: CountTree, edit: tuple[int, int, str], coder: Transducer) -> tuple[str, int]:
+def apply_edit(text: str, tree: CountTree, edit: tuple[int, int, str], counter: TokenCounter) -> tuple[str, int]:
     """Replace ``removed`` code points at ``start`` by ``inserted``; the new text and the code points encoded again.
 
     Positions outside the text are moved to its nearest end.
@@ -104,18 +134,18 @@ def apply_edit(text: str, tree: CountTree, edit: tuple[int, int, str], coder: Tr
     shift = len(edited) - len(text)
     first, begin = tree.leaf_at(max(0, start - CONTEXT))
     last, last_begin = tree.leaf_at(end)
-    old_end = last_begin + int(tree.chars[last])
+    old_end = last_begin + tree.chars[last]
     position, count, settled_end = begin, 0, end + shift
-    for match in coder.split_iter(edited, begin):
+    for match in counter.coder.split_iter(edited, begin):
         while old_end + shift < position or old_end + shift < settled_end:
             last += 1
             if last >= 2 * tree.width:
                 old_end = len(text)
                 break
-            old_end += int(tree.chars[last])
+            old_end += tree.chars[last]
         if position == old_end + shift and position >= settled_end and position > begin:
             break
-        count += len(coder.encode_piece(match.group().encode()))
+        count += counter.of_piece(match.group())
         position = match.end()
     last = min(last, 2 * tree.width - 1)
     if position == len(edited):
@@ -127,40 +157,66 @@ def apply_edit(text: str, tree: CountTree, edit: tuple[int, int, str], coder: Tr
     return edited, position - begin
 
 
+_COUNTERS: dict[int, TokenCounter] = {}
+
+
+def token_counter(ranks: Broadcast) -> TokenCounter:
+    """The counter of a rank file, made once in each Python process."""
+    coder = transducer(ranks.value, **SMALL)
+    if id(coder) not in _COUNTERS:
+        _COUNTERS.clear()
+        _COUNTERS[id(coder)] = TokenCounter(coder)
+    return _COUNTERS[id(coder)]
+
+
 def count_trees(text: Column, ranks: Broadcast) -> Column:
     """The segment tree of each text as two arrays of sums, ready to be stored with its document."""
     @F.pandas_udf(TREE)
     def trees(texts: pd.Series) -> pd.DataFrame:
-        made = [CountTree.of(t or "", transducer(ranks.value)) for t in texts]
+        counter = token_counter(ranks)
+        made = [CountTree.of(t or "", counter) for t in texts]
         return pd.DataFrame({"chars": [t.chars for t in made], "tokens": [t.tokens for t in made]})
 
     return trees(text)
 
 
-def edited_counts(text: Column, tree: Column, edits: Column, ranks: Broadcast) -> Column:
-    """Counts before and after ``edits`` (``EDITS``, applied in order), from a stored tree."""
+def _counts(text: str | None, tree: CountTree, edits: Iterable[dict] | None, counter: TokenCounter) -> tuple:
+    """A row of ``COUNTS``: apply ``edits`` in order and keep ``tree`` in step."""
+    text, before, again = text or "", tree.tokens[1], 0
+    for edit in [] if edits is None else edits:
+        change = (edit["start"] or 0, edit["removed"] or 0, edit["inserted"] or "") if edit else (0, 0, "")
+        text, encoded = apply_edit(text, tree, change, counter)
+        again += encoded
+    return before, tree.tokens[1], len(text), again
+
+
+def edited_counts(text: Column, edits: Column, ranks: Broadcast, tree: Column | None = None) -> Column:
+    """Counts before and after ``edits`` (``EDITS``, applied in order).
+
+    ``tree`` is the stored tree of ``count_trees``; without it, the tree is built on the way.
+    """
+    @F.pandas_udf(COUNTS)
+    def from_text(texts: pd.Series, changes: pd.Series) -> pd.DataFrame:
+        counter = token_counter(ranks)
+        rows = [_counts(t, CountTree.of(t or "", counter), todo, counter) for t, todo in zip(texts, changes, strict=True)]
+        return pd.DataFrame(rows, columns=COUNTS.names)
+
     @F.pandas_udf(COUNTS)
-    def counts(texts: pd.Series, trees: pd.DataFrame, changes: pd.Series) -> pd.DataFrame:
-        coder, rows = transducer(ranks.value), []
-        for t, chars, tokens, todo in zip(texts, trees["chars"], trees["tokens"], changes, strict=True):
-            t, kept, again = t or "", CountTree(np.array(chars), np.array(tokens)), 0
-            before = int(kept.tokens[1])
-            for edit in [] if todo is None else todo:
-                change = (edit["start"] or 0, edit["removed"] or 0, edit["inserted"] or "")
-                t, n = apply_edit(t, kept, change, coder)
-                again += n
-            rows.append((before, int(kept.tokens[1]), len(t), again))
+    def from_tree(texts: pd.Series, changes: pd.Series, trees: pd.DataFrame) -> pd.DataFrame:
+        counter = token_counter(ranks)
+        kept = [CountTree(list(map(int, c)), list(map(int, n))) for c, n in zip(trees["chars"], trees["tokens"], strict=True)]
+        rows = [_counts(*row, counter) for row in zip(texts, kept, changes, strict=True)]
         return pd.DataFrame(rows, columns=COUNTS.names)
 
-    return counts(text, tree, edits)
+    return from_text(text, edits) if tree is None else from_tree(text, edits, tree)
 
 
-def edit_aware_token_counts(documents: DataFrame, ranks: Broadcast) -> DataFrame:
+def edit_aware_token_counts(documents: DataFrame, ranks: Broadcast, tree: str | None = None) -> DataFrame:
     """Token counts of ``documents`` (``doc_id``, ``text``, ``edits``) before and after their edits.
 
+    ``tree`` names the column with the stored trees of the texts, if there is one.
     ``reencoded_chars`` tells how many code points the edits made it encode again. A NULL
     text counts as empty, NULL edits as none; repeated rows are kept; other columns are ignored.
     """
-    trees = documents.select("doc_id", "text", F.col("edits").cast(EDITS), count_trees(F.col("text"), ranks).alias("tree"))
-    counted = edited_counts(F.col("text"), F.col("tree"), F.col("edits"), ranks)
-    return trees.select("doc_id", counted.alias("_c")).select("doc_id", "_c.*")
+    counted = edited_counts(F.col("text"), F.col("edits").cast(EDITS), ranks, F.col(tree) if tree else None)
+    return documents.select("doc_id", counted.alias("_c")).select("doc_id", "_c.*")

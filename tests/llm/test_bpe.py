@@ -68,12 +68,13 @@ def test_round_trip_rows(spark, library):
 def test_counts_follow_random_edits(rank_file, monkeypatch):
     monkeypatch.setattr(token_counts, "LEAF_CHARS", 12)
     coder, draw = bpe.Transducer(rank_file), random.Random(2)
+    counter = token_counts.TokenCounter(coder, max_words=200)
     for _ in range(3000):
         text = random_text(draw, 100)
-        tree = token_counts.CountTree.of(text, coder)
+        tree = token_counts.CountTree.of(text, counter)
         for _ in range(3):
             edit = (draw.randint(-2, len(text) + 3), draw.randint(0, 30), random_text(draw, 8))
-            text, _ = token_counts.apply_edit(text, tree, edit, coder)
+            text, _ = token_counts.apply_edit(text, tree, edit, counter)
             assert (tree.tokens[1], tree.chars[1]) == (len(coder.encode(text)), len(text))
 
 
@@ -81,7 +82,10 @@ def test_edited_counts_rows(spark, library):
     long = "Plain words in a row. " * 400
     rows = [(1, long, [(10, 5, " new")]), (2, None, None), (3, "word", []), (3, "word", [(0, 4, "")])]
     df = spark.createDataFrame(rows, "doc_id long, text string, edits array<struct<start:long,removed:long,inserted:string>>")
-    got = token_counts.edit_aware_token_counts(df, bpe.load_ranks(spark)).collect()
+    ranks = bpe.load_ranks(spark)
+    got = token_counts.edit_aware_token_counts(df, ranks).collect()
+    stored = df.withColumn("kept", token_counts.count_trees(F.col("text"), ranks))
+    assert sorted(token_counts.edit_aware_token_counts(stored, ranks, "kept").collect()) == sorted(got)
     first = next(r for r in got if r.doc_id == 1)
     assert first.edited_n_tokens == len(library.encode_ordinary(long[:10] + " new" + long[15:]))
     assert first.reencoded_chars < 1000
