@@ -18,9 +18,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from receiptlens.llm.bpe import SMALL, Transducer, transducer
+from receiptlens.llm.bpe import Transducer, transducer
 
-LEAF_CHARS = 256
+LEAF_CHARS = 128
+MAX_PIECES = 250_000  # whole words are looked up first, so few pieces need keeping
 CONTEXT = 3  # the split pattern looks at most this far beyond the start of a piece
 
 TREE = T.StructType([
@@ -47,7 +48,8 @@ class TokenCounter:
         self.after_space: dict[str, int] = {}
 
     def of_piece(self, piece: str) -> int:
-        return len(self.coder.encode_piece(piece.encode()))
+        known = self.after_space.get(piece[1:]) if piece[0] == " " else None
+        return len(self.coder.encode_piece(piece.encode())) if known is None else known
 
     def leaves(self, text: str) -> Iterator[tuple[int, int]]:
         """Length and token count of consecutive runs of pieces.
@@ -162,7 +164,7 @@ _COUNTERS: dict[int, TokenCounter] = {}
 
 def token_counter(ranks: Broadcast) -> TokenCounter:
     """The counter of a rank file, made once in each Python process."""
-    coder = transducer(ranks.value, **SMALL)
+    coder = transducer(ranks.value, max_pieces=MAX_PIECES)
     if id(coder) not in _COUNTERS:
         _COUNTERS.clear()
         _COUNTERS[id(coder)] = TokenCounter(coder)
