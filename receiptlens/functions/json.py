@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 # Largest epoch-millisecond magnitude accepted as a timestamp; it is the range of
 # a signed 64-bit nanosecond clock (about the years 1677 to 2262).
 MAX_EPOCH_MILLIS = 9_223_372_036_854
+NANOSECOND_CLOCK = (-MAX_EPOCH_MILLIS, MAX_EPOCH_MILLIS)
+# Epoch milliseconds of the years 1 to 9999, which Spark timestamps hold.
+TIMESTAMP_YEARS = (-62_135_596_800_000, 253_402_300_799_999)
 
 JSON_TYPES = ("object", "array", "string", "number", "boolean", "null")
 
@@ -66,21 +69,22 @@ def variant_integer(v: Column) -> Column:
     return F.when(is_int, F.try_variant_get(v, "$", "bigint"))
 
 
-def millis_to_timestamp(millis: Column) -> Column:
-    """Epoch milliseconds (a number column) to a timestamp; out-of-range values give NULL."""
-    guarded = F.when(F.abs(millis) <= F.lit(MAX_EPOCH_MILLIS), millis)
-    return F.timestamp_micros((guarded * F.lit(1000)).cast("long"))
+def millis_to_timestamp(millis: Column, limits: tuple[int, int] = NANOSECOND_CLOCK) -> Column:
+    """Epoch milliseconds (a number column) to a timestamp; values outside ``limits`` give NULL."""
+    guarded = F.when(millis.between(*limits), millis)
+    whole = F.floor(guarded)
+    return F.timestamp_micros(whole.cast("long") * 1000 + ((guarded - whole) * 1000).cast("long"))
 
 
-def wrapped_epoch_millis(v: Column, kind: Column | None = None) -> Column:
+def wrapped_epoch_millis(v: Column, kind: Column | None = None, limits: tuple[int, int] = NANOSECOND_CLOCK) -> Column:
     """``{"$date": n}`` read as n milliseconds since the epoch, UTC.
 
-    A bare number, a non-numeric ``$date`` or an out-of-range value gives NULL.
+    A bare number, a non-numeric ``$date`` or a value outside ``limits`` gives NULL.
     """
     inner = F.try_variant_get(v, "$['$date']", "variant")
     millis = F.when((_kind(v, kind) == "object") & _is_number(inner),
                     F.try_variant_get(inner, "$", "double"))
-    return millis_to_timestamp(millis)
+    return millis_to_timestamp(millis, limits)
 
 
 def variant_epoch_millis(v: Column, kind: Column | None = None) -> Column:

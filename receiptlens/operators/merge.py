@@ -40,6 +40,7 @@ def merge_latest(current: DataFrame, updates: DataFrame, key: str, order: Sequen
 
 _VERSION = "v="
 _MARKER = "_MERGED"
+_WRITTEN: set[str] = set()  # versions that this process wrote
 
 
 def _fs(spark: SparkSession, path: str):
@@ -47,8 +48,8 @@ def _fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark._jsc.hadoopConfiguration()), jpath
 
 
-def latest_version(spark: SparkSession, root: str) -> int | None:
-    """Number of the newest complete version under ``root``; None when there is none."""
+def latest_version(spark: SparkSession, root: str, before: int | None = None) -> int | None:
+    """Number of the newest complete version under ``root`` (below ``before``, if given); None when there is none."""
     fs, jroot = _fs(spark, root)
     if not fs.exists(jroot):
         return None
@@ -57,7 +58,7 @@ def latest_version(spark: SparkSession, root: str) -> int | None:
         name = status.getPath().getName()
         if name.startswith(_VERSION) and fs.exists(spark._jvm.org.apache.hadoop.fs.Path(status.getPath(), _MARKER)):
             done.append(int(name[len(_VERSION):]))
-    return max(done) if done else None
+    return max((v for v in done if before is None or v < before), default=None)
 
 
 def version_path(root: str, version: int) -> str:
@@ -70,15 +71,30 @@ def read_current(spark: SparkSession, root: str) -> DataFrame | None:
     return None if v is None else spark.read.parquet(version_path(root, v))
 
 
+def drop_version(spark: SparkSession, root: str, version: int) -> None:
+    """Delete one version, if this process wrote it."""
+    path = version_path(root, version)
+    if path in _WRITTEN:
+        _WRITTEN.discard(path)
+        fs, jpath = _fs(spark, path)
+        fs.delete(jpath, True)
+
+
 def merge_into_versions(
-    spark: SparkSession, root: str, updates: DataFrame, key: str, order: Sequence[str], columns: Sequence[str]
+    spark: SparkSession, root: str, updates: DataFrame, key: str, order: Sequence[str], columns: Sequence[str],
+    version: int | None = None,
 ) -> DataFrame:
-    """Merge ``updates`` into the current-state table at ``root``; write and return the new version."""
+    """Merge ``updates`` into the current-state table at ``root``; write and return the new version.
+
+    ``version`` numbers the new version, so that a repeated batch writes its own
+    version again from the one before it; the default is the next free number.
+    """
     batch = latest_per_key(updates, key, order, columns)
-    v = latest_version(spark, root)
+    v = latest_version(spark, root, version)
     merged = batch if v is None else merge_latest(spark.read.parquet(version_path(root, v)), batch, key, order)
-    path = version_path(root, (v or 0) + 1)
+    path = version_path(root, version or (v or 0) + 1)
     merged.write.mode("overwrite").parquet(path)
     fs, marker = _fs(spark, f"{path}/{_MARKER}")
     fs.create(marker).close()
+    _WRITTEN.add(path)
     return spark.read.parquet(path)

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from receiptlens.functions.dates import DEFAULT_AS_OF, month_start, require_utc
@@ -81,11 +81,12 @@ def brand_distinct_receipt_counts(star: Star, start: AsOf = "2021-02-01", end: A
     """Distinct receipts and joined lines per brand in ``[start, end)``, dense-ranked by receipts."""
     receipts = R.filter_between(star.receipts, "dateScanned", start, end)
     lines = receipts.select("receipt_id").join(star.items.select("receipt_id", "barcode"), "receipt_id", "left")
-    named = lines.join(R.brand_names(star.brand), "barcode", "left")
+    per_barcode = lines.groupBy("receipt_id", "barcode").agg(F.count(F.lit(1)).alias("_n"))
+    named = per_barcode.join(R.brand_names(star.brand), "barcode", "left")
     counts = named.groupBy("BrandName").agg(
         F.count_distinct("receipt_id").alias("receipts"),
-        F.count(F.lit(1)).alias("lines"),
-    )
+        F.sum("_n").alias("lines"),
+    ).filter(F.col("lines") > 0)  # always true; it keeps both measures in the aggregate that ranking reads, so it is shared
     return R.dense_rank_desc(counts, "receipts").select("BrandName", "receipts", "lines", "ranking")
 
 
@@ -104,19 +105,17 @@ def brand_monthly_line_counts(star: Star) -> DataFrame:
 
 def brand_rank_change_every_month(star: Star, k: int = 5) -> DataFrame:
     """Each month's top-k brands beside their count and rank in the preceding month."""
-    monthly = _monthly_counts(star)
-    top = monthly.filter(F.col("ranking") <= k)
-    prev = monthly.select(
-        F.timestamp_add("MONTH", F.lit(1), F.col("month_start")).alias("month_start"),
-        "BrandName",
-        F.col("Number_of_Receipts").alias("prev_receipts"),
-        F.col("ranking").alias("prev_rank"),
-    )
-    joined = top.join(prev, ["month_start", "BrandName"], "left")
-    return joined.select(
-        "month_start", "BrandName", "Number_of_Receipts", "ranking", "prev_receipts", "prev_rank",
-        (F.col("prev_rank") - F.col("ranking")).alias("rank_change"),
+    before = F.lag(F.struct("month_start", "Number_of_Receipts", "ranking")).over(
+        Window.partitionBy("BrandName").orderBy("month_start"))
+    monthly = _monthly_counts(star).withColumn("_before", before).filter(F.col("ranking") <= k)
+    follows = F.col("BrandName").isNotNull() & (
+        F.col("_before.month_start") == F.timestamp_add("MONTH", F.lit(-1), F.col("month_start")))
+    joined = monthly.select(
+        "month_start", "BrandName", "Number_of_Receipts", "ranking",
+        F.when(follows, F.col("_before.Number_of_Receipts")).alias("prev_receipts"),
+        F.when(follows, F.col("_before.ranking")).alias("prev_rank"),
     )
+    return joined.withColumn("rank_change", F.col("prev_rank") - F.col("ranking"))
 
 
 def brand_rank_month_over_month(star: Star, as_of: AsOf = DEFAULT_AS_OF, k: int = 5) -> DataFrame:

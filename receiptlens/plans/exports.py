@@ -504,9 +504,7 @@ def flagged_barcode_review(table: DataFrame, brand: DataFrame) -> DataFrame:
     barcode); ``receipts`` counts the receipt rows holding such entries. The
     brand side is reduced to its distinct barcodes before the join.
     """
-    cols = ["_id", "line_no", "dateScanned", "rewardsReceiptItemList"]
-    latest = latest_per_key(table, "_id", RECEIPTS_ORDER, cols[1:])
-    current = latest.select(*cols).unionByName(table.filter(F.col("_id").isNull()).select(*cols))
+    current = current_receipts(table, ["line_no", "dateScanned", "rewardsReceiptItemList"])
     items = current.filter(F.json_array_length("rewardsReceiptItemList").isNotNull()).select(
         F.col("line_no").alias("_row"), month_start(F.col("dateScanned")).alias("scan_month"),
         F.explode(F.from_json("rewardsReceiptItemList", T.ArrayType(T.VariantType()))).alias("item"),
@@ -557,6 +555,13 @@ def receipts_latest(table: DataFrame) -> DataFrame:
     return latest_per_key(table, "_id", RECEIPTS_ORDER, RECEIPTS_STATE_COLUMNS)
 
 
+def current_receipts(table: DataFrame, columns: list[str]) -> DataFrame:
+    """``columns`` of each receipt id's latest restatement and of every row without an id, from one grouping."""
+    alone = F.when(F.col("_id").isNull(), F.monotonically_increasing_id())
+    winner = F.max_by(F.struct(*columns), F.struct(*RECEIPTS_ORDER))
+    return table.withColumn("_alone", alone).groupBy("_id", "_alone").agg(winner.alias("_w")).select("_w.*")
+
+
 def receipts_status_by_month(table: DataFrame) -> DataFrame:
     """Receipts per month of scanning and final ``rewardsReceiptStatus``, with the month's share.
 
@@ -565,9 +570,7 @@ def receipts_status_by_month(table: DataFrame) -> DataFrame:
     under its earlier status; rows without an id count once each. Receipts
     without a scan date form the NULL month.
     """
-    current = receipts_latest(table).select("dateScanned", "rewardsReceiptStatus").unionByName(
-        table.filter(F.col("_id").isNull()).select("dateScanned", "rewardsReceiptStatus")
-    )
+    current = current_receipts(table, ["dateScanned", "rewardsReceiptStatus"])
     counts = current.groupBy(month_start(F.col("dateScanned")).alias("scan_month"), "rewardsReceiptStatus").agg(
         F.count(F.lit(1)).alias("receipts")
     )
@@ -590,8 +593,7 @@ def points_by_status_and_month(table: DataFrame) -> DataFrame:
     counts every receipt of the group. Rows without an id count once each.
     """
     cols = ["dateScanned", "rewardsReceiptStatus", "pointsEarned", "bonusPointsEarned"]
-    latest = latest_per_key(table, "_id", RECEIPTS_ORDER, cols)
-    current = latest.select(*cols).unionByName(table.filter(F.col("_id").isNull()).select(*cols))
+    current = current_receipts(table, cols)
     points = F.expr("try_cast(pointsEarned AS DOUBLE)")
     return current.groupBy(
         month_start(F.col("dateScanned")).alias("scan_month"), "rewardsReceiptStatus"
@@ -621,7 +623,7 @@ def receipt_finish_latency_by_month(table: DataFrame) -> DataFrame:
     NULL month.
     """
     cols = ["dateScanned", "finishedDate"]
-    current = receipts_latest(table).select(*cols).unionByName(table.filter(F.col("_id").isNull()).select(*cols))
+    current = current_receipts(table, cols)
     hours = (F.unix_micros("finishedDate") - F.unix_micros("dateScanned")) / F.lit(3_600_000_000)
     q = F.percentile_approx(hours, [0.5, 0.9], LATENCY_ACCURACY)
     per_month = current.groupBy(month_start(F.col("dateScanned")).alias("scan_month")).agg(
@@ -641,16 +643,16 @@ def receipt_finish_latency_by_month_job(spark: SparkSession, base_dir: str) -> D
     return receipt_finish_latency_by_month(receipts_table(spark, base_dir))
 
 
-def users_upsert_latest_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Merge the users export into a new current-state table and return it."""
+def users_upsert_latest_job(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Merge the users export into the current-state table at ``state_dir`` (default: a new one) and return it."""
     require_utc(spark)
     parsed = X.parse_users(user_docs(spark, base_dir))
-    return merge_into_versions(spark, run_dir(spark, "users_current"), parsed, "_id", USERS_ORDER, USERS_STATE_COLUMNS)
+    return merge_into_versions(spark, state_dir or run_dir(spark, "users_current"), parsed, "_id", USERS_ORDER, USERS_STATE_COLUMNS)
 
 
-def receipts_upsert_latest_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Merge the receipts export into a new current-state table and return it."""
+def receipts_upsert_latest_job(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Merge the receipts export into the current-state table at ``state_dir`` (default: a new one) and return it."""
     return merge_into_versions(
-        spark, run_dir(spark, "receipts_current"), receipts_table(spark, base_dir), "_id", RECEIPTS_ORDER,
+        spark, state_dir or run_dir(spark, "receipts_current"), receipts_table(spark, base_dir), "_id", RECEIPTS_ORDER,
         RECEIPTS_STATE_COLUMNS,
     )

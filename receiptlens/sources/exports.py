@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from receiptlens.functions.json import (
+    TIMESTAMP_YEARS,
     compact_json_at,
     json_type,
     variant_boolean,
@@ -128,6 +129,25 @@ def _parse(doc: Column, body_type: T.DataType) -> tuple[Column, Column]:
     return body, ok & _is_one_value(doc)
 
 
+def _accept_repeated_names(docs: DataFrame) -> None:
+    """Set the session to read objects with repeated member names, which JSON allows; the last one counts."""
+    docs.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
+def _parse_rows(docs: DataFrame, body_type: T.DataType) -> tuple[DataFrame, Column, Column]:
+    """``docs`` with its parsed text, and the columns (body, is_one_object) over it.
+
+    The parse is produced by a one-row generator: Catalyst does not push a later
+    filter beneath a generator, so the text is parsed once, where the rows are,
+    instead of once more inside a pushed-down filter.
+    """
+    _accept_repeated_names(docs)
+    raw, one = _parse_raw(F.col("doc"), body_type), _is_one_value(F.col("doc"))
+    parsed = docs.select("*", F.inline(F.array(F.struct(raw.alias("_p"), one.alias("_one")))))
+    body, ok = _split(F.col("_p"))
+    return parsed, body, ok & F.col("_one")
+
+
 def _fields_type(fields: list[str]) -> T.StructType:
     return T.StructType([T.StructField(f, T.VariantType()) for f in fields])
 
@@ -146,21 +166,15 @@ def parse_fields(docs: DataFrame, fields: list[str]) -> DataFrame:
     """Add ``_ok`` (the line is one JSON object) and ``_v`` (a struct of VARIANT
     fields, NULL unless ``_ok``), so every typed column read from ``_v`` is NULL
     for a malformed line without a guard of its own."""
-    # The parse is produced by a one-row generator: Catalyst does not push a
-    # later filter on ``_ok`` beneath a generator, so the text is parsed once,
-    # where the rows are, instead of once more inside a pushed-down filter.
-    raw = _parse_raw(F.col("doc"), _fields_type(fields))
-    parsed = docs.select("*", F.inline(F.array(F.struct(raw.alias("_p"), _is_one_value(F.col("doc")).alias("_one")))))
-    body, ok = _split(F.col("_p"))
-    ok = ok & F.col("_one")
+    parsed, body, ok = _parse_rows(docs, _fields_type(fields))
     return parsed.select(*docs.columns, F.when(ok, body).alias("_v"), ok.alias("_ok"))
 
 
 def parse_object(docs: DataFrame) -> DataFrame:
     """Add ``_ok`` and ``_obj``, the whole document as one VARIANT object."""
-    body, ok = _parse(F.col("doc"), T.VariantType())
+    parsed, body, ok = _parse_rows(docs, T.VariantType())
     obj = F.when(ok & (json_type(body) == "object"), body)
-    return docs.withColumns({"_obj": obj, "_ok": ok & obj.isNotNull()})
+    return parsed.select(*docs.columns, obj.alias("_obj"), (ok & obj.isNotNull()).alias("_ok"))
 
 
 def malformed_lines(docs: DataFrame, fields: list[str], source: str | None = None) -> DataFrame:
@@ -168,6 +182,7 @@ def malformed_lines(docs: DataFrame, fields: list[str], source: str | None = Non
 
     ``fields`` is the loader's field list, so quarantine and load partition the export.
     """
+    _accept_repeated_names(docs)
     bad = docs.select("line_no", "doc").filter(~is_json_object(F.col("doc"), fields))
     cols = [F.col("line_no"), F.col("doc")]
     if source is not None:
@@ -233,7 +248,7 @@ def receipts_columns() -> dict[str, Column]:
         "userId": variant_string(_v("userId"), _t("userId")),
     }
     for field in RECEIPT_DATE_FIELDS:
-        cols[field] = wrapped_epoch_millis(_v(field), _t(field))
+        cols[field] = wrapped_epoch_millis(_v(field), _t(field), TIMESTAMP_YEARS)
     return {f: cols[f] for f in RECEIPTS_FIELDS}
 
 

@@ -12,11 +12,9 @@ it again with the same checkpoint resumes after the last committed batch.
 * monthly scans and audit counts: streaming aggregates in complete mode, with
   exact distinct counts from streaming de-duplication (its state is the set of
   distinct keys, spread over tasks by key);
-* upsert: a streaming ``max_by`` aggregate keeps each id's winning row in the
-  state store; each batch appends its changed winners, and the current-state
-  table is the winner per id over those change sets;
-* watermarked brand counts: per (month, brand) state that emits its total when
-  the event-time watermark passes the end of the month and drops later rows.
+* upsert: each batch is merged into a versioned current-state table by id;
+* watermarked brand counts: a streaming aggregate per (month, brand) that emits its
+  total when the event-time watermark passes the end of the month and drops later rows.
 
 The ``*_job`` functions take ``(spark, base_dir)``, stream the export stored in
 that folder, run until everything available is consumed and return the result.
@@ -29,18 +27,16 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from receiptlens.functions.dates import DEFAULT_AS_OF, as_of_literal, month_start, require_utc
 from receiptlens.functions.json import json_type, variant_string
 from receiptlens.operators import quality as Q
 from receiptlens.operators import relational as R
-from receiptlens.operators.merge import latest_per_key
+from receiptlens.operators.merge import drop_version, latest_per_key, merge_into_versions, read_current
 from receiptlens.plans import exports as P
 from receiptlens.session import run_dir
 from receiptlens.sources import exports as X
 from receiptlens.sources.tables import BRAND, RECEIPT_DOCS, USER_DOCS, read_table
-from receiptlens.streaming import state as S
 from receiptlens.streaming.sources import export_stream, run_available, versioned_batches
 
 AsOf = str | datetime | None
@@ -52,7 +48,7 @@ RECEIPTS_INGEST_COLUMNS = [
 USERS_INGEST_COLUMNS = ["line_no", *X.USERS_FIELDS]
 DEDUP_COLUMNS = ["_id", "line_no", "ingested_at", "dateScanned", "modifyDate", "rewardsReceiptStatus", "userId"]
 LATE_AFTER_DAYS = 7
-WATERMARK_DELAY = "3 days"
+WATERMARK_DELAY = "34 days"
 
 _BATCH = T.StructType([T.StructField("batch_id", T.LongType())])
 
@@ -250,49 +246,42 @@ def receipts_stream_quality_counts_job(spark: SparkSession, base_dir: str, as_of
 # --- current state by id ------------------------------------------------------------------------
 
 def stream_upsert(
-    spark: SparkSession, stream: DataFrame, kind: str, root: str, order: list[str], columns: list[str],
-    quarantine: bool = True,
+    spark: SparkSession, stream: DataFrame, kind: str, root: str, order: list[str], columns: list[str]
 ) -> DataFrame:
     """Keep the winning row per ``_id`` (greatest ``order``) as lines stream in.
 
-    A streaming ``max_by`` aggregate holds each id's winner in the state store;
-    in update mode each batch writes the ids whose winner may have changed to
-    ``root/changes/batch_id=N``. The current state is the winner per id over all
-    change sets, which equals the winner over all lines whatever the batching.
-    Unparseable lines go to ``root/quarantine`` through a second query.
+    Each batch is parsed once into ``root/loaded`` (typed rows and quarantined
+    lines) and merged into the current-state table ``root/current``. A repeated
+    batch writes the same version of that table again, so restarts neither lose
+    nor repeat rows. Versions older than the one a repeated batch needs are
+    deleted where this run made them.
     """
-    typed = _typed_stream(stream, kind).filter(F.col("_id").isNotNull())
-    rest = [c for c in columns if c != "_id"]
-    winners = typed.groupBy("_id").agg(
-        F.max_by(F.struct(*rest), F.struct(*order)).alias("_w")
-    ).select("_id", *[F.col("_w")[c].alias(c) for c in rest])
-    run_available(winners.writeStream.outputMode("update").foreachBatch(versioned_batches(f"{root}/changes")),
-                  f"{root}/checkpoint/state")
-    if quarantine:
-        bad = P.loaded_rows(stream, kind).filter(F.col("status") == "quarantined").select("line_no", "ingested_at", "doc")
-        run_available(bad.writeStream.format("parquet").outputMode("append").option("path", f"{root}/quarantine"),
-                      f"{root}/checkpoint/quarantine")
-    schema = winners.schema
-    changes = spark.read.schema(T.StructType(schema.fields + _BATCH.fields)).parquet(f"{root}/changes")
-    return latest_per_key(changes.drop("batch_id"), "_id", order, columns)
+    current, made = f"{root}/current", []
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        loaded = P.load_export(session, batch, kind, f"{root}/loaded/batch_id={batch_id}", "overwrite")
+        merge_into_versions(session, current, loaded.table, "_id", order, columns, batch_id + 1)
+        made.append(batch_id + 1)
+        if len(made) > 2:
+            drop_version(session, current, made.pop(0))
+
+    run_available(stream.writeStream.foreachBatch(merge), f"{root}/checkpoint")
+    return read_current(spark, current)
 
 
 def receipts_stream_upsert_job(spark: SparkSession, base_dir: str) -> DataFrame:
     require_utc(spark)
     root = run_dir(spark, "receipts_stream_upsert")
-    state = stream_upsert(spark, _export_folder_stream(spark, base_dir, RECEIPT_DOCS), P.RECEIPTS_SOURCE, root,
-                          P.RECEIPTS_ORDER, P.RECEIPTS_STATE_COLUMNS)
-    state.write.parquet(f"{root}/current")
-    return spark.read.parquet(f"{root}/current")
+    return stream_upsert(spark, _export_folder_stream(spark, base_dir, RECEIPT_DOCS), P.RECEIPTS_SOURCE, root,
+                         P.RECEIPTS_ORDER, P.RECEIPTS_STATE_COLUMNS)
 
 
 def users_stream_upsert_job(spark: SparkSession, base_dir: str) -> DataFrame:
     require_utc(spark)
     root = run_dir(spark, "users_stream_upsert")
-    state = stream_upsert(spark, _export_folder_stream(spark, base_dir, USER_DOCS), P.USERS_SOURCE, root,
-                          P.USERS_ORDER, P.USERS_STATE_COLUMNS, quarantine=False)
-    state.write.parquet(f"{root}/current")
-    return spark.read.parquet(f"{root}/current")
+    return stream_upsert(spark, _export_folder_stream(spark, base_dir, USER_DOCS), P.USERS_SOURCE, root,
+                         P.USERS_ORDER, P.USERS_STATE_COLUMNS)
 
 
 # --- watermarked monthly brand counts -----------------------------------------------------------
@@ -310,12 +299,14 @@ def stream_brand_counts_watermarked(
     """Item lines per (scan month, brand), emitted once the watermark closes the month.
 
     Item lists of the receipts export are flattened, joined to the static brand
-    table (left join; unknown barcodes count under a NULL brand) and counted per
-    key in the state store. The watermark trails the greatest scan time by
-    ``delay``; a month's total is appended when the watermark passes the month's
-    end, and lines for a closed month are dropped.
+    table (left join; unknown barcodes count under a NULL brand) and counted. Event
+    time is the end of a line's scan month: with a ``delay`` of 34 days a month
+    closes when a scan from two months later has arrived. Late lines count up to
+    the next batch, which emits the month; later lines for a closed month are dropped. Receipts scanned after their own
+    ingestion have an impossible date: they would close months too early, so they
+    are left out here and listed by the audit's future-date checks.
     """
-    receipts = _typed_stream(stream, P.RECEIPTS_SOURCE).filter(F.col("dateScanned").isNotNull())
+    receipts = _typed_stream(stream, P.RECEIPTS_SOURCE).filter(F.col("dateScanned") <= F.col("ingested_at"))
     exploded = receipts.filter(F.json_array_length("rewardsReceiptItemList") > 0).select(
         "dateScanned",
         F.explode(F.from_json("rewardsReceiptItemList", T.ArrayType(T.VariantType()))).alias("_item"),
@@ -327,11 +318,11 @@ def stream_brand_counts_watermarked(
         ).alias("barcode"),
     )
     named = exploded.join(R.brand_names(brand), "barcode", "left")
-    keyed = named.withWatermark("dateScanned", delay).select(
-        month_start(F.col("dateScanned")).alias("month_start"), "BrandName", "dateScanned"
-    )
-    counts = keyed.groupBy("month_start", "BrandName").applyInPandasWithState(
-        S.month_count, MONTH_COUNT_SCHEMA, S.MONTH_COUNT_STATE, "append", GroupStateTimeout.EventTimeTimeout
+    month_end = F.timestamp_add("MONTH", F.lit(1), month_start(F.col("dateScanned")))
+    counts = (
+        named.select(month_end.alias("month_end"), "BrandName").withWatermark("month_end", delay)
+        .groupBy("month_end", "BrandName").agg(F.count(F.lit(1)).alias("lines"))
+        .select(F.timestamp_add("MONTH", F.lit(-1), F.col("month_end")).alias("month_start"), "BrandName", "lines")
     )
     run_available(counts.writeStream.format("parquet").outputMode("append").option("path", f"{root}/table"),
                   f"{root}/checkpoint")

@@ -10,7 +10,8 @@ import json
 from datetime import datetime, timedelta, timezone
 
 EPOCH = datetime(1970, 1, 1)
-MAX_MILLIS = 9_223_372_036_854
+NANOSECOND_CLOCK = (-9_223_372_036_854, 9_223_372_036_854)
+TIMESTAMP_YEARS = (-62_135_596_800_000, 253_402_300_799_999)
 
 
 def _reject_constant(name):
@@ -36,15 +37,15 @@ def compact(v):
     return json.dumps(v, separators=(",", ":"), ensure_ascii=False)
 
 
-def _millis(v):
-    if not _is_number(v) or abs(v) > MAX_MILLIS:
+def _millis(v, limits=NANOSECOND_CLOCK):
+    if not _is_number(v) or not limits[0] <= v <= limits[1]:
         return None
     return EPOCH + timedelta(microseconds=int(v * 1000))
 
 
-def wrapped_date(v):
+def wrapped_date(v, limits=NANOSECOND_CLOCK):
     if isinstance(v, dict) and "$date" in v:
-        return _millis(v["$date"])
+        return _millis(v["$date"], limits)
     return None
 
 
@@ -110,5 +111,5 @@ def receipt_row(line_no, doc):
         "userId": string(obj.get("userId")),
     }
     for f in RECEIPT_DATES:
-        row[f] = wrapped_date(obj.get(f))
+        row[f] = wrapped_date(obj.get(f), TIMESTAMP_YEARS)
     return (line_no, *[row[k] for k in sorted(row)])

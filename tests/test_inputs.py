@@ -10,6 +10,8 @@ import pytest
 from receiptlens.operators.graph import connected_components
 from receiptlens.operators.merge import merge_into_versions
 from receiptlens.operators.normalize import serialize_arrays
+from receiptlens.plans.exports import current_receipts, receipts_upsert_latest_job
+from receiptlens.sources import exports
 from receiptlens.sources.exports import is_json_object
 from receiptlens.streaming import jobs
 
@@ -32,6 +34,35 @@ def test_lines_with_more_than_one_value_are_not_objects(spark):
     assert {r.doc: r.ok for r in df.select("doc", is_json_object(df.doc).alias("ok")).collect()} == lines
 
 
+def test_load_quarantine_and_profile_agree_on_repeated_names(spark):
+    # Made-up lines: repeated names are valid JSON, trailing members are not.
+    docs = ['{"_id":"a","_id":"b"}', '{"_id":{"$oid":"x","$oid":"y"}}', '{"_id":"a"},"x":1']
+    df = spark.createDataFrame([(i, datetime(2021, 1, 1), d) for i, d in enumerate(docs)], exports.DOC_SCHEMA)
+    assert [tuple(r) for r in exports.receipts_export_load(df).select("line_no", "_id").sort("line_no").collect()] == [(0, "b"), (1, "y")]
+    assert [r.line_no for r in exports.malformed_lines(df, exports.RECEIPTS_FIELDS).collect()] == [2]
+    assert sorted(r.line_no for r in exports.parse_object(df).filter("_ok").collect()) == [0, 1]
+
+
+def test_receipt_dates_reach_the_year_9999(spark):
+    docs = [f'{{"_id":"a","createDate":{{"$date":{n}}}}}' for n in (32_503_680_000_001, 253_402_300_800_000, -1)]
+    df = spark.createDataFrame([(i, datetime(2021, 1, 1), d) for i, d in enumerate(docs)], exports.DOC_SCHEMA)
+    got = [r.createDate for r in exports.receipts_export_load(df).sort("line_no").collect()]
+    assert [d and d.isoformat() for d in got] == ["3000-01-01T00:00:00.001000", None, "1969-12-31T23:59:59.999000"]
+
+
+def test_current_receipts_keep_every_row_without_an_id(spark):
+    at = datetime(2021, 1, 1)
+    rows = [("a", at, at, 1, "old"), ("a", datetime(2021, 1, 2), at, 2, "new"), (None, at, at, 3, "x"), (None, at, at, 3, "x")]
+    df = spark.createDataFrame(rows, "_id string, modifyDate timestamp, ingested_at timestamp, line_no long, s string")
+    assert sorted(r.s for r in current_receipts(df, ["s"]).collect()) == ["new", "x", "x"]
+
+
+def test_merging_an_export_again_changes_nothing(spark, data_dir):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    first, second = (sorted(map(str, receipts_upsert_latest_job(spark, f"{data_dir}/sf0.001", root).collect())) for _ in range(2))
+    assert first and first == second
+
+
 def test_only_whole_json_text_is_compacted(spark):
     df = spark.createDataFrame([("12 pack",), ("[1, 2]",), (None,)], "a string")
     assert [r.a for r in serialize_arrays(df, ["a"]).collect()] == ["12 pack", "[1,2]", None]

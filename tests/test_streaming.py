@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import json
 import os
 import shutil
+from datetime import UTC, datetime
 from pathlib import Path
 
 import pytest
@@ -88,15 +90,46 @@ def test_upsert_restart(spark, sf001, landing_files, tmp_path):
     assert _set(got) == _set(P.receipts_latest(P.receipts_table(spark, sf001)))
 
 
-def test_watermarked_brand_counts_close_months(spark, sf001, landing_files, tmp_path):
-    brand = spark.read.parquet(f"{sf001}/brand.parquet")
-    got = _run_twice(spark, landing_files, tmp_path,
-                     lambda s, r: J.stream_brand_counts_watermarked(spark, s, brand, r)).collect()
-    assert got
-    items = P.receipt_export_items(P.receipts_table(spark, sf001).filter("dateScanned is not null"))
-    assert {r.month_start for r in got} <= {r.m for r in P.receipts_table(spark, sf001).select(
-        F.date_trunc("month", "dateScanned").alias("m")).collect()}
-    total = sum(r.lines for r in got)
-    assert 0 < total <= items.count()
-    keys = [(r.month_start, r.BrandName) for r in got]
-    assert len(keys) == len(set(keys))
+def _receipt(line_no: int, scanned: str, ingested: str, barcodes: list[str]) -> tuple:
+    """A made-up export line with one item per barcode."""
+    millis = int(datetime.fromisoformat(scanned).replace(tzinfo=UTC).timestamp() * 1000)
+    items = [{"barcode": b} for b in barcodes]
+    doc = {"_id": {"$oid": f"r{line_no}"}, "dateScanned": {"$date": millis}, "rewardsReceiptItemList": items}
+    return line_no, datetime.fromisoformat(ingested), json.dumps(doc)
+
+
+def test_watermarked_brand_counts_close_months(spark, tmp_path):
+    batches = [
+        [_receipt(1, "2021-01-05", "2021-01-06", ["a", "a", "x"]), _receipt(2, "2026-01-01", "2021-01-07", ["a"])],
+        [_receipt(3, "2021-02-03", "2021-02-04", ["b"])],
+        [_receipt(4, "2021-01-31", "2021-02-20", ["a"])],  # late, January still open
+        [_receipt(5, "2021-03-02", "2021-03-03", ["b"])],  # closes January
+        [_receipt(6, "2021-04-02", "2021-04-03", ["b"])],  # closes February
+        [_receipt(7, "2021-01-30", "2021-04-04", ["a"])],  # after closing
+    ]
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    brand = spark.createDataFrame([("a", "A"), ("b", "B")], "barcode string, name string")
+    for i, rows in enumerate(batches):
+        made = tmp_path / f"made-{i}"
+        spark.createDataFrame(rows, X.DOC_SCHEMA).coalesce(1).write.parquet(str(made))
+        shutil.copy(next(made.glob("part-*.parquet")), landing / f"export-{i}.parquet")
+        os.utime(landing / f"export-{i}.parquet", (1_600_000_000 + i * 60, 1_600_000_000 + i * 60))
+    stream = export_stream(spark, str(landing), max_files_per_trigger=1)
+    got = J.stream_brand_counts_watermarked(spark, stream, brand, str(tmp_path / "out")).collect()
+    assert sorted((r.month_start.month, r.BrandName or "", r.lines) for r in got) == [(1, "", 1), (1, "A", 3), (2, "B", 1)]
+
+
+@pytest.mark.parametrize("job", [
+    J.receipts_stream_ingest_job, J.users_stream_ingest_job, J.receipts_stream_dedup_job, J.receipts_stream_monthly_scans_job,
+    J.receipts_stream_quality_counts_job, J.receipts_stream_upsert_job, J.users_stream_upsert_job,
+    J.stream_brand_counts_watermarked_job,
+])
+def test_same_rows_from_one_file_and_from_a_folder(spark, data_dir, tmp_path, job):
+    source = f"{data_dir}/sf0.001"
+    for name in ("receipt_docs", "user_docs"):
+        spark.read.parquet(f"{source}/{name}.parquet").repartition(3).write.parquet(f"{tmp_path}/{name}.parquet")
+    spark.read.parquet(f"{source}/brand.parquet").write.parquet(f"{tmp_path}/brand.parquet")
+    got, want = job(spark, str(tmp_path)).collect(), job(spark, source).collect()
+    assert want
+    assert sorted(map(str, got)) == sorted(map(str, want))
