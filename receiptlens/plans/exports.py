@@ -172,19 +172,51 @@ def _write_and_read(spark: SparkSession, df: DataFrame, job: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+@dataclass(frozen=True)
+class Repeats:
+    """What repeats in a loaded table: whole rows with their surplus copies, and ``_id`` values with their row counts."""
+
+    rows: DataFrame
+    keys: DataFrame
+
+
+def find_repeats(table: DataFrame, fields: list[str], path: str | None = None) -> Repeats:
+    """Group a loaded table by whole row and by ``_id``, keeping groups of two rows or more.
+
+    With ``path`` the groups are written there, so that a report and its details share them.
+    """
+    rows = table.groupBy(*fields).agg((F.count(F.lit(1)) - 1).alias("_surplus")).filter(F.col("_surplus") > 0)
+    keys = Q.duplicate_keys(table, "_id")
+    if path is None:
+        return Repeats(rows, keys)
+    rows.write.parquet(f"{path}/rows")
+    keys.write.parquet(f"{path}/keys")
+    read = table.sparkSession.read
+    return Repeats(read.schema(rows.schema).parquet(f"{path}/rows"), read.schema(keys.schema).parquet(f"{path}/keys"))
+
+
+def _repeat_details(repeats: Repeats) -> dict[str, DataFrame]:
+    surplus = repeats.keys.select("_id", (F.col("occurrences") - 1).alias("_surplus"))
+    return {
+        "duplicate_rows": Q.replicate_rows(repeats.rows, "_surplus"),
+        "duplicate_keys": repeats.keys,
+        "duplicate_key_occurrences": Q.replicate_rows(surplus, "_surplus"),
+    }
+
+
 # --- users checks -----------------------------------------------------------------------------
 
-def users_details(table: DataFrame, as_of: AsOf = DEFAULT_AS_OF, allowed=ALLOWED_ROLES) -> dict[str, DataFrame]:
-    """Every users check as a row list, keyed by check name."""
+def users_details(
+    table: DataFrame, as_of: AsOf = DEFAULT_AS_OF, allowed=ALLOWED_ROLES, repeats: Repeats | None = None
+) -> dict[str, DataFrame]:
+    """Every users check as a row list, keyed by check name; ``repeats`` are groups found before."""
     rows = table.drop("line_no", "ingested_at")
     keep = ["line_no", "_id"]
     return {
         "dataset_info": Q.dataset_info(rows),
         "missing_summary": Q.missing_summary(rows),
         "missing_details": Q.missing_details(table, keep, X.USERS_FIELDS).select("line_no", "column_name", "_id"),
-        "duplicate_rows": Q.duplicate_rows(rows),
-        "duplicate_keys": Q.duplicate_keys(table, "_id"),
-        "duplicate_key_occurrences": Q.duplicate_key_occurrences(table, "_id"),
+        **_repeat_details(repeats or find_repeats(table, X.USERS_FIELDS)),
         "all_keys": table.select(*keep),
         "date_order_violations": Q.date_order_violations(table, "createdDate", "lastLogin", keep),
         "future_dates": Q.future_date_rows(table, X.USER_DATE_FIELDS, keep, as_of),
@@ -205,11 +237,9 @@ def _metric_rows(agg: DataFrame, metrics: list[Column]) -> DataFrame:
     return agg.select(F.inline(F.array(*metrics)))
 
 
-def _duplicate_row_count(rows: DataFrame) -> DataFrame:
-    counted = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_n"))
+def _duplicate_row_count(repeats: Repeats) -> DataFrame:
     return _metric_rows(
-        counted.agg(F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).alias("v")),
-        [_metric("duplicate_rows", None, F.col("v"))],
+        repeats.rows.agg(F.coalesce(F.sum("_surplus"), F.lit(0)).alias("v")), [_metric("duplicate_rows", None, F.col("v"))]
     )
 
 
@@ -217,8 +247,11 @@ def _count_rows(df: DataFrame, check: str) -> DataFrame:
     return _metric_rows(df.agg(F.count(F.lit(1)).alias("v")), [_metric(check, None, F.col("v"))])
 
 
-def users_report(table: DataFrame, quarantine: DataFrame, as_of: AsOf = DEFAULT_AS_OF, allowed=ALLOWED_ROLES) -> DataFrame:
+def users_report(
+    table: DataFrame, quarantine: DataFrame, as_of: AsOf = DEFAULT_AS_OF, allowed=ALLOWED_ROLES, repeats: Repeats | None = None
+) -> DataFrame:
     """The users audit as metric rows ``check, column_name, value``; zero counts included."""
+    repeats = repeats or find_repeats(table, X.USERS_FIELDS)
     t = as_of_literal(as_of)
     created, login = F.col("createdDate"), F.col("lastLogin")
     row_aggs = [
@@ -236,12 +269,11 @@ def users_report(table: DataFrame, quarantine: DataFrame, as_of: AsOf = DEFAULT_
         _metric("future_dates", None, F.col("future")),
         _metric("invalid_roles", None, F.col("roles")),
     ])
-    keys = Q.key_counts(table, "_id").agg(F.count_if(F.col("occurrences") > 1).alias("v"))
     return (
         per_row
         .unionByName(_count_rows(quarantine, "malformed_lines"))
-        .unionByName(_duplicate_row_count(table.select(*X.USERS_FIELDS)))
-        .unionByName(_metric_rows(keys, [_metric("duplicate_keys", None, F.col("v"))]))
+        .unionByName(_duplicate_row_count(repeats))
+        .unionByName(_count_rows(repeats.keys, "duplicate_keys"))
     )
 
 
@@ -269,10 +301,11 @@ def _audit_job(spark: SparkSession, kind: str, docs: DataFrame, as_of: AsOf, wri
     require_utc(spark)
     out = run_dir(spark, f"{kind}_quality_audit")
     loaded = load_export(spark, docs, kind, f"{out}/export")
-    if kind == USERS_SOURCE:
-        report, details = users_report(loaded.table, loaded.quarantine, as_of), users_details(loaded.table, as_of)
-    else:
-        report, details = receipts_report(loaded.table, loaded.quarantine, as_of), receipts_details(loaded.table, as_of)
+    repeats = find_repeats(loaded.table, _KINDS[kind][0], f"{out}/repeats")
+    to_report, to_details = {
+        USERS_SOURCE: (users_report, users_details), RECEIPTS_SOURCE: (receipts_report, receipts_details)}[kind]
+    report = to_report(loaded.table, loaded.quarantine, as_of, repeats=repeats)
+    details = to_details(loaded.table, as_of, repeats=repeats)
     report.write.parquet(f"{out}/report")
     if write_details:
         detail_findings(details).write.partitionBy("check").parquet(f"{out}/details")
@@ -316,17 +349,15 @@ users_invalid_roles_job = _users_detail("invalid_roles")
 
 # --- receipts checks --------------------------------------------------------------------------
 
-def receipts_details(table: DataFrame, as_of: AsOf = DEFAULT_AS_OF) -> dict[str, DataFrame]:
-    """Every receipts check as a row list, keyed by check name."""
+def receipts_details(table: DataFrame, as_of: AsOf = DEFAULT_AS_OF, repeats: Repeats | None = None) -> dict[str, DataFrame]:
+    """Every receipts check as a row list, keyed by check name; ``repeats`` are groups found before."""
     rows = table.select(*X.RECEIPTS_FIELDS)
     keep = ["line_no", "_id"]
     return {
         "dataset_info": Q.dataset_info(rows),
         "missing_summary": Q.missing_summary(rows),
         "missing_details": Q.missing_details(table, keep, X.RECEIPTS_FIELDS).select("line_no", "column_name", "_id"),
-        "duplicate_rows": Q.duplicate_rows(rows),
-        "duplicate_keys": Q.duplicate_keys(table, "_id"),
-        "duplicate_key_occurrences": Q.duplicate_key_occurrences(table, "_id"),
+        **_repeat_details(repeats or find_repeats(table, X.RECEIPTS_FIELDS)),
         "future_date_rows": Q.future_date_rows(table, X.RECEIPT_DATE_FIELDS, keep, as_of),
         "future_dates_by_field": Q.future_dates_by_field(table, X.RECEIPT_DATE_FIELDS, keep, as_of),
         "item_count_mismatches": Q.item_count_mismatches(table, "rewardsReceiptItemList", "purchasedItemCount", keep),
@@ -337,8 +368,11 @@ def receipts_details(table: DataFrame, as_of: AsOf = DEFAULT_AS_OF) -> dict[str,
     }
 
 
-def receipts_report(table: DataFrame, quarantine: DataFrame, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
+def receipts_report(
+    table: DataFrame, quarantine: DataFrame, as_of: AsOf = DEFAULT_AS_OF, repeats: Repeats | None = None
+) -> DataFrame:
     """The receipts audit as metric rows ``check, column_name, value``; zero counts included."""
+    repeats = repeats or find_repeats(table, X.RECEIPTS_FIELDS)
     t = as_of_literal(as_of)
     length = Q.item_list_length(F.col("rewardsReceiptItemList"))
     matches = F.coalesce(length == F.col("purchasedItemCount"), F.lit(False))
@@ -355,7 +389,7 @@ def receipts_report(table: DataFrame, quarantine: DataFrame, as_of: AsOf = DEFAU
         *[_metric("future_dates", f, F.col(f"f_{f}")) for f in X.RECEIPT_DATE_FIELDS],
         _metric("item_count_mismatches", None, F.col("items")),
     ])
-    surplus = Q.key_counts(table, "_id").agg(
+    surplus = repeats.keys.agg(
         F.coalesce(F.sum(F.col("occurrences") - 1), F.lit(0)).alias("v")
     )
     keys = _metric_rows(surplus, [
@@ -365,7 +399,7 @@ def receipts_report(table: DataFrame, quarantine: DataFrame, as_of: AsOf = DEFAU
     return (
         per_row
         .unionByName(_count_rows(quarantine, "malformed_lines"))
-        .unionByName(_duplicate_row_count(table.select(*X.RECEIPTS_FIELDS)))
+        .unionByName(_duplicate_row_count(repeats))
         .unionByName(keys)
     )
 
