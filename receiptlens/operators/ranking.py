@@ -138,8 +138,8 @@ def top_k_with_ties(df: DataFrame, measure: str, k: int, partition: Sequence[str
 
 
 def top_one_with_ties(df: DataFrame, measure: str) -> DataFrame:
-    """Every row tied for the greatest non-null ``measure``; nothing when all are NULL."""
-    return df.filter(F.col(measure) == df.select(F.max(measure)).scalar())
+    """Every row tied for the greatest ``measure``; all rows when every measure is NULL."""
+    return df.filter(F.col(measure).eqNullSafe(df.select(F.max(measure)).scalar()))
 
 
 def dense_rank_global(df: DataFrame, measure: str, name: str = "ranking") -> DataFrame:

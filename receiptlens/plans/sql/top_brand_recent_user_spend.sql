@@ -8,4 +8,4 @@ WITH spend AS (
   WHERE u.creation_date >= TIMESTAMPTZ '2020-09-15 12:00:00+00'
   GROUP BY br.name
 )
-SELECT BrandName, TotalSpend FROM spend WHERE TotalSpend = (SELECT max(TotalSpend) FROM spend)
+SELECT BrandName, TotalSpend FROM spend WHERE TotalSpend IS NOT DISTINCT FROM (SELECT max(TotalSpend) FROM spend)

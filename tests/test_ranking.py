@@ -73,12 +73,13 @@ def test_top_k_keeps_ties(frame, k, partition):
     assert got == want
 
 
-def test_top_one_ignores_nulls(spark, frame):
+def test_top_one_keeps_ties_and_puts_nulls_last(spark, frame):
     got = sorted(r.id for r in ranking.top_one_with_ties(frame, "n").collect())
     want = sorted(r.id for r in frame.filter(F.col("n") == 10**6).collect())
     assert got == want and got
-    empty = spark.createDataFrame([(1, None), (2, None)], "id long, n long")
-    assert ranking.top_one_with_ties(empty, "n").count() == 0
+    unknown = spark.createDataFrame([(1, None), (2, None)], "id long, n long")
+    assert sorted(r.id for r in ranking.top_one_with_ties(unknown, "n").collect()) == [1, 2]  # equal, so tied
+    assert ranking.top_one_with_ties(unknown.limit(0), "n").count() == 0
 
 
 def test_top_k_in_period_ranks_only_that_period(frame):

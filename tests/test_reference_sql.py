@@ -12,7 +12,7 @@ import pytest
 
 from receiptlens.plans.sql import reference_sql
 
-MODULES = ["brands", "star", "exports", "approx"]
+MODULES = ["brands", "star", "exports", "approx", "baskets"]
 
 
 def _job(name):
