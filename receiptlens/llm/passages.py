@@ -1,24 +1,30 @@
 """Passages that repeat across documents, found with compact windows of min-hashes.
 
-A text is read as its shingles of five words. Under a hash function, all stretches of at
-least a passage's length that have the same least shingle form one compact window: a node of
-the Cartesian tree over the hashes. Sliding minima find these nodes without building the
-rest of the tree. Two near-duplicate passages share the least shingle of a hash function
-with a chance equal to their similarity, so a few functions let hardly any escape.
-
-Windows meet by their least shingle. Each is compared with the first document's window of the
-group, then the rest with the first of those that also agree on the shingles to one side, which
-separates different passages around a common phrase. The comparison counts the shingles around
-the shared one that both have in nearly the same place, and keeps stretches of a passage's length
-whose shingle sets are similar enough. A stretch repeated in a later document is reported there.
+A text is read as its shingles of five words. Similar stretches of a passage's length differ by
+one edited place at most, so at least half of their shingles in common follow each other without a
+gap. Runs of shingles are hashed, and all stretches of that half length that have the same least run
+form one compact window: a node of the Cartesian tree over the hashes. Sliding minima find these
+nodes without building the rest of the tree. Two similar stretches thus always share a least run,
+and a shorter common phrase brings no texts together.
+
+Windows meet by their least run. Each is compared with the first document's window of the
+group and two more, which settles most. A window that differs from it is compared with those of all earlier
+documents in the group until one matches, as different passages can hold the same phrase and
+earlier documents can hold only parts of a passage. Large groups are split into blocks for this,
+and pairs with too few shingles in common are passed over by a matrix product. The comparison
+counts the shingles around the shared run that both have in nearly the same place, and keeps
+stretches of a passage's length whose shingle sets are similar enough. A stretch repeated in a
+later document is reported there.
 
 Equal texts are collapsed first, so groups of copies cost no more than one text.
 """
 
 from __future__ import annotations
 
+import math
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -33,17 +39,22 @@ from receiptlens.session import stored
 SHINGLE_WORDS = 5
 PASSAGE_WORDS = 50
 SIMILARITY = 0.8
-FUNCTIONS = 3
 LENGTH = PASSAGE_WORDS - SHINGLE_WORDS + 1  # of a passage in shingles
 AROUND = 2 * LENGTH - 1  # shingles of all passages that hold a given one
 SHIFT = 3  # how many places inserted or deleted words may move a shingle
-SIDE = 8  # shingles to one side that tell passages around a common phrase apart
+COMMON = math.ceil(2 * LENGTH * SIMILARITY / (1 + SIMILARITY))  # shingles that similar stretches share at least
+UNBROKEN = (COMMON + 1) // 2  # and how many of these follow each other, as one edit parts them in two
+RUN = 14  # shingles that are hashed together
+LEADERS = 3  # windows of a group that all others are compared with first
+BLOCK = 512  # windows of a group that are compared with as many others by one task
+TILE = 128  # and by one matrix product
 
 PROFILE = T.StructType([
     T.StructField("words", T.LongType()), T.StructField("trace", T.BinaryType()),
     T.StructField("keys", T.ArrayType(T.LongType())), T.StructField("places", T.ArrayType(T.LongType())),
 ])
 STRETCH = T.StructType([T.StructField("start", T.LongType()), T.StructField("end", T.LongType())])
+PIECE = "doc_id long, start_word long, end_word long, kept_doc_id long"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 
@@ -65,7 +76,7 @@ def shingle_hashes(words: list[bytes]) -> np.ndarray:
     return _mixed(total, 0)
 
 
-def compact_windows(hashes: np.ndarray, length: int = LENGTH) -> np.ndarray:
+def compact_windows(hashes: np.ndarray, length: int) -> np.ndarray:
     """Places that hold the least hash of some stretch of ``length``, the first of equal ones."""
     n = len(hashes)
     if n < length:
@@ -85,14 +96,13 @@ def compact_windows(hashes: np.ndarray, length: int = LENGTH) -> np.ndarray:
 def _profile(text: str) -> tuple[int, bytes, np.ndarray, np.ndarray]:
     words = text.encode().lower().split()
     shingles = shingle_hashes(words)
-    keys, places = [np.zeros(0, "int64")], [np.zeros(0, "int64")]
-    for seed in range(1, FUNCTIONS + 1):
-        hashes = _mixed(shingles, seed)
-        found = compact_windows(hashes)
-        keys.append(hashes[found].view("int64"))
-        places.append(found)
+    runs = np.zeros(max(0, len(shingles) - RUN + 1), "uint64")
+    for i in range(RUN if len(runs) else 0):
+        runs = runs * np.uint64(0x100000001B3) + shingles[i:i + len(runs)]
+    runs = _mixed(runs, 1)
+    places = compact_windows(runs, UNBROKEN - RUN + 1)
     trace = np.maximum(shingles & np.uint64(0xFFFF), np.uint64(1)).astype("<u2")
-    return len(words), trace.tobytes(), np.concatenate(keys), np.concatenate(places)
+    return len(words), trace.tobytes(), runs[places].view("int64"), places
 
 
 @F.pandas_udf(PROFILE)
@@ -111,34 +121,117 @@ def _surroundings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield pd.DataFrame({"key": keys, "first": first, "place": places, "around": [row.tobytes() for row in around]})
 
 
-@F.pandas_udf(STRETCH)
-def common_stretch(own: pd.Series, other: pd.Series) -> pd.DataFrame:
-    """First and last common shingle, counted from the shared one, of all similar stretches; NULL without any."""
-    mine = np.frombuffer(b"".join(own), "<u2").reshape(-1, AROUND)
-    theirs = np.pad(np.frombuffer(b"".join(other), "<u2").reshape(-1, AROUND), ((0, 0), (SHIFT, SHIFT)))
+def similar_stretches(mine: np.ndarray, theirs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Of each pair of surroundings: whether stretches are similar, and their first and last common shingle."""
+    theirs = np.pad(theirs, ((0, 0), (SHIFT, SHIFT)))
     same = np.zeros(mine.shape, bool)
     for shift in range(2 * SHIFT + 1):
         same |= mine == theirs[:, shift:shift + AROUND]
     same &= mine != 0
     counts = np.cumsum(np.pad(same, ((0, 0), (1, 0))), axis=1)
-    common = counts[:, LENGTH:] - counts[:, :-LENGTH]
-    similar = common >= SIMILARITY * (2 * LENGTH - common)
+    similar = counts[:, LENGTH:] - counts[:, :-LENGTH] >= COMMON
     first, last = similar.argmax(axis=1), LENGTH - 1 - similar[:, ::-1].argmax(axis=1)
     places = np.arange(AROUND)
     inside = same & (places >= first[:, None]) & (places < (last + LENGTH)[:, None])
     start, end = inside.argmax(axis=1) - LENGTH + 1, AROUND - inside[:, ::-1].argmax(axis=1) - LENGTH
-    found = similar.any(axis=1)
+    return similar.any(axis=1), start, end
+
+
+def _arrays(around: Iterable[bytes]) -> np.ndarray:
+    return np.frombuffer(b"".join(around), "<u2").reshape(-1, AROUND)
+
+
+@F.pandas_udf(STRETCH)
+def common_stretch(own: pd.Series, other: pd.Series) -> pd.DataFrame:
+    """First and last common shingle, counted from the shared one, of all similar stretches; NULL without any."""
+    found, start, end = similar_stretches(_arrays(own), _arrays(other))
     return pd.DataFrame({name: pd.Series(value, dtype="Int64").where(found) for name, value in (("start", start), ("end", end))})
 
 
-def _compared(windows: DataFrame, *same: Column) -> DataFrame:
-    """Compare each window with that of the first document in its group; ``stretch`` is NULL where they differ."""
-    grouped = windows.withColumn("group", F.xxhash64("key", *same))
-    leaders = stored(grouped.groupBy("group").agg(F.min(F.struct("first", "place", "around")).alias("leader")), "passage_leaders")
-    paired = grouped.join(leaders, "group").filter(F.col("first") != F.col("leader.first"))
-    compared = paired.select("key", "first", "place", "around", F.col("leader.first").alias("kept"),
-                             common_stretch("around", "leader.around").alias("stretch"))
-    return compared.withColumn("around", F.when(F.col("stretch.start").isNull(), F.col("around")))
+def _enough_in_common(mine: np.ndarray, theirs: np.ndarray) -> np.ndarray:
+    """For each pair, whether ``COMMON`` shingles of the one occur anywhere in the other; similar stretches need that."""
+    code = np.zeros(1 << 16, "int64")
+    shared = np.intersect1d(mine, theirs)
+    shared = shared[shared != 0]
+    code[shared] = np.arange(1, len(shared) + 1)
+    width = len(shared) + 1
+    counts, has = (np.bincount((code[side] + width * np.arange(len(side))[:, None]).ravel(), minlength=width * len(side))
+                   .reshape(-1, width)[:, 1:].astype("float32") for side in (mine, theirs))
+    return counts @ np.minimum(has, 1).T >= COMMON
+
+
+def first_matches(own: np.ndarray, mine: np.ndarray, others: np.ndarray, theirs: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+    """Row, matching document, start and end for each of ``mine`` that is similar to one of an earlier document.
+
+    ``own`` and ``others`` are the documents of the surroundings; ``others`` ascends, and the first match counts.
+    """
+    for low in range(0, len(own), TILE):
+        rows = np.arange(low, min(low + TILE, len(own)))
+        for at in range(0, len(others), TILE):
+            some, known = theirs[at:at + TILE], others[at:at + TILE]
+            wanted = _enough_in_common(mine[rows], some) & (known < own[rows][:, None])
+            settled = np.zeros(len(rows), bool)
+            while (left := np.flatnonzero(wanted.any(axis=1) & ~settled)).size:
+                partner = wanted[left].argmax(axis=1)
+                found, start, end = similar_stretches(mine[rows[left]], some[partner])
+                wanted[left, partner] = False
+                settled[left[found]] = True
+                yield from zip(rows[left[found]].tolist(), known[partner[found]].tolist(), start[found].tolist(), end[found].tolist(), strict=True)
+            rows = rows[~settled]
+            if not rows.size:
+                break
+
+
+def _matched_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Pieces of the unsettled windows of each block that repeat one of the other windows there."""
+    for batch in batches:
+        pieces = []
+        for windows in batch["windows"]:
+            others = sorted((w["first"], w["around"]) for w in windows if w["place"] is None)
+            mine = [w for w in windows if w["place"] is not None]
+            if not others or not mine:
+                continue
+            for row, kept, start, end in first_matches(
+                np.array([w["first"] for w in mine]), _arrays(w["around"] for w in mine),
+                np.array([first for first, _ in others]), _arrays(around for _, around in others),
+            ):
+                place = mine[row]["place"]
+                pieces.append((mine[row]["first"], place + start, place + end + SHINGLE_WORDS, kept))
+        yield pd.DataFrame(pieces, columns=["doc_id", "start_word", "end_word", "kept_doc_id"])
+
+
+def _pieces(windows: DataFrame) -> DataFrame:
+    """Stretches around windows that repeat a passage of an earlier document with the same key."""
+    found, rest = [], windows.withColumn("led", F.lit(False))
+    for turn in range(LEADERS):
+        window = F.struct("first", "place", "around")
+        leaders = stored(rest.filter("not led").groupBy("key").agg(F.min(window).alias("leader")), "passage_leaders")
+        paired = rest.join(leaders, "key", "left")
+        later = F.col("first") > F.col("leader.first")
+        if turn == 0:  # the first document of a group has no earlier one to repeat
+            paired = paired.filter(later)
+        stretch = F.when(later, common_stretch("around", F.coalesce("leader.around", "around")))
+        led = F.col("led") | F.coalesce((F.col("first") == F.col("leader.first")) & (F.col("place") == F.col("leader.place")), F.lit(False))
+        compared = paired.select("key", "first", "place", "around", led.alias("led"), F.col("leader.first").alias("kept"), stretch.alias("stretch"))
+        compared = stored(compared.withColumn("around", F.when(F.col("stretch.start").isNull(), F.col("around"))), "passage_pairs")
+        found.append(compared.filter(F.col("stretch.start").isNotNull()).select(
+            F.col("first").alias("doc_id"), (F.col("place") + F.col("stretch.start")).alias("start_word"),
+            (F.col("place") + F.col("stretch.end") + SHINGLE_WORDS).alias("end_word"), F.col("kept").alias("kept_doc_id")))
+        rest = compared.filter(F.col("stretch.start").isNull()).select("key", "first", "place", "around", "led")
+
+    # Every block of windows still unsettled meets every block of the different surroundings with its key.
+    unsettled = rest.groupBy("key").agg(F.count("*").alias("n"), F.max("first").alias("latest"))
+    different = stored(windows.join(unsettled, "key").filter(F.col("first") < F.col("latest")).groupBy("key", "around").agg(
+        F.min("first").alias("first"), F.first("n").alias("n")), "passage_surroundings")
+    blocks = lambda n: F.ceil(n / BLOCK).cast("int")
+    sizes = stored(different.groupBy("key").agg(blocks(F.first("n")).alias("mine"), blocks(F.count("*")).alias("theirs")), "passage_blocks")
+    block = lambda n: F.pmod(F.xxhash64("first", "around"), n).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), n - 1))
+    mine = rest.join(sizes, "key").select("key", block(F.col("mine")).alias("i"), every(F.col("theirs")).alias("j"), "first", "place", "around")
+    theirs = different.join(sizes, "key").select(
+        "key", every(F.col("mine")).alias("i"), block(F.col("theirs")).alias("j"), "first", F.lit(None).cast("bigint").alias("place"), "around")
+    met = mine.unionByName(theirs).groupBy("key", "i", "j").agg(F.collect_list(F.struct("first", "place", "around")).alias("windows"))
+    return reduce(DataFrame.unionByName, found).unionByName(met.select("windows").mapInPandas(_matched_blocks, PIECE))
 
 
 def repeated_passages(documents: DataFrame) -> DataFrame:
@@ -164,21 +257,11 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
             F.col("t.doc_id").alias("first"), "t.trace", F.col("w.key").alias("keys"), F.col("w.place").alias("places")
         ).mapInPandas(_surroundings, "key long, first long, place long, around binary"), "passage_windows",
     )
-    found, rest = [], around
-    middle = 2 * LENGTH - 1  # first byte (from 1) of the shared shingle
-    for same in ((), (F.substring("around", middle, 2 * SIDE),), (F.substring("around", middle - 2 * SIDE + 2, 2 * SIDE),)):
-        compared = stored(_compared(rest, *same), "passage_pairs")
-        found.append(compared.filter(F.col("stretch.start").isNotNull()))
-        rest = compared.filter(F.col("stretch.start").isNull()).select("key", "first", "place", "around")
-    pieces = found[0].unionByName(found[1]).unionByName(found[2]).select(
-        F.col("first").alias("doc_id"), (F.col("place") + F.col("stretch.start")).alias("start_word"),
-        (F.col("place") + F.col("stretch.end") + SHINGLE_WORDS).alias("end_word"), F.col("kept").alias("kept_doc_id"),
-    )
     originals = rows.groupBy("content").agg(F.min("doc_id").alias("kept_doc_id"))
     copies = rows.select("doc_id", "content", "words").filter(F.col("words") >= PASSAGE_WORDS).join(originals, "content").filter(
         F.col("doc_id") != F.col("kept_doc_id")
     ).select("doc_id", F.lit(0).cast("bigint").alias("start_word"), F.col("words").alias("end_word"), "kept_doc_id", F.lit(True).alias("whole"))
-    return merged(pieces).withColumn("whole", F.lit(False)).unionByName(copies.distinct())
+    return merged(_pieces(around)).withColumn("whole", F.lit(False)).unionByName(copies.distinct())
 
 
 def merged(pieces: DataFrame) -> DataFrame:

@@ -100,6 +100,18 @@ def test_repeated_passages_are_found_and_cut(spark):
     assert passages.repeated_passages(df.limit(0)).count() == 0
 
 
+def test_passages_are_found_behind_partial_copies(spark, monkeypatch):
+    monkeypatch.setattr(passages, "BLOCK", 4)
+    draw, rows, expected = random.Random(9), [], {}
+    for group in range(0, 600, 10):
+        passage = words(draw, 50, 10**6)
+        parts = [passage[:40]] * 3 + [passage[10:]] * 3 + [passage] * 2
+        rows += [(group + i, " ".join(words(draw, 60, 10**6) + part + words(draw, 60, 10**6)), None, None, None) for i, part in enumerate(parts)]
+        expected[group + 7] = (60, 110, group + 6)
+    found = passages.repeated_passages(spark.createDataFrame(rows, COLUMNS)).collect()
+    assert {r.doc_id: (r.start_word, r.end_word, r.kept_doc_id) for r in found} == expected
+
+
 def test_multiset_fingerprints(spark):
     rows = [("One.\nTwo.\nThree.", "Three.\nOne.\nTwo.", "Far away."), ("One.\nTwo.", "One.", None), (None, "", "x"), ("A. " * 40, "A. " * 40, "")]
     df = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id long, text string, edited_text string, next_text string")
