@@ -40,6 +40,8 @@ NAME_WORDS = re.compile(r"[A-Za-z][a-z]*").findall
 
 RAW = {"script", "style", "textarea", "title", "noscript", "iframe", "template", "xmp", "noembed", "noframes"}
 DROPPED = RAW | {"form", "button", "select", "option", "svg", "canvas", "object", "audio", "video", "head", "datalist"}
+UNNESTED = {"form", "button", "select", "option"}  # never inside another of their kind
+IN_HEAD = {"html", "head", "title", "style", "script", "noscript", "template", "noframes", "base", "basefont", "bgsound", "link", "meta"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 INLINE = {
     "a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd",
@@ -86,11 +88,12 @@ class Node:
 def parsed(html: str) -> list[Node]:
     """The block elements of a page as a tree in page order; inline markup is folded into their text.
 
-    End tags may be missing or stray; ``pre`` and unknown elements count as blocks.
+    End tags may be missing or stray; ``pre`` and unknown elements count as blocks. An element that is left
+    out ends with the one around it at the latest, and the head at the first text or element that cannot stand in it.
     """
     nodes = [Node("body", frozenset(), -1)]
     stack, links, at, skip = [0], 0, 0, ""
-    depth = 0
+    inside: list[str] = []  # open elements in the one left out
 
     def add(text: str) -> None:
         if text:
@@ -104,6 +107,8 @@ def parsed(html: str) -> list[Node]:
     for match in TOKEN.finditer(html):
         if match.start() < at:
             continue
+        if skip == "head" and html[at:match.start()].strip():
+            skip = ""
         if not skip:
             add(html[at:match.start()])
         at = match.end()
@@ -113,18 +118,29 @@ def parsed(html: str) -> list[Node]:
                 add(match.group()[9:].removesuffix("]]>"))
             continue
         closing = bool(match[1])
+        if skip == "head" and not closing and tag not in IN_HEAD:
+            skip = ""
         if not closing and tag in RAW:
             end = re.compile(rf"</{tag}\b[^>]*(?:>|\Z)", re.I).search(html, at)
             at = end.end() if end else len(html)
             continue
         if skip:
-            depth += (tag == skip) * (-1 if closing else 1)
-            skip = skip if depth and not (skip == "head" and tag == "body") else ""
-            if skip or closing:
+            if not closing:
+                if tag not in INLINE and tag not in VOID and not (tag == skip and tag in UNNESTED) and not match[3].endswith("/"):
+                    inside.append(tag)
+                continue
+            if tag in inside and not (tag == skip and tag in UNNESTED):
+                del inside[len(inside) - 1 - inside[::-1].index(tag):]
+                continue
+            around = tag in ("body", "html") or any(nodes[i].tag == tag for i in stack[1:])
+            if tag != skip and (not around or (tag == "p" and skip in ("form", "button"))):  # these do not end a paragraph's scope
+                continue
+            skip = ""
+            if tag in DROPPED:
                 continue
         if tag in DROPPED:
-            if not closing:
-                skip, depth = tag, 1
+            if not closing and not (tag == "svg" and match[3].endswith("/")):
+                skip, inside = tag, []
             continue
         if tag == "br" or tag == "hr" or tag == "input":
             nodes[stack[-1]].items.append(" ")
@@ -150,7 +166,7 @@ def parsed(html: str) -> list[Node]:
             nodes.append(Node(tag, words, stack[-1]))
             nodes[stack[-1]].items.append(len(nodes) - 1)
             stack.append(len(nodes) - 1)
-    if not skip:
+    if not skip or (skip == "head" and html[at:].strip()):
         add(html[at:])
     return nodes
 

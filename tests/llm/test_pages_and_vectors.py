@@ -58,6 +58,20 @@ def test_main_text(spark):
     assert html_text.page_texts(df.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("html, text", [
+    ("<div><form><div>no</div> no</div><p>Rest", "Rest"),
+    ("<form>no<form>no</form><p>Rest", "Rest"),
+    ("<form><div>no</form><p>Rest", "Rest"),
+    ("<head><title>no</title><meta name=a><p>Rest", "Rest"),
+    ("<head><title>no</title> Rest", "Rest"),
+    ("<head><link href=a></head><body><svg><g><svg></svg>no</g></svg>Rest", "Rest"),
+    ("<ul><li><button>no<li>no</ul>Rest", "Rest"),
+])
+def test_elements_left_out_end_where_browsers_end_them(html, text):
+    parts = [item for node in html_text.parsed(html) for item in node.items if isinstance(item, str)]
+    assert "".join(parts).strip() == text
+
+
 @pytest.mark.parametrize("block", [4096, 16])
 def test_top_k_equals_comparing_all(spark, monkeypatch, block):
     monkeypatch.setattr(top_k, "VECTOR_BLOCK", block)
