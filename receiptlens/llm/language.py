@@ -6,8 +6,8 @@ narrows the languages to those seen in that script. A Viterbi pass over the word
 best labelling in which every change of language costs a fixed penalty, which cuts the text
 into spans; the language with most letters is the text's.
 
-Most texts have one language. If no run of words gains more than the penalty by another
-language, the best labelling has a single span, and running sums tell so without the pass.
+Most texts have one language. If no run of words gains more than half the penalty by another
+language (one switch can join two such runs), the best labelling has a single span, and running sums tell so without the pass.
 """
 
 from __future__ import annotations
@@ -106,7 +106,7 @@ class LanguageModel:
         best = int(scores.sum(axis=0).argmax())
         gains = np.cumsum(scores - scores[:, [best]], axis=0)
         lowest = np.minimum(np.minimum.accumulate(gains, axis=0), 0)
-        if (gains - lowest).max() <= SWITCH:
+        if (gains - lowest).max() <= SWITCH / 2:
             return np.full(len(scores), best)
         came, value = [], [0.0] * len(self.languages)
         for row in scores.tolist():

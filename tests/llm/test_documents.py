@@ -141,6 +141,11 @@ def test_language_of_mixed_and_odd_texts(spark):
     assert language.identified(df.limit(0)).count() == 0
 
 
+def test_one_switch_between_two_languages_that_are_not_the_best_overall():
+    model = language.LanguageModel(["aa", "bb", "cc"], {}, {})
+    assert model.label(np.array([[0.0, 11.0, -20.0], [0.0, -20.0, 11.0]])).tolist() == [1, 2]
+
+
 def naive_targets(sizes: dict, weights=(5, 2, 1), passes=3) -> dict:
     names = sorted(sizes, key=lambda s: (s is None, s or ""))
     weight = {s: weights[i % 3] for i, s in enumerate(names)}
