@@ -278,9 +278,9 @@ class ContentModel:
 
 
 def fit(pages: DataFrame, sample_pages: int = SAMPLE_PAGES) -> ContentModel:
-    """Learn the potentials from about ``sample_pages`` pages, drawn by a hash, that mark their article."""
-    total = pages.count()
-    drawn = pages.filter(F.pmod(F.xxhash64("html"), F.lit(1 << 20)) < (1 << 20) * min(1.0, sample_pages / max(1, total)))
+    """Learn the potentials from about ``sample_pages`` different pages, drawn by a hash, that mark their article."""
+    total = pages.select(F.approx_count_distinct("html")).first()[0]
+    drawn = pages.filter(F.pmod(F.xxhash64("html"), F.lit(1 << 20)) < (1 << 20) * min(1.0, sample_pages / max(1, total))).select("html").distinct()
 
     def counted(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -292,7 +292,7 @@ def fit(pages: DataFrame, sample_pages: int = SAMPLE_PAGES) -> ContentModel:
                     counts.update(page_counts(nodes, labels))
             yield pd.DataFrame([(*key, n) for key, n in counts.items()], columns=["name", "above", "label", "n"])
 
-    rows = drawn.select("html").mapInPandas(counted, "name string, above boolean, label boolean, n double")
+    rows = drawn.mapInPandas(counted, "name string, above boolean, label boolean, n double")
     sums = rows.groupBy("name", "above", "label").agg(F.sum("n").alias("n")).filter(F.col("n") > 1)
     return ContentModel({(r.name, r.above, r.label): r.n for r in sums.collect()})
 

@@ -140,7 +140,7 @@ class LanguageModel:
 def fit(labelled: DataFrame, sample: int = SAMPLE, sample_chars: int = SAMPLE_CHARS) -> LanguageModel:
     """Learn a model from rows with ``text`` and non-NULL ``lang``.
 
-    A repeatable random sample of about ``sample`` documents per language, and of at most
+    A repeatable random sample of about ``sample`` different texts per language, and of at most
     ``sample_chars`` code points of each, bounds the fitting; its letter groups are counted by Spark.
     """
     rows = labelled.filter(F.col("lang").isNotNull() & F.col("text").isNotNull())
@@ -149,7 +149,8 @@ def fit(labelled: DataFrame, sample: int = SAMPLE, sample_chars: int = SAMPLE_CH
     slices = Window.partitionBy("lang", "slice").orderBy("draw")
     keys = rows.select("lang", draw.alias("draw"), F.pmod(F.xxhash64(draw), F.lit(64)).alias("slice")).distinct()
     chosen = keys.withColumn("n", F.row_number().over(slices)).filter(F.col("n") <= math.ceil(sample / 64)).select("lang", "draw")
-    texts = rows.withColumn("draw", draw).join(F.broadcast(chosen), ["lang", "draw"], "left_semi")
+    texts = rows.withColumn("draw", draw).join(F.broadcast(chosen), ["lang", "draw"], "left_semi").select(
+        "lang", "draw", F.substring("text", 1, sample_chars).alias("text")).dropDuplicates(["lang", "draw"])
 
     def groups(batches):
         for batch in batches:

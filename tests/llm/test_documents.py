@@ -141,6 +141,12 @@ def test_language_of_mixed_and_odd_texts(spark):
     assert language.identified(df.limit(0)).count() == 0
 
 
+def test_copies_of_a_text_count_once_in_the_language_model(spark):
+    rows = [("abc abd", "aa"), ("uvw uvx", "bb")]
+    once, often = (language.fit(spark.createDataFrame(rows + rows[:1] * n, "text string, lang string")) for n in (0, 50))
+    assert once.groups == often.groups and np.array_equal(once.evidence, often.evidence)
+
+
 def test_one_switch_between_two_languages_that_are_not_the_best_overall():
     model = language.LanguageModel(["aa", "bb", "cc"], {}, {})
     assert model.label(np.array([[0.0, 11.0, -20.0], [0.0, -20.0, 11.0]])).tolist() == [1, 2]

@@ -58,6 +58,12 @@ def test_main_text(spark):
     assert html_text.page_texts(df.limit(0)).count() == 0
 
 
+def test_copies_of_a_page_count_once_in_the_content_model(spark):
+    pages = [(PAGE,), (PAGE.replace("Second", "Other"),)]
+    once, often = (html_text.fit(spark.createDataFrame(pages + pages[:1] * n, "html string")) for n in (0, 50))
+    assert once.usual == often.usual and once.speaks == often.speaks
+
+
 @pytest.mark.parametrize("html, text", [
     ("<div><form><div>no</div> no</div><p>Rest", "Rest"),
     ("<form>no<form>no</form><p>Rest", "Rest"),
