@@ -10,11 +10,13 @@ a new sub-folder, and only folders made by the same process are ever deleted.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
-_STORED: list[str] = []
+_OWNERS: list[list[str]] = []  # lists that take the paths of stored tables, the innermost last
 
 
 def work_dir(spark: SparkSession) -> str:
@@ -53,16 +55,27 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     """
     path = run_dir(df.sparkSession, job)
     df.write.parquet(path)
-    _STORED.append(path)
+    if _OWNERS:
+        _OWNERS[-1].append(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def discard_stored(spark: SparkSession) -> None:
-    """Delete the tables that ``stored`` wrote in this process so far.
+@contextmanager
+def recorded_tables(owner: list[str]) -> Iterator[None]:
+    """Add the paths of all tables that ``stored`` writes in this block to ``owner``."""
+    _OWNERS.append(owner)
+    try:
+        yield
+    finally:
+        _OWNERS.pop()
+
+
+def delete_recorded(spark: SparkSession, owner: list[str]) -> None:
+    """Delete the tables recorded in ``owner`` and empty it.
 
     Call it when every result that reads them has itself been written. A table
     that is already gone is passed over.
     """
-    while _STORED:
-        path = spark._jvm.org.apache.hadoop.fs.Path(_STORED.pop())
+    while owner:
+        path = spark._jvm.org.apache.hadoop.fs.Path(owner.pop())
         path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
