@@ -4,7 +4,7 @@ N-grams are ordered from rare to frequent over the whole corpus. Two sets with a
 similarity of at least ``threshold`` per cent share an n-gram among the first few of each
 (the prefix), so only these are joined. Candidates must pass three filters first: sizes
 close enough (length), enough n-grams left after the shared one (positional), and similar
-numbers of n-grams between 64 fixed pivots, whose differences bound the n-grams that only
+numbers of n-grams between 256 fixed pivots, whose differences bound the n-grams that only
 one set has (suffix). Then the whole sets are compared, once for each pair.
 
 What counts is which documents are connected. Equal sets are folded before the join. Each
@@ -30,8 +30,8 @@ from receiptlens.session import stored
 
 NGRAM_WORDS = 5
 THRESHOLD = 80
-PIVOTS = 64
-SUMMARY = "n_shingles long, digest binary, prefix array<long>, spread array<int>"
+PIVOTS = 256
+SUMMARY = "n_shingles long, digest binary, prefix array<long>, spread binary"
 
 
 def _summaries(text: Column, size: int, threshold: int, rarity: np.ndarray) -> Column:
@@ -42,7 +42,7 @@ def _summaries(text: Column, size: int, threshold: int, rarity: np.ndarray) -> C
         for t in texts:
             grams = ranked(t or "", size, rarity)
             n = len(grams)
-            spread = np.bincount(grams & PIVOTS - 1, minlength=PIVOTS).astype("int32")
+            spread = np.minimum(np.bincount(grams & PIVOTS - 1, minlength=PIVOTS), 255).astype("uint8").tobytes()
             prefix = grams[:n - -(-threshold * n // 100) + 1] if n else grams
             rows.append((n, hashlib.blake2b(grams.tobytes(), digest_size=16).digest(), prefix, spread))
         return pd.DataFrame(rows, columns=["n_shingles", "digest", "prefix", "spread"])
@@ -79,19 +79,32 @@ def _pairs(joined: DataFrame, threshold: int) -> DataFrame:
         x.alias("x"), y.alias("y")).distinct()
 
 
-def _links(pairs: DataFrame, sets: DataFrame, grams: DataFrame, threshold: int) -> DataFrame:
-    """The pairs whose whole sets are alike, after the suffix filter."""
-    def both(pairs: DataFrame, rows: DataFrame) -> DataFrame:
-        for side in ("x", "y"):
-            pairs = pairs.join(rows.select(*[F.col(c).alias(side if c == "id" else f"{c}_{side}") for c in rows.columns]), side)
-        return pairs
+@F.pandas_udf("long")
+def _apart(x: pd.Series, y: pd.Series) -> pd.Series:
+    """Least number of n-grams that only one of two sets has, from their numbers between pivots."""
+    left, right = (np.frombuffer(b"".join(side), "uint8").reshape(-1, PIVOTS).astype("int16") for side in (x, y))
+    return pd.Series(np.abs(left - right).sum(axis=1, dtype="int64"))
 
-    apart = F.aggregate(F.zip_with("spread_x", "spread_y", lambda p, q: F.abs(p - q)), F.lit(0), lambda s, d: s + d)
+
+def _both(pairs: DataFrame, rows: DataFrame) -> DataFrame:
+    """``pairs`` with the columns of ``rows`` for each side."""
+    for side in ("x", "y"):
+        pairs = pairs.join(rows.select(*[F.col(c).alias(side if c == "id" else f"{c}_{side}") for c in rows.columns]), side)
+    return pairs
+
+
+def _links(pairs: DataFrame, sets: DataFrame, texts: DataFrame, size: int, threshold: int, rarity: np.ndarray) -> DataFrame:
+    """The pairs whose whole sets are alike. Only sets that pass the suffix filter are made again from their texts."""
+    apart = _apart("spread_x", "spread_y")
     sizes = F.col("n_x") + F.col("n_y")
-    near = both(pairs, sets.select("id", "n", "spread")).filter(apart * (100 + threshold) <= sizes * (100 - threshold))
+    near = stored(_both(pairs, sets.select("id", "n", "spread")).filter(
+        apart * (100 + threshold) <= sizes * (100 - threshold)).select("x", "y", sizes.alias("sizes")), "ngram_near_pairs")
+    ids = near.select(F.explode(F.array("x", "y")).alias("id")).distinct()
+    wanted = sets.select("id", "text_hash").join(ids, "id")
+    found = texts.select("text", F.xxhash64("text").alias("text_hash")).join(wanted, "text_hash").dropDuplicates(["id"])
+    grams = stored(found.select("id", _whole_sets(F.col("text"), size, rarity).alias("grams")), "ngram_whole_sets")
     shared = F.size(F.array_intersect("grams_x", "grams_y"))
-    alike = both(near.select("x", "y", sizes.alias("sizes")), grams).filter(
-        shared * (100 + threshold) >= F.col("sizes") * threshold)
+    alike = _both(near, grams).filter(shared * (100 + threshold) >= F.col("sizes") * threshold)
     return stored(alike.select("x", "y"), "ngram_links")
 
 
@@ -114,24 +127,27 @@ def alike_documents(documents: DataFrame, size: int = NGRAM_WORDS, threshold: in
     texts = documents.select("doc_id", "text")
     rarity = word_rarity(texts)
     summary = _summaries(F.col("text"), size, threshold, rarity)
-    rows = stored(texts.select("doc_id", F.xxhash64("text").alias("text_hash"), summary.alias("s")).select(
-        "doc_id", "text_hash", "s.*"), "ngram_rows")
-    filled = rows.filter("n_shingles > 0")
-    copies = filled.groupBy("digest").agg(F.count(F.lit(1)).alias("copies"), F.min("doc_id").alias("least"))
-    first = filled.drop("doc_id").dropDuplicates(["digest"]).withColumnRenamed("n_shingles", "n")
-    sets = stored(first.join(copies, "digest").withColumn("id", F.monotonically_increasing_id()), "ngram_sets")
-
-    keys = sets.select("id", "n", "copies", F.posexplode("prefix").alias("at", "gram"))
+    made = texts.select("doc_id", F.xxhash64("text").alias("text_hash"), summary.alias("s"))
+    rows = stored(made.select(F.monotonically_increasing_id().alias("id"), "doc_id", "text_hash", "s.*"), "ngram_rows")
+    copies = rows.filter("n_shingles > 0").groupBy("digest").agg(
+        F.min("id").alias("id"), F.count(F.lit(1)).alias("copies"), F.min("doc_id").alias("least"))
+    copies = stored(copies, "ngram_sets")
+    sets = rows.select("id", "text_hash", F.col("n_shingles").alias("n"), "prefix", "spread").join(
+        copies.select("id", "copies"), "id")
+
+    keys = sets.select("id", F.posexplode("prefix").alias("at", "gram"))
     shared = keys.groupBy("gram").agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1").select("gram")
     keys = stored(keys.join(shared, "gram"), "ngram_keys")
-    wanted = keys.select("id").distinct().join(sets.select("id", "digest", "text_hash"), "id")
-    found = texts.withColumn("text_hash", F.xxhash64("text")).join(wanted, "text_hash").dropDuplicates(["id"])
-    grams = stored(found.select("id", _whole_sets(F.col("text"), size, rarity).alias("grams")), "ngram_whole_sets")
+    sets = stored(sets.drop("prefix").join(keys.select("id").distinct(), "id"), "ngram_joined_sets")
+    keys = keys.join(sets.select("id", "n", "copies"), "id")
+
+    def links_of(pairs: DataFrame) -> DataFrame:
+        return _links(pairs, sets, texts, size, threshold, rarity)
 
     leader = F.max_by(F.struct("id", "n", "at"), F.struct("copies", F.xxhash64("id")))
     leaders = keys.groupBy("gram").agg(leader.alias("b"))
     tried = stored(_pairs(_side(keys, "a").join(leaders, "gram"), threshold), "ngram_pairs")
-    links = _links(tried, sets, grams, threshold)
+    links = links_of(tried)
 
     keys = stored(_components(links, keys.drop("copies")), "ngram_components")
     largest = keys.groupBy("gram", "component").agg(F.count(F.lit(1)).alias("_n")).groupBy("gram").agg(
@@ -139,9 +155,9 @@ def alike_documents(documents: DataFrame, size: int = NGRAM_WORDS, threshold: in
     outside = keys.join(largest.filter("_components > 1"), "gram").filter("component != largest").select(*keys.columns)
     across = _side(outside, "a").join(_side(keys, "b"), "gram").filter("a.component != b.component")
     rest = _pairs(across, threshold).join(tried, ["x", "y"], "left_anti")
-    links = links.unionByName(_links(stored(rest, "ngram_pairs"), sets, grams, threshold))
+    links = links.unionByName(links_of(stored(rest, "ngram_pairs")))
 
-    named = stored(_components(links, sets.select("id", "digest", "least")), "ngram_components")
+    named = stored(_components(links, copies.select("id", "digest", "least")), "ngram_components")
     ids = named.groupBy("component").agg(F.min("least").alias("component_id"))
     return rows.join(named.join(ids, "component").select("digest", "component_id"), "digest", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
