@@ -2,55 +2,59 @@
 
 Each stage takes ``(spark, docs, sf_dir)`` and returns the documents it keeps, with their
 columns; the last gives token ids in place of texts. A stage's result must be written before the
-next stage is called, as each begins by deleting the intermediate tables of those before it.
+next stage is called, as each begins by deleting the intermediate tables of the stage before it.
 ``run`` writes results to the shared folder named by ``spark.checkpoint.dir`` and reads them back.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from receiptlens.llm import bpe, language, mixing, passages, simhash
-from receiptlens.session import discard_stored, run_dir
-
+from receiptlens.session import delete_recorded, recorded_tables, run_dir
 
-ROWS_TO_PYTHON = "500"  # documents are long, so Python processes get few at a time
+_INTERMEDIATE: list[str] = []  # tables of the stage that ran last
 
 
-def _begin(spark: SparkSession) -> None:
-    """Delete the intermediate tables of earlier stages and bound the memory of Python processes."""
-    discard_stored(spark)
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", ROWS_TO_PYTHON)
+@contextmanager
+def _stage(spark: SparkSession) -> Iterator[None]:
+    """Delete the tables of the stage before and record those of this one."""
+    delete_recorded(spark, _INTERMEDIATE)
+    with recorded_tables(_INTERMEDIATE):
+        yield
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents in which no language can be told."""
-    _begin(spark)
-    return language.with_known_language(docs)
+    with _stage(spark):
+        return language.with_known_language(docs)
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
-    _begin(spark)
-    return simhash.one_of_each(docs)
+    with _stage(spark):
+        return simhash.one_of_each(docs)
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that an earlier document has too."""
-    _begin(spark)
-    return passages.without_repeats(docs)
+    with _stage(spark):
+        return passages.without_repeats(docs)
 
 
 def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat and leave out documents so that sources meet their target weights, in training order."""
-    _begin(spark)
-    return mixing.training_documents(docs)
+    with _stage(spark):
+        return mixing.training_documents(docs)
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode texts to byte-level BPE token ids."""
-    _begin(spark)
-    return bpe.tokenised(docs, bpe.load_ranks(spark))
+    with _stage(spark):
+        return bpe.tokenised(docs, bpe.load_ranks(spark))
 
 
 STAGES = [
