@@ -8,11 +8,11 @@ it again with the same checkpoint resumes after the last committed batch.
 
 * ingest: parse each batch once, writing typed rows and quarantined lines in
   one pass (the batch form of ``load_export``);
-* dedup: first arrival per id, kept in the state store by a per-key state function;
+* dedup: the first arrival per id, in a table of which each batch rewrites the buckets it touches;
 * monthly scans and audit counts: streaming aggregates in complete mode, with
   exact distinct counts from streaming de-duplication (its state is the set of
   distinct keys, spread over tasks by key);
-* upsert: each batch is merged into a versioned current-state table by id;
+* upsert: each batch is merged into a current-state table by id, rewriting only the buckets it touches;
 * watermarked brand counts: a streaming aggregate per (month, brand) that emits its
   total when the event-time watermark passes the end of the month and drops later rows.
 
@@ -32,7 +32,8 @@ from receiptlens.functions.dates import DEFAULT_AS_OF, as_of_literal, month_star
 from receiptlens.functions.json import json_type, variant_string
 from receiptlens.operators import quality as Q
 from receiptlens.operators import relational as R
-from receiptlens.operators.merge import drop_version, latest_per_key, merge_into_versions, read_current
+from receiptlens.operators.buckets import BucketedTable
+from receiptlens.operators.merge import latest_per_key
 from receiptlens.plans import exports as P
 from receiptlens.session import run_dir
 from receiptlens.sources import exports as X
@@ -107,36 +108,28 @@ def _dedup_schema() -> T.StructType:
     return T.StructType([T.StructField(c, types.get(c, T.StringType())) for c in DEDUP_COLUMNS])
 
 
-def first_arrivals(batch: DataFrame, seen: DataFrame | None) -> DataFrame:
-    """Per id, the batch's earliest row (least ``ingested_at``, then ``line_no``) unless ``seen`` has the id."""
-    earliest = latest_per_key(
-        batch.select(*DEDUP_COLUMNS, (-F.unix_micros("ingested_at")).alias("_t"), (-F.col("line_no")).alias("_l")),
-        "_id", ["_t", "_l"], DEDUP_COLUMNS,
-    )
-    return earliest if seen is None else earliest.join(seen.select("_id"), "_id", "left_anti")
+def first_arrivals(rows: DataFrame) -> DataFrame:
+    """The earliest row of each non-null id: the least ``ingested_at``, then the least ``line_no``."""
+    order = [(-F.unix_micros("ingested_at")).alias("_t"), (-F.col("line_no")).alias("_l")]
+    return latest_per_key(rows.select(*DEDUP_COLUMNS, *order), "_id", ["_t", "_l"], DEDUP_COLUMNS)
 
 
 def stream_first_arrivals(spark: SparkSession, stream: DataFrame, root: str) -> DataFrame:
-    """Append each non-null receipt id once, at its first arrival, to ``root/table``.
+    """Keep each non-null receipt id once, with its first arrival, as lines stream in.
 
-    The output table is the set of ids already emitted: batch N keeps its
-    earliest row per id and drops ids written by batches before N, then writes
-    ``batch_id=N``. A replayed batch sees the same earlier batches and rewrites
-    the same rows, so restarts neither lose nor repeat an id. Arrival order is
-    the stream's order, so an id's first batch holds its first arrival.
+    A later batch replaces a row only with an earlier arrival, so batches may come in any
+    order; a replayed batch changes nothing.
     """
-    table = f"{root}/table"
-    schema = T.StructType(_dedup_schema().fields + _BATCH.fields)
+    table = BucketedTable(spark, f"{root}/table", ["_id"], _dedup_schema())
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = _typed_stream(batch, P.RECEIPTS_SOURCE).filter(F.col("_id").isNotNull())
-        earlier = None
-        if batch_id > 0:
-            earlier = spark.read.schema(schema).parquet(table).filter(F.col("batch_id") < batch_id)
-        first_arrivals(rows, earlier).write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
+        path = f"{root}/arrivals/batch_id={batch_id}"
+        first_arrivals(_typed_stream(batch, P.RECEIPTS_SOURCE)).write.mode("overwrite").parquet(path)
+        arrivals = spark.read.schema(_dedup_schema()).parquet(path)
+        table.update(batch_id + 1, arrivals, lambda old, new: first_arrivals(old.unionByName(new)))
 
     run_available(stream.writeStream.foreachBatch(write), f"{root}/checkpoint")
-    return spark.read.schema(schema).parquet(table).select(*DEDUP_COLUMNS)
+    return table.read()
 
 
 def receipts_stream_dedup_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -250,24 +243,21 @@ def stream_upsert(
 ) -> DataFrame:
     """Keep the winning row per ``_id`` (greatest ``order``) as lines stream in.
 
-    Each batch is parsed once into ``root/loaded`` (typed rows and quarantined
-    lines) and merged into the current-state table ``root/current``. A repeated
-    batch writes the same version of that table again, so restarts neither lose
-    nor repeat rows. Versions older than the one a repeated batch needs are
-    deleted where this run made them.
+    Each batch is parsed once into ``root/loaded`` (typed rows and quarantined lines) and
+    merged into the table ``root/current``, of which only the buckets with ids of the batch
+    are written again. A repeated batch writes the same rows, so restarts neither lose nor
+    repeat any.
     """
-    current, made = f"{root}/current", []
+    types = {f.name: f for f in P.loaded_schema(kind).fields}
+    current = BucketedTable(spark, f"{root}/current", ["_id"], T.StructType([types[c] for c in columns]))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        loaded = P.load_export(session, batch, kind, f"{root}/loaded/batch_id={batch_id}", "overwrite")
-        merge_into_versions(session, current, loaded.table, "_id", order, columns, batch_id + 1)
-        made.append(batch_id + 1)
-        if len(made) > 2:
-            drop_version(session, current, made.pop(0))
+        loaded = P.load_export(batch.sparkSession, batch, kind, f"{root}/loaded/batch_id={batch_id}", "overwrite")
+        changes = loaded.table.select(*columns).filter(F.col("_id").isNotNull())
+        current.update(batch_id + 1, changes, lambda old, new: latest_per_key(old.unionByName(new), "_id", order, columns))
 
     run_available(stream.writeStream.foreachBatch(merge), f"{root}/checkpoint")
-    return read_current(spark, current)
+    return current.read()
 
 
 def receipts_stream_upsert_job(spark: SparkSession, base_dir: str) -> DataFrame:

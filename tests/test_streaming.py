@@ -60,7 +60,7 @@ def test_ingest_restart(spark, sf001, landing_files, tmp_path):
 def test_dedup_restart(spark, sf001, landing_files, tmp_path):
     got = _run_twice(spark, landing_files, tmp_path, lambda s, r: J.stream_first_arrivals(spark, s, r))
     table = P.receipts_table(spark, sf001).filter(F.col("_id").isNotNull())
-    want = J.first_arrivals(table, None)
+    want = J.first_arrivals(table)
     assert got.count() == want.count() == table.select("_id").distinct().count()
     assert _set(got) == _set(want)
 
