@@ -22,6 +22,7 @@ import hashlib
 import math
 import os
 import re
+from array import array
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -80,7 +81,7 @@ class Transducer:
         self.max_states, self.max_pieces = max_states, max_pieces
         self.blank_run = re.compile(r"\s |^ | (?:\s|$)").search
         self.edges: dict[int, tuple] = {}
-        self.pieces: dict[str | bytes, list[int]] = {}
+        self.pieces: dict[str, bytes] = {}  # words after a space, with their packed ids
         self._forget()
 
     def _forget(self) -> None:
@@ -155,8 +156,6 @@ class Transducer:
         """Token ids of one piece: a piece that is itself a token stays whole."""
         if data in self.ranks:
             return [self.ranks[data]]
-        if data in self.pieces:
-            return self.pieces[data]
         if len(self.states) > self.max_states:
             self._forget()
         state, out, last = self.start, [], []
@@ -167,14 +166,24 @@ class Transducer:
                 out.extend(self._settled(last))
                 last.clear()
         out.extend(self._settled(last))
-        if len(data) <= 64:
-            self._keep(data, out)
         return out
 
-    def _keep(self, key: str | bytes, ids: list[int]) -> None:
-        if len(self.pieces) >= self.max_pieces:
-            self.pieces.clear()
-        self.pieces[key] = ids
+    def _packed_pieces(self, text: str) -> bytes:
+        """Packed ids of a part of a text, cut by the split pattern."""
+        parts = []
+        for piece in [text] if text[1:].isalpha() and text[0] == " " else self.split(text):
+            known = self.pieces.get(piece[1:]) if piece[0] == " " else None
+            parts.append(known or array("I", self.encode_piece(piece.encode())).tobytes())
+        return b"".join(parts)
+
+    def _learnt(self, word: str) -> bytes:
+        """Packed ids of a word after a space, looked up the next time if it is short."""
+        ids = self._packed_pieces(" " + word)
+        if len(word) <= 64:
+            if len(self.pieces) >= self.max_pieces:
+                self.pieces.clear()
+            self.pieces[word] = ids
+        return ids
 
     def _settled(self, last: list[int]) -> list[int]:
         """Tokens of the bytes read since the last emission, from the last token of each prefix."""
@@ -198,19 +207,18 @@ class Transducer:
                 joined[-1] = f"{before} {word}"
         return joined
 
+    def packed_ids(self, text: str) -> bytes:
+        """Token ids of a whole text as unsigned 32-bit integers; no string in it is a special token."""
+        words = self.words(text)
+        parts = list(map(self.pieces.get, words))
+        parts[0] = self._packed_pieces(words[0])
+        if None in parts:
+            parts = [self._learnt(word) if ids is None else ids for word, ids in zip(words, parts, strict=True)]
+        return b"".join(parts)
+
     def encode(self, text: str) -> list[int]:
-        """Token ids of a whole text; no string in it is treated as a special token."""
-        out: list[int] = []
-        known, add, space = self.pieces.get, out.extend, ""
-        for word in self.words(text):
-            ids = known(word) if space else None
-            if ids is None:
-                ids = [i for piece in self.split(space + word) for i in self.encode_piece(piece.encode())]
-                if space and len(word) <= 64:
-                    self._keep(word, ids)
-            add(ids)
-            space = " "
-        return out
+        """Token ids of a whole text."""
+        return np.frombuffer(self.packed_ids(text), "uint32").tolist()
 
     def decode(self, ids: Iterable[int]) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids))
@@ -274,8 +282,8 @@ def token_ids(text: Column, ranks: Broadcast) -> Column:
     """Token ids of ``text`` as ``array<int>``; NULL counts as an empty text."""
     @F.pandas_udf(T.ArrayType(T.IntegerType()))
     def ids(texts: pd.Series) -> pd.Series:
-        encode = transducer(ranks.value).encode
-        return pd.Series([np.array(encode(t or ""), "int32") for t in texts], dtype=object)
+        encode = transducer(ranks.value).packed_ids
+        return pd.Series([np.frombuffer(encode(t or ""), "int32") for t in texts], dtype=object)
 
     return ids(text)
 
@@ -297,11 +305,11 @@ def round_trip(text: Column, ranks: Broadcast) -> Column:
         coder = transducer(ranks.value)
         rows = []
         for t in texts:
-            ids = coder.encode(t or "")
+            ids = np.frombuffer(coder.packed_ids(t or ""), "uint32")
             back = hashlib.sha256()
-            for part in coder.decode_text(ids):
+            for part in coder.decode_text(ids.tolist()):
                 back.update(part.encode())
-            rows.append((len(ids), hashlib.sha256(np.array(ids, "<u4").tobytes()).hexdigest(), back.hexdigest()))
+            rows.append((len(ids), hashlib.sha256(ids.astype("<u4")).hexdigest(), back.hexdigest()))
         return pd.DataFrame(rows, columns=ROUND_TRIP.names)
 
     return digests(text)
@@ -313,9 +321,9 @@ def tokenised(documents: DataFrame, ranks: Broadcast) -> DataFrame:
     def encoded(texts: pd.Series) -> pd.DataFrame:
         coder, ids, decodes = transducer(ranks.value, **SMALL), [], []
         for t in texts:
-            found = coder.encode(t or "")
-            ids.append(np.array(found, "int32"))
-            decodes.append("".join(coder.decode_text(found)) == (t or ""))
+            found = np.frombuffer(coder.packed_ids(t or ""), "int32")
+            ids.append(found)
+            decodes.append("".join(coder.decode_text(found.tolist())) == (t or ""))
         return pd.DataFrame({"token_ids": ids, "decodes": decodes})
 
     others = [c for c in documents.columns if c not in ("text", "token_ids", "n_tokens", "decodes")]
