@@ -32,9 +32,11 @@ from receiptlens.llm.storage import table
 
 SAMPLE_PAGES = 2000  # at most about so many labelled pages are counted
 
+# A quote opens an attribute's value only directly after the equals sign; elsewhere it is a character like any other.
+ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+(?:"|\Z)|'[^']*+(?:'|\Z)|[^\s>"'][^\s>]*+)?+)*+"""
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<[!?][^>]*(?:>|\Z)"
-    r"|<(/?)([A-Za-z][^\s/>]*)((?:[^>\"']|\"[^\"]*(?:\"|\Z)|'[^']*(?:'|\Z))*)(?:>|\Z)", re.S)
+    rf"|<(/?)([A-Za-z][^\s/>]*)({ATTRIBUTES})(?:>|\Z)", re.S)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 NAME_WORDS = re.compile(r"[A-Za-z][a-z]*").findall
 
@@ -104,9 +106,7 @@ def parsed(html: str) -> list[Node]:
             node.letters += n
             node.linked += n if links else 0
 
-    for match in TOKEN.finditer(html):
-        if match.start() < at:
-            continue
+    while match := TOKEN.search(html, at):
         if skip == "head" and html[at:match.start()].strip():
             skip = ""
         if not skip:
@@ -121,7 +121,7 @@ def parsed(html: str) -> list[Node]:
         if skip == "head" and not closing and tag not in IN_HEAD:
             skip = ""
         if not closing and tag in RAW:
-            end = re.compile(rf"</{tag}\b[^>]*(?:>|\Z)", re.I).search(html, at)
+            end = re.compile(rf"</{tag}(?=[\s/>])[^>]*(?:>|\Z)", re.I).search(html, at)
             at = end.end() if end else len(html)
             continue
         if skip:

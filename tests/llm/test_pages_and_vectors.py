@@ -47,6 +47,39 @@ PAGE = """<html><head><title>no</title></head><body><nav><ul><li><a href=/>Home<
 <section class="comments"><p>Reader says no</p></section></article><footer>&copy; us</footer></body></html>"""
 
 
+def _words(html):
+    """All text of a page's blocks, in order."""
+    nodes = html_text.parsed(html)
+    read = lambda n: " ".join(i if isinstance(i, str) else read(i) for i in nodes[n].items)
+    return " ".join(read(0).split())
+
+
+@pytest.mark.parametrize("html, text", [
+    ("<p>One.</p><script>if (i <n) { } // don't\n</script><p>Two.</p>", "One. Two."),
+    ("<p>One.</p><style>a:before { content: '<b' }</style><p>Two.</p>", "One. Two."),
+    ('<p class="a"">Mid.</p><p>End.</p>', "Mid. End."),
+    ("<p title=don't>Mid.</p><p>It's.</p>", "Mid. It's."),
+    ("<p title = 'a > b' hidden>Mid.</p>", "Mid."),
+    ("<p title=>Mid.</p><p =x>End.</p>", "Mid. End."),
+    ("<p>a < b and c<5 > d</p>", "a < b and c<5 > d"),
+    ("<SCRIPT>'</SCRIPT >x<script>\"</script-x></script>y", "x y"),
+])
+def test_odd_markup_neither_leaks_nor_loses_text(html, text):
+    assert _words(html) == text
+
+
+def test_scripts_full_of_quotes_and_brackets():
+    draw = random.Random(4)
+    for _ in range(300):
+        parts, words = [], []
+        for i in range(draw.randrange(1, 8)):
+            noise = "".join(draw.choice(["<", "'", '"', ">", "<p", "</", "=", " ", "n", "<!--", "&"]) for _ in range(draw.randrange(12)))
+            tag = draw.choice(["script", "style"])
+            parts.append(f"<{tag}>{noise}</{tag}><p>w{i}</p>")
+            words.append(f"w{i}")
+        assert _words("".join(parts)) == " ".join(words)
+
+
 def test_main_text(spark):
     rows = [(i, "u", PAGE.replace("Second", f"Second {i}")) for i in range(40)]
     odd = [(100, None, None), (101, "u", ""), (102, "u", "<article><p>Cut off here <b"), (103, "u", "<article>" + "<div>" * 20 + "deep")]
