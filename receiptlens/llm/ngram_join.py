@@ -133,13 +133,13 @@ def alike_documents(documents: DataFrame, size: int = NGRAM_WORDS, threshold: in
     copies = rows.filter("n_shingles > 0").groupBy("digest").agg(
         F.min("id").alias("id"), F.count(F.lit(1)).alias("copies"), F.min("doc_id").alias("least"))
     copies = stored(copies, "ngram_sets")
-    sets = rows.select("id", "text_hash", F.col("n_shingles").alias("n"), "prefix", "spread").join(
-        copies.select("id", "copies"), "id")
 
-    keys = sets.select("id", F.posexplode("prefix").alias("at", "gram"))
+    # Copies are left out after unshared n-grams, when little is left to join.
+    keys = rows.select("id", F.posexplode("prefix").alias("at", "gram"))
     shared = keys.groupBy("gram").agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1").select("gram")
-    keys = stored(keys.join(shared, "gram"), "ngram_keys")
-    sets = stored(sets.drop("prefix").join(keys.select("id").distinct(), "id"), "ngram_joined_sets")
+    keys = stored(keys.join(shared, "gram").join(copies.select("id"), "id"), "ngram_keys")
+    sets = rows.select("id", "text_hash", F.col("n_shingles").alias("n"), "spread").join(copies.select("id", "copies"), "id")
+    sets = stored(sets.join(keys.select("id").distinct(), "id"), "ngram_joined_sets")
     keys = keys.join(sets.select("id", "n", "copies"), "id")
 
     def links_of(pairs: DataFrame) -> DataFrame:
