@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from receiptlens.functions.dates import require_utc
 from receiptlens.operators import relational as R
+from receiptlens.operators.graph import connected_components
 from receiptlens.session import stored
 from receiptlens.sources.tables import Star, load_star
 
@@ -88,6 +89,21 @@ def brands_bought_together(star: Star) -> DataFrame:
     )
 
 
+def linked_user_accounts(claims: DataFrame) -> DataFrame:
+    """Users linked through purchases that several of them claimed, directly or through others.
+
+    ``claims`` are rows of ``duplicate_purchase_claims``. ``group_id`` is the least user of the
+    group, ``group_users`` its number of users and ``shared_purchases`` how many purchases a
+    user claimed that another user claimed too.
+    """
+    shared = stored(claims.filter(F.col("users") > 1).select(
+        "user_id", F.struct("purchase_id", "purchaseDate").alias("purchase")).distinct(), "shared_purchases")
+    groups = stored(connected_components(shared, "user_id", "purchase").withColumnRenamed("label", "group_id"), "user_groups")
+    sizes = groups.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_users"))
+    purchases = shared.groupBy("user_id").agg(F.count(F.lit(1)).alias("shared_purchases"))
+    return groups.join(sizes, "group_id").join(purchases, "user_id").select("user_id", "group_id", "group_users", "shared_purchases")
+
+
 def duplicate_purchase_claims_job(spark: SparkSession, base_dir: str) -> DataFrame:
     require_utc(spark)
     return duplicate_purchase_claims(load_star(spark, base_dir))
@@ -95,3 +111,8 @@ def duplicate_purchase_claims_job(spark: SparkSession, base_dir: str) -> DataFra
 
 def brands_bought_together_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return brands_bought_together(load_star(spark, base_dir))
+
+
+def linked_user_accounts_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    require_utc(spark)
+    return linked_user_accounts(duplicate_purchase_claims(load_star(spark, base_dir)))

@@ -96,3 +96,12 @@ def test_loading_the_star_again_changes_nothing(spark, odd_dir, tmp_path):
     assert once == again and once
     current = E.receipts_latest(E.receipts_table(spark, odd_dir))
     assert len({r.split("position")[0] for r in once}) == current.count()
+
+
+def test_linked_accounts_reach_over_other_users(spark):
+    claims = [(1, "d", 10), (2, "b", 10), (3, "b", 20), (4, "a", 20), (5, "a", 20), (6, "x", 30), (7, "x", 30), (8, "y", 40), (9, "z", 40)]
+    users = {10: 2, 20: 2, 30: 1, 40: 2}
+    rows = [(r, u, datetime(2021, 1, 1), p, 2, users[p]) for r, u, p in claims]
+    df = spark.createDataFrame(rows, "receipt_id long, user_id string, purchaseDate timestamp, purchase_id long, claims long, users long")
+    got = sorted(map(tuple, baskets.linked_user_accounts(df).collect()))
+    assert got == [("a", "a", 3, 1), ("b", "a", 3, 2), ("d", "a", 3, 1), ("y", "y", 2, 1), ("z", "y", 2, 1)]
