@@ -95,9 +95,9 @@ def missing_summary(df: DataFrame, columns: Sequence[str] | None = None, nan_is_
 def missing_details(
     df: DataFrame, key: str | Sequence[str], columns: Sequence[str] | None = None, nan_is_missing: bool = True
 ) -> DataFrame:
-    """One row per missing cell: the row's key column(s) and ``column_name``. No shuffle."""
+    """One row per missing cell, missing keys included: the row's key column(s) and ``column_name``. No shuffle."""
     keys = [key] if isinstance(key, str) else list(key)
-    columns = list(columns or [c for c in df.columns if c not in keys])
+    columns = list(columns or df.columns)
     _require(df, [*keys, *columns])
     names = F.array_compact(F.array(*[
         F.when(_is_missing(df, c, nan_is_missing), F.lit(c)) for c in columns

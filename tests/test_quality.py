@@ -7,7 +7,9 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from receiptlens.functions.dates import shift_months
 from receiptlens.operators import quality as Q
+from receiptlens.operators import relational as R
 from receiptlens.plans import exports as P
 
 AS_OF = "2021-03-15 12:00:00"
@@ -132,3 +134,31 @@ def test_reports_equal_detail_counts(spark, sf001):
     assert report[("malformed_lines", None)] == quarantine.count()
     missing = {r.column_name: r.missing_count for r in details["missing_summary"].collect()}
     assert all(report[("missing", c)] == n for c, n in missing.items())
+
+
+def test_missing_keys_are_reported_by_default(spark):
+    df = spark.createDataFrame([("a", 1), (None, 2), ("b", None), (None, None)], "_id string, n int")
+    got = sorted(map(tuple, Q.missing_details(df, "_id").collect()), key=str)
+    assert got == [("b", "n"), (None, "_id"), (None, "_id"), (None, "n")]
+
+
+def test_preview_follows_its_order(spark):
+    df = spark.createDataFrame([(i, -i) for i in range(20)], "a int, b int")
+    assert [r.a for r in Q.preview_rows(df, [F.col("b")], 3).collect()] == [19, 18, 17]
+    assert [r.a for r in Q.preview_rows(df, [F.col("a")]).collect()] == [0, 1, 2, 3, 4]
+
+
+def test_shifted_months_end_with_the_month(spark):
+    days = ["2020-03-31 23:59:59", "2020-02-29 12:00:00", "2021-01-30 00:00:01"]
+    df = spark.createDataFrame([(d,) for d in days], "t string").select(F.to_timestamp("t").alias("t"))
+    got = [[str(v) for v in r] for r in df.select(shift_months(F.col("t"), -1), shift_months(F.col("t"), 12), shift_months(F.col("t"), 1)).collect()]
+    assert got == [
+        ["2020-02-29 23:59:59", "2021-03-31 23:59:59", "2020-04-30 23:59:59"],
+        ["2020-01-29 12:00:00", "2021-02-28 12:00:00", "2020-03-29 12:00:00"],
+        ["2020-12-30 00:00:01", "2022-01-30 00:00:01", "2021-02-28 00:00:01"],
+    ]
+
+
+def test_projection_renames(spark):
+    df = R.project_columns(spark.createDataFrame([(1, "x", 2.0)], "a int, b string, c double"), {"name": "b", "id": "a"})
+    assert df.columns == ["name", "id"] and [tuple(r) for r in df.collect()] == [("x", 1)]
