@@ -49,7 +49,17 @@ class TokenCounter:
 
     def of_piece(self, piece: str) -> int:
         known = self.after_space.get(piece[1:]) if piece[0] == " " else None
-        return len(self.coder.encode_piece(piece.encode())) if known is None else known
+        if known is None:
+            known = len(self.coder.encode_piece(piece.encode()))
+            if piece[0] == " ":
+                self._keep(piece[1:], known)
+        return known
+
+    def _keep(self, word: str, tokens: int) -> None:
+        if len(word) <= 64:
+            if len(self.after_space) >= self.max_words:
+                self.after_space.clear()
+            self.after_space[word] = tokens
 
     def leaves(self, text: str) -> Iterator[tuple[int, int]]:
         """Length and token count of consecutive runs of pieces.
@@ -77,10 +87,8 @@ class TokenCounter:
                 if length >= LEAF_CHARS and not piece[-1].isspace():
                     yield length, count
                     length = count = 0
-            if space and len(word) <= 64:
-                if len(self.after_space) >= self.max_words:
-                    self.after_space.clear()
-                self.after_space[word] = tokens
+            if space:
+                self._keep(word, tokens)
             space = " "
         if length:
             yield length, count
