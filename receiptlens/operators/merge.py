@@ -40,7 +40,6 @@ def merge_latest(current: DataFrame, updates: DataFrame, key: str, order: Sequen
 
 _VERSION = "v="
 _MARKER = "_MERGED"
-_WRITTEN: set[str] = set()  # versions that this process wrote
 
 
 def _fs(spark: SparkSession, path: str):
@@ -71,15 +70,6 @@ def read_current(spark: SparkSession, root: str) -> DataFrame | None:
     return None if v is None else spark.read.parquet(version_path(root, v))
 
 
-def drop_version(spark: SparkSession, root: str, version: int) -> None:
-    """Delete one version, if this process wrote it."""
-    path = version_path(root, version)
-    if path in _WRITTEN:
-        _WRITTEN.discard(path)
-        fs, jpath = _fs(spark, path)
-        fs.delete(jpath, True)
-
-
 def merge_into_versions(
     spark: SparkSession, root: str, updates: DataFrame, key: str, order: Sequence[str], columns: Sequence[str],
     version: int | None = None,
@@ -96,5 +86,4 @@ def merge_into_versions(
     merged.write.mode("overwrite").parquet(path)
     fs, marker = _fs(spark, f"{path}/{_MARKER}")
     fs.create(marker).close()
-    _WRITTEN.add(path)
     return spark.read.parquet(path)
