@@ -12,7 +12,7 @@ import pytest
 
 from receiptlens.plans.sql import reference_sql
 
-MODULES = ["brands", "star", "exports", "approx", "baskets", "summaries", "timelines"]
+MODULES = ["brands", "star", "exports", "approx", "baskets", "summaries", "timelines", "habits"]
 
 
 def _job(name):
