@@ -73,14 +73,11 @@ RECEIPT_DATE_FIELDS = ["createDate", "dateScanned", "finishedDate", "modifyDate"
 # User date fields.
 USER_DATE_FIELDS = ["createdDate", "lastLogin"]
 
-_BODY = "~v"
-_END = "~end"
-_CORRUPT = "_corrupt_record"
+_END = "~end"  # marks the element that is put after the document
 
 # Strict JSON: no single quotes, bare names, comments, NaN or leading zeros.
 _STRICT = {
     "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": _CORRUPT,
     "allowSingleQuotes": "false",
     "allowUnquotedFieldNames": "false",
     "allowComments": "false",
@@ -91,42 +88,33 @@ _STRICT = {
 }
 
 
-def _wrapper(doc: Column) -> Column:
-    return F.concat(F.lit('{"' + _BODY + '":'), doc, F.lit(',"' + _END + '":0}'))
+def _parse_raw(doc: Column, body_type: T.StructType | T.VariantType) -> Column:
+    """The strict parse of an array that holds the document and an end mark; NULL if it is not valid JSON."""
+    if isinstance(body_type, T.StructType):
+        body_type = T.StructType([*body_type.fields, T.StructField(_END, T.IntegerType())])
+    return F.from_json(F.concat(F.lit("["), doc, F.lit(f',{{"{_END}":0}}]')), T.ArrayType(body_type), _STRICT)
 
 
-def _parse_raw(doc: Column, body_type: T.DataType) -> Column:
-    """The strict parse of the wrapped document: ``~v``, ``~end`` and ``_corrupt_record``."""
-    schema = T.StructType(
-        [
-            T.StructField(_BODY, body_type),
-            T.StructField(_END, T.IntegerType()),
-            T.StructField(_CORRUPT, T.StringType()),
-        ]
-    )
-    return F.from_json(_wrapper(doc), schema, _STRICT)
-
+def _is_one_value(doc: Column) -> Column:
+    """Whether the text holds a single JSON value."""
+    return F.coalesce(F.json_array_length(F.concat(F.lit("["), doc, F.lit("]"))) == 1, F.lit(False))
 
-def _split(parsed: Column) -> tuple[Column, Column]:
-    """(body, is_one_object) of a strict parse."""
-    ok = (
-        parsed.isNotNull()
-        & parsed[_CORRUPT].isNull()
-        & parsed[_END].isNotNull()
-        & parsed[_BODY].isNotNull()
-    )
-    return parsed[_BODY], F.coalesce(ok, F.lit(False))
 
+def _split(parsed: Column, doc: Column, body_type: T.StructType | T.VariantType) -> tuple[Column, Column]:
+    """(body, is_one_object) of a strict parse.
 
-def _is_one_value(doc: Column) -> Column:
-    """Whether the text holds a single JSON value: no further members that would fit into the wrapper."""
-    return F.coalesce(F.json_array_length(F.concat(F.lit("["), doc, F.lit("]"))) == 1, F.lit(False))
+    A document that is one value leaves the end mark in second place. Only one that spells the
+    mark itself could feign that, so only such a document is parsed a second time.
+    """
+    body, last = F.get(parsed, F.lit(0)), F.get(parsed, F.lit(1))
+    mark = last[_END] if isinstance(body_type, T.StructType) else F.try_variant_get(last, f"$['{_END}']", "int")
+    ok = (F.size(parsed) == 2) & body.isNotNull() & mark.isNotNull() & (~doc.contains(_END) | _is_one_value(doc))
+    return body, F.coalesce(ok, F.lit(False))
 
 
-def _parse(doc: Column, body_type: T.DataType) -> tuple[Column, Column]:
+def _parse(doc: Column, body_type: T.StructType | T.VariantType) -> tuple[Column, Column]:
     """Parse ``doc`` strictly; return (body, is_one_object)."""
-    body, ok = _split(_parse_raw(doc, body_type))
-    return body, ok & _is_one_value(doc)
+    return _split(_parse_raw(doc, body_type), doc, body_type)
 
 
 def _accept_repeated_names(docs: DataFrame) -> None:
@@ -134,7 +122,7 @@ def _accept_repeated_names(docs: DataFrame) -> None:
     docs.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
-def _parse_rows(docs: DataFrame, body_type: T.DataType) -> tuple[DataFrame, Column, Column]:
+def _parse_rows(docs: DataFrame, body_type: T.StructType | T.VariantType) -> tuple[DataFrame, Column, Column]:
     """``docs`` with its parsed text, and the columns (body, is_one_object) over it.
 
     The parse is produced by a one-row generator: Catalyst does not push a later
@@ -142,10 +130,8 @@ def _parse_rows(docs: DataFrame, body_type: T.DataType) -> tuple[DataFrame, Colu
     instead of once more inside a pushed-down filter.
     """
     _accept_repeated_names(docs)
-    raw, one = _parse_raw(F.col("doc"), body_type), _is_one_value(F.col("doc"))
-    parsed = docs.select("*", F.inline(F.array(F.struct(raw.alias("_p"), one.alias("_one")))))
-    body, ok = _split(F.col("_p"))
-    return parsed, body, ok & F.col("_one")
+    parsed = docs.select("*", F.inline(F.array(F.struct(_parse_raw(F.col("doc"), body_type).alias("_p")))))
+    return parsed, *_split(F.col("_p"), F.col("doc"), body_type)
 
 
 def _fields_type(fields: list[str]) -> T.StructType:

@@ -29,7 +29,8 @@ def test_stream_reads_a_folder_of_part_files(spark, files):
 def test_lines_with_more_than_one_value_are_not_objects(spark):
     # Deliberately broken lines beside good ones.
     lines = {'{"_id":"a"}': True, ' {"_id":"a"} ': True, '{"_id":"a"},"x":1': False, '{"_id":"a"} {"_id":"b"}': False, "{'_id':1}": False,
-             '{"_id":"a"}}': False, "": False, "[1]": False}
+             '{"_id":"a"}}': False, "": False, "[1]": False, "null": False, '{"_id":"a"},null': False, '{"_id":"a"}],[{"_id":"b"}': False,
+             '{"_id":"a"},{"~end":0}] [': False, '{"_id":"a"},{"~end":0}': False, '{"_id":"~end","x":[{"~end":0}]}': True}
     df = spark.createDataFrame([(k,) for k in lines], "doc string")
     assert {r.doc: r.ok for r in df.select("doc", is_json_object(df.doc).alias("ok")).collect()} == lines
 
