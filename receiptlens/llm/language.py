@@ -13,12 +13,12 @@ language (one switch can join two such runs), the best labelling has a single sp
 from __future__ import annotations
 
 import math
-import re
 from bisect import bisect_right
 from collections import defaultdict
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -33,7 +33,7 @@ LONGEST = 3
 SWITCH = 12.0
 MIN_COUNT = 2
 KNOWN_WORDS = 400_000  # words whose scores a Python process keeps at hand
-WORDS = re.compile(r"[^\W\d_]+").findall
+WORDS = regex.compile(r"\p{L}+").findall
 
 # First code points of script ranges, and their scripts.
 SCRIPTS = (

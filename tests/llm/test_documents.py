@@ -130,7 +130,7 @@ def test_language_of_mixed_and_odd_texts(spark):
     letters = {"aa": "abcde", "bb": "uvwxyz", "cc": "абвгд"}
     text = lambda lang, n: " ".join("".join(draw.choices(letters[lang], k=5)) for _ in range(n))
     rows = [(i, text(lang, 60), lang, None, None) for i in range(90) for lang in [sorted(letters)[i % 3]]]
-    odd = [(100, None, "aa", None, None), (101, "123 !?", None, None, None), (102, text("aa", 80) + " " + text("bb", 40), None, None, None), (102, "", "bb", None, None)]
+    odd = [(100, None, "aa", None, None), (101, "123 !? ½ ② Ⅷ", None, None, None), (102, text("aa", 80) + " " + text("bb", 40), None, None, None), (102, "", "bb", None, None)]
     df = spark.createDataFrame(rows + odd, COLUMNS)
     got = language.identified(df).collect()
     known = {i: lang for i, _, lang, _, _ in rows}
