@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from receiptlens.llm.ngrams import ranked, word_rarity
+from receiptlens.llm.ngrams import ngram_rarity, ranked
 from receiptlens.llm.storage import table
 from receiptlens.operators.graph import component_labels
 from receiptlens.session import stored
@@ -64,9 +64,12 @@ def _side(rows: DataFrame, name: str) -> DataFrame:
 
 
 def _may_be_alike(threshold: int) -> Column:
-    """Length and positional filter for two sets ``a`` and ``b`` that share a prefix n-gram."""
+    """Length and positional filter for two sets ``a`` and ``b`` that share a prefix n-gram.
+
+    It takes the n-gram for the first that both have. Alike sets pass at that one, whatever the later ones give.
+    """
     size_a, size_b, at_a, at_b = F.col("a.n"), F.col("b.n"), F.col("a.at"), F.col("b.at")
-    shared_at_most = F.least(at_a, at_b) + F.least(size_a - at_a, size_b - at_b)
+    shared_at_most = F.least(size_a - at_a, size_b - at_b)
     return (
         (F.least(size_a, size_b) * 100 >= F.greatest(size_a, size_b) * threshold)
         & (shared_at_most * (100 + threshold) >= (size_a + size_b) * threshold)
@@ -126,7 +129,7 @@ def alike_documents(documents: DataFrame, size: int = NGRAM_WORDS, threshold: in
     columns are ignored.
     """
     texts = documents.select("doc_id", "text")
-    rarity = word_rarity(texts)
+    rarity = ngram_rarity(texts, size)
     summary = _summaries(F.col("text"), size, threshold, rarity)
     made = texts.select("doc_id", F.xxhash64("text").alias("text_hash"), summary.alias("s"))
     rows = stored(made.select(F.monotonically_increasing_id().alias("id"), "doc_id", "text_hash", "s.*"), "ngram_rows")

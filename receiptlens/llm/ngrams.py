@@ -1,14 +1,16 @@
 """Hashed word n-grams of texts, ranked from rare to frequent.
 
 Words are runs of anything but ASCII white space, with A-Z in lower case. An n-gram's rank
-puts the frequency of its rarest word first and its hash after it, so that sorting ranks
+puts its own frequency first, then that of its rarest word and its hash, so that sorting ranks
 sorts n-grams from rare to frequent, and equal ranks mean equal n-grams but for a chance
-of about 2**-55 for a pair.
+of about 2**-49 for a pair. So the n-grams of a passage that many texts share come last, even where
+all its words are ordinary ones.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -67,24 +69,26 @@ def _cells(words: np.ndarray) -> np.ndarray:
 
 
 def ranked(text: str, size: int, rarity: np.ndarray) -> np.ndarray:
-    """Distinct ``size``-grams of ``text`` as ranks, rare ones first; ``rarity`` comes from ``word_rarity``."""
+    """Distinct ``size``-grams of ``text`` as ranks, rare ones first; ``rarity`` comes from ``ngram_rarity``."""
     words, grams = hashes(text, size)
     if not len(words):
         return np.zeros(0, "int64")
-    levels = rarity[_cells(words)]
+    levels = rarity[0][_cells(words)]
     rarest = levels[:len(grams)]
     for next_word in range(1, len(words) - len(grams) + 1):
         rarest = np.minimum(rarest, levels[next_word:next_word + len(grams)])
-    ranks = np.sort(rarest.astype("int64") << 55 | (grams >> np.uint64(9)).astype("int64"))
+    octaves = rarity[1][_cells(grams)] >> 2
+    ranks = np.sort(octaves.astype("int64") << 57 | rarest.astype("int64") << 49 | (grams >> np.uint64(15)).astype("int64"))
     return ranks[np.append(True, ranks[1:] != ranks[:-1])]
 
 
-def _counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Occurrences of all words of a task's texts by cell, as ``SLICES`` rows."""
-    counts = np.zeros(1 << CELL_BITS, "int64")
+def _counted(batches: Iterator[pd.DataFrame], size: int) -> Iterator[pd.DataFrame]:
+    """Occurrences of all words and ``size``-grams of a task's texts by cell, as ``SLICES`` rows."""
+    counts = np.zeros((2, 1 << CELL_BITS), "int64")
     for batch in batches:
         for text in batch["text"].dropna():
-            np.add.at(counts, _cells(hashes(text, 1)[0]), 1)
+            for row, found in zip(counts, hashes(text, size), strict=True):
+                np.add.at(row, _cells(found), 1)
     yield pd.DataFrame({"slice": range(SLICES), "counts": [part.tobytes() for part in counts.reshape(SLICES, -1)]})
 
 
@@ -98,15 +102,15 @@ def _summed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     yield pd.DataFrame({"slice": list(totals), "counts": levels})
 
 
-def word_rarity(texts: DataFrame) -> np.ndarray:
-    """How frequent words are in all rows of the column ``text``: a level for each of 2**``CELL_BITS`` cells.
+def ngram_rarity(texts: DataFrame, size: int) -> np.ndarray:
+    """How frequent words and ``size``-grams are in all rows of the column ``text``: a level for each of 2**``CELL_BITS`` cells.
 
-    Words fall into cells by hash, so the result has one megabyte whatever the corpus.
-    Frequent words stand out in it at any size; rare ones share a low level.
+    Both fall into cells by hash, so the result has two megabytes whatever the corpus.
+    Frequent ones stand out in it at any size; rare ones share a low level.
     """
     schema = "slice int, counts binary"
-    rows = texts.select("text").mapInPandas(_counted, schema).repartition(SLICES, "slice").mapInPandas(_summed, schema)
-    levels = np.zeros((SLICES, (1 << CELL_BITS) // SLICES), "uint8")
-    for row in rows.filter(F.col("slice").isNotNull()).collect():
+    counted = texts.select("text").mapInPandas(partial(_counted, size=size), schema)
+    levels = np.zeros((SLICES, (2 << CELL_BITS) // SLICES), "uint8")
+    for row in counted.repartition(SLICES, "slice").mapInPandas(_summed, schema).filter(F.col("slice").isNotNull()).collect():
         levels[row.slice] = np.frombuffer(row.counts, "uint8")
-    return levels.ravel()
+    return levels.reshape(2, -1)
