@@ -17,10 +17,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from receiptlens.functions.dates import DEFAULT_AS_OF, month_start, require_utc
+from receiptlens.functions.text import strip_space, zero_pad
 from receiptlens.operators import relational as R
 from receiptlens.sources.tables import Star, load_star
 
 AsOf = str | datetime | None
+BARCODE_DIGITS = 12
 
 
 def _star(spark: SparkSession, base_dir: str) -> Star:
@@ -144,6 +146,28 @@ def brand_rank_month_over_month(star: Star, as_of: AsOf = DEFAULT_AS_OF, k: int
     ), "RecentMonth_Rank")
 
 
+def brand_ranks_after_cleaning(star: Star, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
+    """Lines and dense ranks of the last complete month's brands, from the tables as they are and after cleaning.
+
+    Cleaning leaves one of rows that are equal in every column, mends barcodes that lost leading zeros or
+    gained white space, and counts each receipt id once. A brand that has lines on one side only has 0 lines
+    and no rank on the other.
+    """
+    receipts = R.filter_calendar_months(star.receipts, "dateScanned", 1, as_of).select("receipt_id")
+    once = receipts.distinct()
+    mended = zero_pad(strip_space(F.col("barcode")), BARCODE_DIGITS)
+    items = star.items.join(once, "receipt_id", "left_semi").distinct().withColumn("barcode", mended)
+    brand = star.brand.distinct().withColumn("barcode", mended)
+    ranked = lambda side, *tables: R.dense_rank_desc(R.brand_line_counts(*tables), "Number_of_Receipts").select(
+        "BrandName", *(F.col(c).alias(f"{side}_{name}") if side == of else F.lit(None).cast(kind).alias(f"{of}_{name}")
+                       for of in ("raw", "clean") for c, name, kind in (("Number_of_Receipts", "lines", "bigint"), ("ranking", "rank", "int"))))
+    both = ranked("raw", receipts, star.items, star.brand).unionByName(ranked("clean", once, items, brand))
+    return both.groupBy("BrandName").agg(
+        F.coalesce(F.max("raw_lines"), F.lit(0)).alias("raw_lines"), F.max("raw_rank").alias("raw_rank"),
+        F.coalesce(F.max("clean_lines"), F.lit(0)).alias("clean_lines"), F.max("clean_rank").alias("clean_rank"),
+    )
+
+
 def brand_monthly_spend_ranks(star: Star) -> DataFrame:
     """Item spend per brand in every month of scanning, dense-ranked within the month (NULL spend last)."""
     receipts = star.receipts.filter(F.col("dateScanned").isNotNull()).select(
@@ -298,6 +322,10 @@ def brand_rank_month_over_month_job(spark: SparkSession, base_dir: str) -> DataF
     return brand_rank_month_over_month(_star(spark, base_dir))
 
 
+def brand_ranks_after_cleaning_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return brand_ranks_after_cleaning(_star(spark, base_dir))
+
+
 def brand_monthly_spend_ranks_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return brand_monthly_spend_ranks(_star(spark, base_dir))
 
