@@ -1,19 +1,19 @@
 """Passages that repeat across documents, found with compact windows of min-hashes.
 
-A text is read as its shingles of five words. Similar stretches of a passage's length differ by
-one edited place at most, so at least half of their shingles in common follow each other without a
-gap. Runs of shingles are hashed, and all stretches of that half length that have the same least run
-form one compact window: a node of the Cartesian tree over the hashes. Sliding minima find these
-nodes without building the rest of the tree. Two similar stretches thus always share a least run,
-and a shorter common phrase brings no texts together.
-
-Windows meet by their least run. Each is compared with the first document's window of the
-group and two more, which settles most. A window that differs from it is compared with those of all earlier
-documents in the group until one matches, as different passages can hold the same phrase and
-earlier documents can hold only parts of a passage. Large groups are split into blocks for this,
-and pairs with too few shingles in common are passed over by a matrix product. The comparison
-counts the shingles around the shared run that both have in nearly the same place, and keeps
-stretches of a passage's length whose shingle sets are similar enough. A stretch repeated in a
+A text is read as its shingles of five words, which several functions hash. Where a stretch of a
+passage's length has its least hash at a place, so have all such stretches around that place with no
+smaller hash in them: they form one compact window, a node of the Cartesian tree over the hashes.
+Sliding minima find the nodes that are wide enough without building the rest of the tree. The
+windows of two functions are joined where they overlap, and their least hashes make a key. Stretches
+that are the same share all keys, and those with four fifths of their shingles in common share one of
+``BANDS`` keys in 95 of 100 cases, or more often if they are longer. A common phrase alone rarely holds both hashes.
+
+Windows with the same key meet in order of documents. The comparison counts the shingles around
+the shared place that both have in nearly the same place, and keeps stretches of a passage's length
+whose shingle sets are similar enough. Each window is compared with those of earlier documents until
+one matches, as different passages can share a key and earlier documents can hold only parts of a
+passage. Frequent keys are dealt out in parts, each with the first document's window, which settles most;
+what is left there meets the different surroundings of all parts, in blocks. A stretch repeated in a
 later document is reported there.
 
 Equal texts are collapsed first, so groups of copies cost no more than one text.
@@ -24,12 +24,11 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Iterable, Iterator
-from functools import reduce
 
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -43,17 +42,16 @@ LENGTH = PASSAGE_WORDS - SHINGLE_WORDS + 1  # of a passage in shingles
 AROUND = 2 * LENGTH - 1  # shingles of all passages that hold a given one
 SHIFT = 3  # how many places inserted or deleted words may move a shingle
 COMMON = math.ceil(2 * LENGTH * SIMILARITY / (1 + SIMILARITY))  # shingles that similar stretches share at least
-UNBROKEN = (COMMON + 1) // 2  # and how many of these follow each other, as one edit parts them in two
-RUN = 14  # shingles that are hashed together
-LEADERS = 3  # windows of a group that all others are compared with first
-BLOCK = 512  # windows of a group that are compared with as many others by one task
+BANDS = 3  # pairs of hash functions
+LEADERS = 4  # windows of a key that all others are compared with first
+PART = 4096  # windows of a key that meet in one task
+BLOCK = 512  # windows left over from such parts that are compared with as many others by one task
 TILE = 128  # and by one matrix product
 
 PROFILE = T.StructType([
     T.StructField("words", T.LongType()), T.StructField("trace", T.BinaryType()),
     T.StructField("keys", T.ArrayType(T.LongType())), T.StructField("places", T.ArrayType(T.LongType())),
 ])
-STRETCH = T.StructType([T.StructField("start", T.LongType()), T.StructField("end", T.LongType())])
 PIECE = "doc_id long, start_word long, end_word long, kept_doc_id long"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -76,11 +74,14 @@ def shingle_hashes(words: list[bytes]) -> np.ndarray:
     return _mixed(total, 0)
 
 
-def compact_windows(hashes: np.ndarray, length: int) -> np.ndarray:
-    """Places that hold the least hash of some stretch of ``length``, the first of equal ones."""
+def compact_windows(hashes: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each place that holds the least hash of some stretch of ``length``, and where the first such stretch starts.
+
+    Of equal hashes the first counts. The stretches of a place start next to each other, up to those of the next place.
+    """
     n = len(hashes)
     if n < length:
-        return np.zeros(0, "int64")
+        return np.zeros(0, "int64"), np.zeros(0, "int64")
     low = np.uint64(0xFFFFFF)
     least = (hashes & ~low) | (np.arange(n, dtype="uint64") & low)
     span = 1
@@ -90,19 +91,28 @@ def compact_windows(hashes: np.ndarray, length: int) -> np.ndarray:
     if span < length:
         least = np.minimum(least[:n - length + 1], least[length - span:])
     starts = np.flatnonzero(np.concatenate([[True], least[1:] != least[:-1]]))
-    return starts + ((least[starts] & low).astype("int64") - starts & int(low))
+    return starts + ((least[starts] & low).astype("int64") - starts & int(low)), starts
+
+
+def window_keys(shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of all stretches of a passage's length, once for those that share both least hashes, and the first one's place."""
+    keys, places = [], []
+    for band in range(BANDS):
+        (one, from_one), (two, from_two) = (compact_windows(_mixed(shingles, 2 * band + i), LENGTH) for i in (1, 2))
+        overlaps = np.union1d(from_one, from_two)
+        first = one[np.searchsorted(from_one, overlaps, "right") - 1]
+        second = two[np.searchsorted(from_two, overlaps, "right") - 1]
+        keys.append(_mixed(shingles[first] * np.uint64(0x100000001B3) + shingles[second], 2 * BANDS + 1 + band))
+        places.append(first)
+    return np.concatenate(keys).view("int64"), np.concatenate(places)
 
 
 def _profile(text: str) -> tuple[int, bytes, np.ndarray, np.ndarray]:
     words = text.encode().lower().split()
     shingles = shingle_hashes(words)
-    runs = np.zeros(max(0, len(shingles) - RUN + 1), "uint64")
-    for i in range(RUN if len(runs) else 0):
-        runs = runs * np.uint64(0x100000001B3) + shingles[i:i + len(runs)]
-    runs = _mixed(runs, 1)
-    places = compact_windows(runs, UNBROKEN - RUN + 1)
+    keys, places = window_keys(shingles)
     trace = np.maximum(shingles & np.uint64(0xFFFF), np.uint64(1)).astype("<u2")
-    return len(words), trace.tobytes(), runs[places].view("int64"), places
+    return len(words), trace.tobytes(), keys, places
 
 
 @F.pandas_udf(PROFILE)
@@ -112,13 +122,19 @@ def profile(texts: pd.Series) -> pd.DataFrame:
 
 
 def _surroundings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The short hashes around each place of each text, zero beyond its ends."""
+    """The short hashes around each wanted place of each text, zero beyond its ends; ``opens`` marks a key's first place."""
     for batch in batches:
-        for first, trace, keys, places in zip(batch["first"], batch["trace"], batch["keys"], batch["places"], strict=True):
+        for first, trace, keys, places, wanted in zip(*(batch[c] for c in ("first", "trace", "keys", "places", "wanted")), strict=True):
+            chosen = np.isin(keys, wanted)
+            keys, places = keys[chosen], places[chosen]
             edge = np.zeros(LENGTH - 1, "<u2")
             padded = np.concatenate([edge, np.frombuffer(trace, "<u2"), edge])
-            around = np.lib.stride_tricks.sliding_window_view(padded, AROUND)[np.asarray(places)]
-            yield pd.DataFrame({"key": keys, "first": first, "place": places, "around": [row.tobytes() for row in around]})
+            opens = np.zeros(len(keys), bool)
+            opens[np.unique(keys, return_index=True)[1]] = True
+            for low in range(0, len(keys), PART):
+                at = slice(low, low + PART)
+                around = np.lib.stride_tricks.sliding_window_view(padded, AROUND)[places[at]]
+                yield pd.DataFrame({"key": keys[at], "first": first, "place": places[at], "opens": opens[at], "around": [row.tobytes() for row in around]})
 
 
 def similar_stretches(mine: np.ndarray, theirs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -141,13 +157,6 @@ def _arrays(around: Iterable[bytes]) -> np.ndarray:
     return np.frombuffer(b"".join(around), "<u2").reshape(-1, AROUND)
 
 
-@F.pandas_udf(STRETCH)
-def common_stretch(own: pd.Series, other: pd.Series) -> pd.DataFrame:
-    """First and last common shingle, counted from the shared one, of all similar stretches; NULL without any."""
-    found, start, end = similar_stretches(_arrays(own), _arrays(other))
-    return pd.DataFrame({name: pd.Series(value, dtype="Int64").where(found) for name, value in (("start", start), ("end", end))})
-
-
 def _enough_in_common(mine: np.ndarray, theirs: np.ndarray) -> np.ndarray:
     """For each pair, whether ``COMMON`` shingles of the one occur anywhere in the other; similar stretches need that."""
     code = np.zeros(1 << 16, "int64")
@@ -200,24 +209,74 @@ def _matched_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(pieces, columns=["doc_id", "start_word", "end_word", "kept_doc_id"])
 
 
+def _whole_groups(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The same rows in frames that never end within a part of a key."""
+    held = []
+    for batch in batches:
+        if batch.empty:
+            continue
+        last = (batch["key"].to_numpy() == batch["key"].iat[-1]) & (batch["part"].to_numpy() == batch["part"].iat[-1])
+        begins = int(last.argmax())
+        if begins or (held and (held[-1]["key"].iat[-1], held[-1]["part"].iat[-1]) != (batch["key"].iat[0], batch["part"].iat[0])):
+            yield pd.concat([*held, batch.iloc[:begins]], ignore_index=True)
+            held = []
+        held.append(batch.iloc[begins:])
+    if held:
+        yield pd.concat(held, ignore_index=True)
+
+
+def _matched_parts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Pieces of windows that repeat one of an earlier document in the same part of their key.
+
+    Rows come by key, part and document. Of keys in several parts, windows without a match are returned too.
+    """
+    for rows in _whole_groups(batches):
+        key, part, first, place = (rows[c].to_numpy() for c in ("key", "part", "first", "place"))
+        around = _arrays(rows["around"])
+        begins = np.flatnonzero(np.concatenate([[True], (key[1:] != key[:-1]) | (part[1:] != part[:-1])]))
+        ends = np.append(begins[1:], len(rows))
+        group = np.repeat(np.arange(len(begins)), ends - begins)
+        settled, found = np.zeros(len(rows), bool), []
+
+        def settle(mine: np.ndarray, kept: np.ndarray, start: np.ndarray, end: np.ndarray) -> None:
+            settled[mine] = True
+            found.append(pd.DataFrame({"doc_id": first[mine], "start_word": place[mine] + start,
+                                       "end_word": place[mine] + end + SHINGLE_WORDS, "kept_doc_id": kept}))
+
+        left = np.arange(len(rows))
+        for turn in range(LEADERS):
+            partner = begins[group[left]] + turn
+            earlier = partner < left
+            left, partner = left[earlier], partner[earlier]
+            earlier = first[partner] < first[left]
+            left, partner = left[earlier], partner[earlier]
+            similar, start, end = similar_stretches(around[left], around[partner])
+            settle(left[similar], first[partner[similar]], start[similar], end[similar])
+            left = left[~similar]
+        for g in np.unique(group[left]):
+            mine, others = left[group[left] == g], slice(begins[g] + LEADERS, ends[g])
+            matches = list(first_matches(first[mine], around[mine], first[others], around[others]))
+            if matches:
+                at, kept, start, end = map(np.array, zip(*matches, strict=True))
+                settle(mine[at], kept, start, end)
+        open_rows = rows[~settled & (rows["parts"].to_numpy() > 1) & (first > rows["lowest"].to_numpy())]
+        # Apart, as columns that are empty in some rows would turn ids to floats.
+        yield from (frame.assign(key=None, first=None, place=None, around=None) for frame in found)
+        yield open_rows[["key", "first", "place", "around"]].assign(doc_id=None, start_word=None, end_word=None, kept_doc_id=None)
+
+
 def _pieces(windows: DataFrame) -> DataFrame:
     """Stretches around windows that repeat a passage of an earlier document with the same key."""
-    found, rest = [], windows.withColumn("led", F.lit(False))
-    for turn in range(LEADERS):
-        window = F.struct("first", "place", "around")
-        leaders = stored(rest.filter("not led").groupBy("key").agg(F.min(window).alias("leader")), "passage_leaders")
-        paired = rest.join(leaders, "key", "left")
-        later = F.col("first") > F.col("leader.first")
-        if turn == 0:  # the first document of a group has no earlier one to repeat
-            paired = paired.filter(later)
-        stretch = F.when(later, common_stretch("around", F.coalesce("leader.around", "around")))
-        led = F.col("led") | F.coalesce((F.col("first") == F.col("leader.first")) & (F.col("place") == F.col("leader.place")), F.lit(False))
-        compared = paired.select("key", "first", "place", "around", led.alias("led"), F.col("leader.first").alias("kept"), stretch.alias("stretch"))
-        compared = stored(compared.withColumn("around", F.when(F.col("stretch.start").isNull(), F.col("around"))), "passage_pairs")
-        found.append(compared.filter(F.col("stretch.start").isNotNull()).select(
-            F.col("first").alias("doc_id"), (F.col("place") + F.col("stretch.start")).alias("start_word"),
-            (F.col("place") + F.col("stretch.end") + SHINGLE_WORDS).alias("end_word"), F.col("kept").alias("kept_doc_id")))
-        rest = compared.filter(F.col("stretch.start").isNull()).select("key", "first", "place", "around", "led")
+    keys = windows.groupBy("key").agg(F.min("first").alias("lowest"), F.max("first").alias("latest"), F.count("*").alias("n"))
+    keys = keys.filter("lowest < latest").select("key", "lowest", F.ceil(F.col("n") / PART).cast("int").alias("parts"))
+    every = lambda n: F.sequence(F.lit(0), n - 1)
+    block = lambda n: F.pmod(F.xxhash64("first", "around"), n).cast("int")
+    # The first document's window stands in every part of a frequent key.
+    part = F.when(F.col("opens") & (F.col("first") == F.col("lowest")), every(F.col("parts"))).otherwise(F.array(block(F.col("parts"))))
+    dealt = windows.join(keys, "key").select("key", "parts", "lowest", "first", "place", "around", F.explode(part).alias("part"))
+    compared = stored(dealt.repartition("key", "part").sortWithinPartitions("key", "part", "first").mapInPandas(
+        _matched_parts, f"{PIECE}, key long, first long, place long, around binary"), "passage_matches")
+    found, rest = compared.filter("doc_id is not null").select("doc_id", "start_word", "end_word", "kept_doc_id"), compared.filter("doc_id is null")
 
     # Every block of windows still unsettled meets every block of the different surroundings with its key.
     unsettled = rest.groupBy("key").agg(F.count("*").alias("n"), F.max("first").alias("latest"))
@@ -225,13 +284,12 @@ def _pieces(windows: DataFrame) -> DataFrame:
         F.min("first").alias("first"), F.first("n").alias("n")), "passage_surroundings")
     blocks = lambda n: F.ceil(n / BLOCK).cast("int")
     sizes = stored(different.groupBy("key").agg(blocks(F.first("n")).alias("mine"), blocks(F.count("*")).alias("theirs")), "passage_blocks")
-    block = lambda n: F.pmod(F.xxhash64("first", "around"), n).cast("int")
-    every = lambda n: F.explode(F.sequence(F.lit(0), n - 1))
-    mine = rest.join(sizes, "key").select("key", block(F.col("mine")).alias("i"), every(F.col("theirs")).alias("j"), "first", "place", "around")
+    mine = rest.join(sizes, "key").select(
+        "key", block(F.col("mine")).alias("i"), F.explode(every(F.col("theirs"))).alias("j"), "first", "place", "around")
     theirs = different.join(sizes, "key").select(
-        "key", every(F.col("mine")).alias("i"), block(F.col("theirs")).alias("j"), "first", F.lit(None).cast("bigint").alias("place"), "around")
+        "key", F.explode(every(F.col("mine"))).alias("i"), block(F.col("theirs")).alias("j"), "first", F.lit(None).cast("bigint").alias("place"), "around")
     met = mine.unionByName(theirs).groupBy("key", "i", "j").agg(F.collect_list(F.struct("first", "place", "around")).alias("windows"))
-    return reduce(DataFrame.unionByName, found).unionByName(met.select("windows").mapInPandas(_matched_blocks, PIECE))
+    return found.unionByName(met.select("windows").mapInPandas(_matched_blocks, PIECE))
 
 
 def repeated_passages(documents: DataFrame) -> DataFrame:
@@ -247,15 +305,15 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
     known = documents.filter(F.col("doc_id").isNotNull())
     rows = stored(known.select("doc_id", F.xxhash64(text, F.sha2(text, 256)).alias("content"), profile(text).alias("p"))
                   .select("doc_id", "content", "p.*"), "passage_profiles")
-    windows = rows.select("content", F.inline(F.arrays_zip("keys", "places"))).toDF("content", "key", "place")
+    windows = rows.select("content", F.explode("keys").alias("key"))
     shared = windows.groupBy("key").agg(F.min("content").alias("a"), F.max("content").alias("b")).filter("a <> b").select("key")
     shared = stored(shared, "passage_keys")  # joined as a table, so that Spark can split a frequent key
-    wanted = windows.join(shared, "key").groupBy("content").agg(F.collect_set(F.struct("key", "place")).alias("w"))
-    traces = rows.groupBy("content").agg(F.min(F.struct("doc_id", "trace")).alias("t"))
+    wanted = windows.join(shared, "key").groupBy("content").agg(F.collect_set("key").alias("wanted"))
+    firsts = rows.groupBy("content").agg(F.min("doc_id").alias("first"))
+    texts = rows.join(firsts, "content").filter("doc_id = first").dropDuplicates(["doc_id", "content"])
     around = stored(
-        wanted.join(traces, "content").select(
-            F.col("t.doc_id").alias("first"), "t.trace", F.col("w.key").alias("keys"), F.col("w.place").alias("places")
-        ).mapInPandas(_surroundings, "key long, first long, place long, around binary"), "passage_windows",
+        texts.join(wanted, "content").select("first", "trace", "keys", "places", "wanted").mapInPandas(
+            _surroundings, "key long, first long, place long, opens boolean, around binary"), "passage_windows",
     )
     originals = rows.groupBy("content").agg(F.min("doc_id").alias("kept_doc_id"))
     copies = rows.select("doc_id", "content", "words").filter(F.col("words") >= PASSAGE_WORDS).join(originals, "content").filter(
@@ -266,17 +324,13 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
 
 def merged(pieces: DataFrame) -> DataFrame:
     """Join overlapping and touching stretches of each document; the least ``kept_doc_id`` stands for a joined one."""
-    def add(done: Column, piece: Column) -> Column:
-        last = F.element_at(done, -1)
-        longer = F.struct(last["start_word"].alias("start_word"), F.greatest(last["end_word"], piece["end_word"]).alias("end_word"),
-                          F.least(last["kept_doc_id"], piece["kept_doc_id"]).alias("kept_doc_id"))
-        joins = (F.size(done) > 0) & (F.get(done, F.size(done) - 1)["end_word"] >= piece["start_word"])
-        return F.when(joins, F.concat(F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(0))), F.array(longer))).otherwise(F.concat(done, F.array(piece)))
-
-    span = F.struct("start_word", "end_word", "kept_doc_id")
-    sets = pieces.groupBy("doc_id").agg(F.sort_array(F.collect_set(span)).alias("s"))
-    none = F.slice("s", 1, 0)
-    return sets.select("doc_id", F.inline(F.aggregate("s", none, add)))
+    before = Window.partitionBy("doc_id").orderBy("start_word", "end_word")
+    reached = F.max("end_word").over(before.rowsBetween(Window.unboundedPreceding, -1))
+    spans = pieces.groupBy("doc_id", "start_word", "end_word").agg(F.min("kept_doc_id").alias("kept_doc_id"))
+    parted = spans.withColumn("_new", F.when(reached >= F.col("start_word"), 0).otherwise(1))
+    numbered_spans = parted.withColumn("_span", F.sum("_new").over(before.rowsBetween(Window.unboundedPreceding, 0)))
+    return numbered_spans.groupBy("doc_id", "_span").agg(
+        F.min("start_word").alias("start_word"), F.max("end_word").alias("end_word"), F.min("kept_doc_id").alias("kept_doc_id")).drop("_span")
 
 
 def without_words(text: str, starts: list[int], ends: list[int]) -> str:

@@ -100,8 +100,10 @@ def test_repeated_passages_are_found_and_cut(spark):
     assert passages.repeated_passages(df.limit(0)).count() == 0
 
 
-def test_passages_are_found_behind_partial_copies(spark, monkeypatch):
+@pytest.mark.parametrize("part", [4096, 3])
+def test_passages_are_found_behind_partial_copies(spark, monkeypatch, part):
     monkeypatch.setattr(passages, "BLOCK", 4)
+    monkeypatch.setattr(passages, "PART", part)
     draw, rows, expected = random.Random(9), [], {}
     for group in range(0, 600, 10):
         passage = words(draw, 50, 10**6)
@@ -112,6 +114,37 @@ def test_passages_are_found_behind_partial_copies(spark, monkeypatch):
     assert {r.doc_id: (r.start_word, r.end_word, r.kept_doc_id) for r in found} == expected
 
 
+def test_keys_stand_for_the_least_hashes_of_every_stretch():
+    draw = random.Random(10)
+    hashes = np.array([draw.randrange(1, 60) << 24 for _ in range(300)], "uint64")
+    places, starts = passages.compact_windows(hashes, 46)
+    for start in range(300 - 46 + 1):
+        assert places[np.searchsorted(starts, start, "right") - 1] == start + int(hashes[start:start + 46].argmin())
+
+
+def test_recall_of_edited_passages_against_all_pairs(spark):
+    draw, texts = random.Random(11), {}
+    for i in range(0, 800, 2):
+        passage = words(draw, draw.randint(50, 90), 10**6)
+        edited = list(passage)
+        if i % 4:
+            edited[draw.randrange(len(edited))] = "edited"
+        for doc_id, part in ((i, passage), (i + 1, edited)):
+            texts[doc_id] = words(draw, 40, 10**6) + part + words(draw, 40, 10**6)
+    shingles = {i: [tuple(t[at:at + 5]) for at in range(len(t) - 4)] for i, t in texts.items()}
+    stretches = {i: [frozenset(s[at:at + 46]) for at in range(len(s) - 45)] for i, s in shingles.items()}
+    owners = defaultdict(set)
+    for i, s in shingles.items():
+        for shingle in s:
+            owners[shingle].add(i)
+    pairs = {(a, b) for found in owners.values() for a in found for b in found if a < b}
+    similar = {b for a, b in pairs if any(100 * len(x & y) >= 80 * len(x | y) for x in stretches[a] for y in stretches[b])}
+    rows = [(i, " ".join(t), None, None, None) for i, t in texts.items()]
+    found = {r.doc_id for r in passages.repeated_passages(spark.createDataFrame(rows, COLUMNS)).collect()}
+    assert found <= similar and len(found) >= 0.95 * len(similar)
+    assert {i for i in similar if i % 4 == 1} <= found  # the exact ones
+
+
 def test_multiset_fingerprints(spark):
     rows = [("One.\nTwo.\nThree.", "Three.\nOne.\nTwo.", "Far away."), ("One.\nTwo.", "One.", None), (None, "", "x"), ("A. " * 40, "A. " * 40, "")]
     df = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id long, text string, edited_text string, next_text string")
