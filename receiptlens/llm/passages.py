@@ -24,6 +24,7 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -44,6 +45,7 @@ SHIFT = 3  # how many places inserted or deleted words may move a shingle
 COMMON = math.ceil(2 * LENGTH * SIMILARITY / (1 + SIMILARITY))  # shingles that similar stretches share at least
 BANDS = 3  # pairs of hash functions
 LEADERS = 4  # windows of a key that all others are compared with first
+CHARACTERS = 1 << 20  # of texts that are hashed as one
 PART = 4096  # windows of a key that meet in one task
 BLOCK = 512  # windows left over from such parts that are compared with as many others by one task
 TILE = 128  # and by one matrix product
@@ -52,6 +54,7 @@ PROFILE = T.StructType([
     T.StructField("words", T.LongType()), T.StructField("trace", T.BinaryType()),
     T.StructField("keys", T.ArrayType(T.LongType())), T.StructField("places", T.ArrayType(T.LongType())),
 ])
+WINDOW = "key long, part long, several boolean, leads boolean, first long, place long, last long, around binary"
 PIECE = "doc_id long, start_word long, end_word long, kept_doc_id long"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -94,47 +97,91 @@ def compact_windows(hashes: np.ndarray, length: int) -> tuple[np.ndarray, np.nda
     return starts + ((least[starts] & low).astype("int64") - starts & int(low)), starts
 
 
-def window_keys(shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Keys of all stretches of a passage's length, once for those that share both least hashes, and the first one's place."""
-    keys, places = [], []
+def window_keys(shingles: np.ndarray) -> np.ndarray:
+    """Rows of key, place, first and last start: stretches of a passage's length that share both least hashes of a band.
+
+    The place is that of the first of the two hashes.
+    """
+    rows = []
     for band in range(BANDS):
         (one, from_one), (two, from_two) = (compact_windows(_mixed(shingles, 2 * band + i), LENGTH) for i in (1, 2))
-        overlaps = np.union1d(from_one, from_two)
-        first = one[np.searchsorted(from_one, overlaps, "right") - 1]
-        second = two[np.searchsorted(from_two, overlaps, "right") - 1]
-        keys.append(_mixed(shingles[first] * np.uint64(0x100000001B3) + shingles[second], 2 * BANDS + 1 + band))
-        places.append(first)
-    return np.concatenate(keys).view("int64"), np.concatenate(places)
-
-
-def _profile(text: str) -> tuple[int, bytes, np.ndarray, np.ndarray]:
-    words = text.encode().lower().split()
-    shingles = shingle_hashes(words)
-    keys, places = window_keys(shingles)
-    trace = np.maximum(shingles & np.uint64(0xFFFF), np.uint64(1)).astype("<u2")
-    return len(words), trace.tobytes(), keys, places
+        starts = np.union1d(from_one, from_two)
+        first = one[np.searchsorted(from_one, starts, "right") - 1]
+        second = two[np.searchsorted(from_two, starts, "right") - 1]
+        keys = _mixed(shingles[first] * np.uint64(0x100000001B3) + shingles[second], 2 * BANDS + 1 + band)
+        rows.append([keys.view("int64"), first, starts, np.append(starts, len(shingles) - LENGTH + 1)[1:] - 1])
+    return np.concatenate(rows, axis=1)
+
+
+def _profiles(texts: list[str]) -> Iterator[tuple[int, bytes, np.ndarray, np.ndarray]]:
+    """Profiles of several texts, hashed as one; stretches that reach from one text into the next are left out."""
+    words = [text.encode().lower().split() for text in texts]
+    counts = np.array([len(w) for w in words])
+    begins = np.cumsum(counts) - counts
+    shingles = shingle_hashes(list(chain.from_iterable(words)))
+    keys, places, first, last = window_keys(shingles)
+    text = np.searchsorted(begins, places, "right") - 1
+    inside = np.maximum(first, begins[text]) <= np.minimum(last, begins[text] + counts[text] - PASSAGE_WORDS)
+    order = np.flatnonzero(inside)[np.argsort(text[inside], kind="stable")]
+    keys, places, text = keys[order], places[order] - begins[text[order]], text[order]
+    cuts = np.searchsorted(text, np.arange(1, len(texts)))
+    traces = np.maximum(shingles & np.uint64(0xFFFF), np.uint64(1)).astype("<u2")
+    for n, begin, k, p in zip(counts.tolist(), begins.tolist(), np.split(keys, cuts), np.split(places, cuts), strict=True):
+        yield n, traces[begin:begin + max(0, n - SHINGLE_WORDS + 1)].tobytes(), k, p
 
 
 @F.pandas_udf(PROFILE)
 def profile(texts: pd.Series) -> pd.DataFrame:
     """Word count, short shingle hashes in order, and the compact windows' keys and places."""
-    return pd.DataFrame([_profile(t or "") for t in texts], columns=PROFILE.names)
+    rows, some, size = [], [], 0
+    for text in texts:
+        some.append(text or "")
+        size += len(some[-1])
+        if size > CHARACTERS:
+            rows += _profiles(some)
+            some, size = [], 0
+    return pd.DataFrame([*rows, *(_profiles(some) if some else ())], columns=PROFILE.names)
 
 
 def _surroundings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The short hashes around each wanted place of each text, zero beyond its ends; ``opens`` marks a key's first place."""
+    """The short hashes around each wanted place of each text, zero beyond its ends, dealt to the parts of their key.
+
+    Where a text repeats itself, neighbouring places with the same surroundings are one row from ``place`` to ``last``.
+    The first document's first window of a key goes to all its parts.
+    """
+    edge = np.zeros(LENGTH - 1, "<u2")
     for batch in batches:
-        for first, trace, keys, places, wanted in zip(*(batch[c] for c in ("first", "trace", "keys", "places", "wanted")), strict=True):
-            chosen = np.isin(keys, wanted)
-            keys, places = keys[chosen], places[chosen]
-            edge = np.zeros(LENGTH - 1, "<u2")
-            padded = np.concatenate([edge, np.frombuffer(trace, "<u2"), edge])
-            opens = np.zeros(len(keys), bool)
-            opens[np.unique(keys, return_index=True)[1]] = True
-            for low in range(0, len(keys), PART):
-                at = slice(low, low + PART)
-                around = np.lib.stride_tricks.sliding_window_view(padded, AROUND)[places[at]]
-                yield pd.DataFrame({"key": keys[at], "first": first, "place": places[at], "opens": opens[at], "around": [row.tobytes() for row in around]})
+        if batch.empty:
+            continue
+        wanted, index = np.unique(np.concatenate(batch["wanted"].tolist()), return_index=True)
+        parts, lowest = (np.concatenate(batch[c].tolist())[index] for c in ("parts", "lowest"))
+        traces = [np.frombuffer(trace, "<u2") for trace in batch["trace"]]
+        flat = np.concatenate([edge, *chain.from_iterable((trace, edge) for trace in traces)])
+        lengths = np.array([len(trace) + len(edge) for trace in traces])
+        begins = np.cumsum(lengths) - lengths
+        text = np.repeat(np.arange(len(batch)), [len(k) for k in batch["keys"]])
+        keys, places = (np.concatenate(batch[c].tolist()) for c in ("keys", "places"))
+        at = np.searchsorted(wanted, keys).clip(max=len(wanted) - 1)
+        order = np.flatnonzero(wanted[at] == keys)
+        order = order[np.lexsort((places[order], keys[order], text[order]))]
+        text, keys, places, at = text[order], keys[order], places[order], at[order]
+        first = batch["first"].to_numpy()[text]
+        opens = np.concatenate([[True], (keys[1:] != keys[:-1]) | (text[1:] != text[:-1])])
+        for low in range(0, len(keys), PART):
+            rows = np.arange(low, min(low + PART, len(keys)))
+            around = np.lib.stride_tricks.sliding_window_view(flat, AROUND)[begins[text[rows]] + places[rows]]
+            again = ~opens[rows[1:]] & (places[rows[1:]] - places[rows[:-1]] <= LENGTH) & (around[1:] == around[:-1]).all(axis=1)
+            runs = np.flatnonzero(np.concatenate([[True], ~again]))
+            last = places[rows[np.append(runs[1:], len(rows)) - 1]]
+            rows, around = rows[runs], around[runs]
+            n, leads = parts[at[rows]].astype("int64"), first[rows] == lowest[at[rows]]
+            own = (_mixed((first[rows] * 31 + places[rows]).astype("uint64"), 1) % n.astype("uint64")).astype("int64")
+            times = np.where(leads & opens[rows], n, 1)
+            copy = np.repeat(np.arange(len(rows)), times)
+            part = np.where(times[copy] > 1, np.arange(len(copy)) - np.repeat(np.cumsum(times) - times, times), own[copy])
+            yield pd.DataFrame({
+                "key": keys[rows][copy], "part": part, "several": n[copy] > 1, "leads": leads[copy], "first": first[rows][copy],
+                "place": places[rows][copy], "last": last[copy], "around": np.array([a.tobytes() for a in around], object)[copy]})
 
 
 def similar_stretches(mine: np.ndarray, theirs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -204,8 +251,8 @@ def _matched_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 np.array([w["first"] for w in mine]), _arrays(w["around"] for w in mine),
                 np.array([first for first, _ in others]), _arrays(around for _, around in others),
             ):
-                place = mine[row]["place"]
-                pieces.append((mine[row]["first"], place + start, place + end + SHINGLE_WORDS, kept))
+                w = mine[row]
+                pieces.append((w["first"], w["place"] + start, w["last"] + end + SHINGLE_WORDS, kept))
         yield pd.DataFrame(pieces, columns=["doc_id", "start_word", "end_word", "kept_doc_id"])
 
 
@@ -228,10 +275,11 @@ def _whole_groups(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def _matched_parts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Pieces of windows that repeat one of an earlier document in the same part of their key.
 
-    Rows come by key, part and document. Of keys in several parts, windows without a match are returned too.
+    Rows come by key, part and document. Of keys in several parts, windows without a match are returned too, and
+    the different surroundings of the others.
     """
     for rows in _whole_groups(batches):
-        key, part, first, place = (rows[c].to_numpy() for c in ("key", "part", "first", "place"))
+        key, part, first, place, last = (rows[c].to_numpy() for c in ("key", "part", "first", "place", "last"))
         around = _arrays(rows["around"])
         begins = np.flatnonzero(np.concatenate([[True], (key[1:] != key[:-1]) | (part[1:] != part[:-1])]))
         ends = np.append(begins[1:], len(rows))
@@ -241,7 +289,7 @@ def _matched_parts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         def settle(mine: np.ndarray, kept: np.ndarray, start: np.ndarray, end: np.ndarray) -> None:
             settled[mine] = True
             found.append(pd.DataFrame({"doc_id": first[mine], "start_word": place[mine] + start,
-                                       "end_word": place[mine] + end + SHINGLE_WORDS, "kept_doc_id": kept}))
+                                       "end_word": last[mine] + end + SHINGLE_WORDS, "kept_doc_id": kept}))
 
         left = np.arange(len(rows))
         for turn in range(LEADERS):
@@ -259,36 +307,33 @@ def _matched_parts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             if matches:
                 at, kept, start, end = map(np.array, zip(*matches, strict=True))
                 settle(mine[at], kept, start, end)
-        open_rows = rows[~settled & (rows["parts"].to_numpy() > 1) & (first > rows["lowest"].to_numpy())]
         # Apart, as columns that are empty in some rows would turn ids to floats.
-        yield from (frame.assign(key=None, first=None, place=None, around=None) for frame in found)
-        yield open_rows[["key", "first", "place", "around"]].assign(doc_id=None, start_word=None, end_word=None, kept_doc_id=None)
+        yield from (frame.assign(key=None, settled=None, first=None, place=None, last=None, around=None) for frame in found)
+        some = rows.assign(settled=settled | rows["leads"])[rows["several"]]
+        some = some[~some["settled"] | ~some.duplicated(["key", "part", "around"])]
+        yield some[["key", "settled", "first", "place", "last", "around"]].assign(doc_id=None, start_word=None, end_word=None, kept_doc_id=None)
 
 
 def _pieces(windows: DataFrame) -> DataFrame:
     """Stretches around windows that repeat a passage of an earlier document with the same key."""
-    keys = windows.groupBy("key").agg(F.min("first").alias("lowest"), F.max("first").alias("latest"), F.count("*").alias("n"))
-    keys = keys.filter("lowest < latest").select("key", "lowest", F.ceil(F.col("n") / PART).cast("int").alias("parts"))
-    every = lambda n: F.sequence(F.lit(0), n - 1)
-    block = lambda n: F.pmod(F.xxhash64("first", "around"), n).cast("int")
-    # The first document's window stands in every part of a frequent key.
-    part = F.when(F.col("opens") & (F.col("first") == F.col("lowest")), every(F.col("parts"))).otherwise(F.array(block(F.col("parts"))))
-    dealt = windows.join(keys, "key").select("key", "parts", "lowest", "first", "place", "around", F.explode(part).alias("part"))
-    compared = stored(dealt.repartition("key", "part").sortWithinPartitions("key", "part", "first").mapInPandas(
-        _matched_parts, f"{PIECE}, key long, first long, place long, around binary"), "passage_matches")
-    found, rest = compared.filter("doc_id is not null").select("doc_id", "start_word", "end_word", "kept_doc_id"), compared.filter("doc_id is null")
+    compared = stored(windows.repartition("key", "part").sortWithinPartitions("key", "part", "first").mapInPandas(
+        _matched_parts, f"{PIECE}, key long, settled boolean, first long, place long, last long, around binary"), "passage_matches")
+    found = compared.filter("doc_id is not null").select("doc_id", "start_word", "end_word", "kept_doc_id")
+    several = compared.filter("doc_id is null").select("key", "settled", "first", "place", "last", "around")
 
     # Every block of windows still unsettled meets every block of the different surroundings with its key.
+    rest = several.filter("not settled")
     unsettled = rest.groupBy("key").agg(F.count("*").alias("n"), F.max("first").alias("latest"))
-    different = stored(windows.join(unsettled, "key").filter(F.col("first") < F.col("latest")).groupBy("key", "around").agg(
+    different = stored(several.join(unsettled, "key").filter(F.col("first") < F.col("latest")).groupBy("key", "around").agg(
         F.min("first").alias("first"), F.first("n").alias("n")), "passage_surroundings")
     blocks = lambda n: F.ceil(n / BLOCK).cast("int")
     sizes = stored(different.groupBy("key").agg(blocks(F.first("n")).alias("mine"), blocks(F.count("*")).alias("theirs")), "passage_blocks")
-    mine = rest.join(sizes, "key").select(
-        "key", block(F.col("mine")).alias("i"), F.explode(every(F.col("theirs"))).alias("j"), "first", "place", "around")
-    theirs = different.join(sizes, "key").select(
-        "key", F.explode(every(F.col("mine"))).alias("i"), block(F.col("theirs")).alias("j"), "first", F.lit(None).cast("bigint").alias("place"), "around")
-    met = mine.unionByName(theirs).groupBy("key", "i", "j").agg(F.collect_list(F.struct("first", "place", "around")).alias("windows"))
+    block = lambda n: F.pmod(F.xxhash64("first", "around"), n).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), n - 1))
+    no_place = [F.lit(None).cast("bigint").alias(c) for c in ("place", "last")]
+    mine = rest.join(sizes, "key").select("key", block(F.col("mine")).alias("i"), every(F.col("theirs")).alias("j"), "first", "place", "last", "around")
+    theirs = different.join(sizes, "key").select("key", every(F.col("mine")).alias("i"), block(F.col("theirs")).alias("j"), "first", *no_place, "around")
+    met = mine.unionByName(theirs).groupBy("key", "i", "j").agg(F.collect_list(F.struct("first", "place", "last", "around")).alias("windows"))
     return found.unionByName(met.select("windows").mapInPandas(_matched_blocks, PIECE))
 
 
@@ -302,24 +347,21 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
     repeat a ``doc_id`` with the same text are one document. Other columns are ignored.
     """
     text = F.coalesce("text", F.lit(""))
-    known = documents.filter(F.col("doc_id").isNotNull())
-    rows = stored(known.select("doc_id", F.xxhash64(text, F.sha2(text, 256)).alias("content"), profile(text).alias("p"))
-                  .select("doc_id", "content", "p.*"), "passage_profiles")
-    windows = rows.select("content", F.explode("keys").alias("key"))
-    shared = windows.groupBy("key").agg(F.min("content").alias("a"), F.max("content").alias("b")).filter("a <> b").select("key")
-    shared = stored(shared, "passage_keys")  # joined as a table, so that Spark can split a frequent key
-    wanted = windows.join(shared, "key").groupBy("content").agg(F.collect_set("key").alias("wanted"))
-    firsts = rows.groupBy("content").agg(F.min("doc_id").alias("first"))
-    texts = rows.join(firsts, "content").filter("doc_id = first").dropDuplicates(["doc_id", "content"])
-    around = stored(
-        texts.join(wanted, "content").select("first", "trace", "keys", "places", "wanted").mapInPandas(
-            _surroundings, "key long, first long, place long, opens boolean, around binary"), "passage_windows",
-    )
-    originals = rows.groupBy("content").agg(F.min("doc_id").alias("kept_doc_id"))
-    copies = rows.select("doc_id", "content", "words").filter(F.col("words") >= PASSAGE_WORDS).join(originals, "content").filter(
-        F.col("doc_id") != F.col("kept_doc_id")
-    ).select("doc_id", F.lit(0).cast("bigint").alias("start_word"), F.col("words").alias("end_word"), "kept_doc_id", F.lit(True).alias("whole"))
-    return merged(_pieces(around)).withColumn("whole", F.lit(False)).unionByName(copies.distinct())
+    known = documents.filter(F.col("doc_id").isNotNull()).select("doc_id", text.alias("text"), F.xxhash64(text, F.sha2(text, 256)).alias("content"))
+    firsts = stored(known.groupBy("content").agg(F.min("doc_id").alias("first")), "passage_contents")
+    originals = known.join(firsts, "content").filter(F.col("doc_id") == F.col("first")).dropDuplicates(["content"])
+    texts = stored(originals.select("first", "content", profile("text").alias("p")).select("first", "content", "p.*"), "passage_profiles")
+    windows = texts.select("first", F.explode("keys").alias("key"))
+    keys = windows.groupBy("key").agg(F.min("first").alias("lowest"), F.max("first").alias("latest"), F.count("*").alias("n"))
+    # Joined as a table, so that Spark can split a frequent key.
+    shared = stored(keys.filter("lowest < latest").select("key", "lowest", F.ceil(F.col("n") / PART).cast("int").alias("parts")), "passage_keys")
+    wanted = windows.join(shared, "key").groupBy("first").agg(F.collect_set(F.struct("key", "lowest", "parts")).alias("w"))
+    placed = texts.join(wanted, "first").select(
+        "first", "trace", "keys", "places", F.col("w.key").alias("wanted"), F.col("w.lowest").alias("lowest"), F.col("w.parts").alias("parts"))
+    copies = known.select("doc_id", "content").join(texts.filter(F.col("words") >= PASSAGE_WORDS).select("content", "first", "words"), "content").filter(
+        F.col("doc_id") != F.col("first")
+    ).select("doc_id", F.lit(0).cast("bigint").alias("start_word"), F.col("words").alias("end_word"), F.col("first").alias("kept_doc_id"), F.lit(True).alias("whole"))
+    return merged(_pieces(placed.mapInPandas(_surroundings, WINDOW))).withColumn("whole", F.lit(False)).unionByName(copies.distinct())
 
 
 def merged(pieces: DataFrame) -> DataFrame:
