@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from receiptlens.llm.storage import ROW, numbered, table, with_text
-from receiptlens.session import stored
+from receiptlens.session import delete_recorded, recorded_tables, stored
 
 SHINGLE_WORDS = 5
 PASSAGE_WORDS = 50
@@ -52,7 +52,7 @@ TILE = 128  # and by one matrix product
 
 PROFILE = T.StructType([
     T.StructField("words", T.LongType()), T.StructField("trace", T.BinaryType()),
-    T.StructField("keys", T.ArrayType(T.LongType())), T.StructField("places", T.ArrayType(T.LongType())),
+    T.StructField("keys", T.ArrayType(T.LongType())), T.StructField("places", T.ArrayType(T.IntegerType())),
 ])
 WINDOW = "key long, part long, several boolean, leads boolean, first long, place long, last long, around binary"
 PIECE = "doc_id long, start_word long, end_word long, kept_doc_id long"
@@ -123,7 +123,7 @@ def _profiles(texts: list[str]) -> Iterator[tuple[int, bytes, np.ndarray, np.nda
     text = np.searchsorted(begins, places, "right") - 1
     inside = np.maximum(first, begins[text]) <= np.minimum(last, begins[text] + counts[text] - PASSAGE_WORDS)
     order = np.flatnonzero(inside)[np.argsort(text[inside], kind="stable")]
-    keys, places, text = keys[order], places[order] - begins[text[order]], text[order]
+    keys, places, text = keys[order], (places[order] - begins[text[order]]).astype("int32"), text[order]
     cuts = np.searchsorted(text, np.arange(1, len(texts)))
     traces = np.maximum(shingles & np.uint64(0xFFFF), np.uint64(1)).astype("<u2")
     for n, begin, k, p in zip(counts.tolist(), begins.tolist(), np.split(keys, cuts), np.split(places, cuts), strict=True):
@@ -160,7 +160,7 @@ def _surroundings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         lengths = np.array([len(trace) + len(edge) for trace in traces])
         begins = np.cumsum(lengths) - lengths
         text = np.repeat(np.arange(len(batch)), [len(k) for k in batch["keys"]])
-        keys, places = (np.concatenate(batch[c].tolist()) for c in ("keys", "places"))
+        keys, places = (np.concatenate(batch[c].tolist()).astype("int64") for c in ("keys", "places"))
         at = np.searchsorted(wanted, keys).clip(max=len(wanted) - 1)
         order = np.flatnonzero(wanted[at] == keys)
         order = order[np.lexsort((places[order], keys[order], text[order]))]
@@ -348,9 +348,11 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
     """
     text = F.coalesce("text", F.lit(""))
     known = documents.filter(F.col("doc_id").isNotNull()).select("doc_id", text.alias("text"), F.xxhash64(text, F.sha2(text, 256)).alias("content"))
-    firsts = stored(known.groupBy("content").agg(F.min("doc_id").alias("first")), "passage_contents")
-    originals = known.join(firsts, "content").filter(F.col("doc_id") == F.col("first")).dropDuplicates(["content"])
-    texts = stored(originals.select("first", "content", profile("text").alias("p")).select("first", "content", "p.*"), "passage_profiles")
+    copied = stored(known.groupBy("content").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).filter("n > 1").drop("n"), "passage_copies")
+    originals = known.join(copied, "content", "left").filter(F.coalesce(F.col("first") == F.col("doc_id"), F.lit(True)))
+    profiles: list[str] = []
+    with recorded_tables(profiles):
+        texts = stored(originals.select(F.col("doc_id").alias("first"), "content", profile("text").alias("p")).select("first", "content", "p.*"), "passage_profiles")
     windows = texts.select("first", F.explode("keys").alias("key"))
     keys = windows.groupBy("key").agg(F.min("first").alias("lowest"), F.max("first").alias("latest"), F.count("*").alias("n"))
     # Joined as a table, so that Spark can split a frequent key.
@@ -358,10 +360,12 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
     wanted = windows.join(shared, "key").groupBy("first").agg(F.collect_set(F.struct("key", "lowest", "parts")).alias("w"))
     placed = texts.join(wanted, "first").select(
         "first", "trace", "keys", "places", F.col("w.key").alias("wanted"), F.col("w.lowest").alias("lowest"), F.col("w.parts").alias("parts"))
-    copies = known.select("doc_id", "content").join(texts.filter(F.col("words") >= PASSAGE_WORDS).select("content", "first", "words"), "content").filter(
-        F.col("doc_id") != F.col("first")
-    ).select("doc_id", F.lit(0).cast("bigint").alias("start_word"), F.col("words").alias("end_word"), F.col("first").alias("kept_doc_id"), F.lit(True).alias("whole"))
-    return merged(_pieces(placed.mapInPandas(_surroundings, WINDOW))).withColumn("whole", F.lit(False)).unionByName(copies.distinct())
+    lengths = stored(texts.filter(F.col("words") >= PASSAGE_WORDS).select("content", "words").join(copied, "content").distinct(), "passage_lengths")
+    copies = known.select("doc_id", "content").join(lengths, "content").filter(F.col("doc_id") != F.col("first")).select(
+        "doc_id", F.lit(0).cast("bigint").alias("start_word"), F.col("words").alias("end_word"), F.col("first").alias("kept_doc_id"), F.lit(True).alias("whole"))
+    pieces = _pieces(placed.mapInPandas(_surroundings, WINDOW))
+    delete_recorded(documents.sparkSession, profiles)  # the largest table; what follows reads only the stored matches
+    return merged(pieces).withColumn("whole", F.lit(False)).unionByName(copies.distinct())
 
 
 def merged(pieces: DataFrame) -> DataFrame:
