@@ -7,8 +7,8 @@ vectors: bounds from few, long segments rule out most pairs, finer segments rule
 and the survivors' inner products are computed exactly. Whatever a bound drops is below the
 k-th best score already found for that query, so the result equals that of comparing all.
 
-The queries are a stated part of the rows. Their blocks are sent to the blocks of vectors by a
-join on numbers dealt out beforehand, a block pair at a time, so memory is bounded by two blocks.
+The queries are a stated part of the rows. Their blocks meet the blocks of vectors by numbers dealt
+out beforehand, a pair of blocks at a time, so memory is bounded by two blocks and all cores take part.
 """
 
 from __future__ import annotations
@@ -24,8 +24,10 @@ from receiptlens.session import stored
 SCALE = 256
 QUERY_STEP = 50
 TOP = 5
-QUERY_BLOCK = 512
-VECTOR_BLOCK = 4096
+QUERY_BLOCK = 16384
+VECTOR_BLOCK = 8192
+AT_ONCE = 256  # queries compared with a block in one go
+MOST_TASKS = 2000
 RESOLUTIONS = (4, 16)
 FOUND = "query_id long, vec_id long, score long"
 
@@ -42,12 +44,11 @@ def whole_vectors(embeddings: DataFrame, scale: int = SCALE) -> DataFrame:
     return usable.select("vec_id", F.transform(value, lambda x: F.floor(x * scale)).alias("vector")).distinct()
 
 
-def _blocks(vectors: DataFrame, size: int) -> DataFrame:
-    """Vectors of one length gathered into blocks of about ``size`` rows."""
+def _dealt(vectors: DataFrame, size: int, name: str) -> DataFrame:
+    """Vectors with their ``width`` and the number of their block of about ``size`` rows of that width, as ``name``."""
     counts = vectors.groupBy(F.size("vector").alias("width")).agg(F.ceil(F.count(F.lit(1)) / size).alias("parts"))
-    dealt = vectors.withColumn("width", F.size("vector")).join(counts, "width")
-    part = F.pmod(F.xxhash64("vec_id"), F.col("parts"))
-    return dealt.groupBy("width", part.alias("part")).agg(F.collect_list(F.struct("vec_id", "vector")).alias("rows"))
+    dealt = vectors.withColumn("width", F.size("vector")).join(F.broadcast(counts), "width")
+    return dealt.withColumn(name, F.pmod(F.xxhash64("vec_id"), F.col("parts")))
 
 
 def _features(rows: np.ndarray, segments: int) -> np.ndarray:
@@ -58,39 +59,56 @@ def _features(rows: np.ndarray, segments: int) -> np.ndarray:
     return np.concatenate([mean, deviation], axis=1)
 
 
-def _exact(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Row by row inner products of whole numbers, without rounding."""
-    largest = float(np.abs(a).max(initial=0)) * float(np.abs(b).max(initial=0)) * a.shape[1]
-    if largest < 2**53:
-        return np.einsum("ij,ij->i", a, b).astype("int64")
-    return np.einsum("ij,ij->i", a.astype("int64"), b.astype("int64"))
+def _number_type(queries: np.ndarray, vectors: np.ndarray) -> type:
+    """The fastest type that holds inner products of these whole numbers, and their partial sums, without rounding."""
+    largest = np.linalg.norm(queries, axis=1).max(initial=0) * np.linalg.norm(vectors, axis=1).max(initial=0)
+    return np.float32 if largest < 2**23 else np.float64 if largest < 2**52 else np.int64
 
 
 def best_in_block(
     query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, top: int = TOP
-) -> list[tuple[int, int, int]]:
-    """Each query's ``top`` best vectors of a block, ties to smaller ids, never its own."""
-    slack = 1 + 1e-9 * np.outer(np.linalg.norm(queries, axis=1), np.linalg.norm(vectors, axis=1))
-    levels = [_features(queries, n) @ _features(vectors, n).T + slack for n in RESOLUTIONS[:1]]
-    bound = np.where(query_ids[:, None] == ids[None, :], -np.inf, levels[0])
-    fine_queries, fine_vectors = _features(queries, RESOLUTIONS[1]), _features(vectors, RESOLUTIONS[1])
-    first = min(4 * top, len(ids))
-    promising = np.argpartition(-bound, first - 1, axis=1)[:, :first]
-    found = []
-    for q, near in enumerate(promising):
-        near = near[bound[q, near] > -np.inf]
-        sure = _exact(np.broadcast_to(queries[q], (len(near), queries.shape[1])), vectors[near])
-        least = np.partition(sure, -top)[-top] if len(sure) >= top else -np.inf
-        left = np.flatnonzero((bound[q] >= least) & (bound[q] > -np.inf))
-        left = left[fine_vectors[left] @ fine_queries[q] + slack[q, left] >= least]
-        scores = _exact(np.broadcast_to(queries[q], (len(left), queries.shape[1])), vectors[left])
-        best = np.lexsort((ids[left], -scores))[:top]
-        found.extend((int(query_ids[q]), int(ids[left[i]]), int(scores[i])) for i in best)
+) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Each query's ``top`` best vectors of a block, ties to smaller ids, never its own.
+
+    ``ids`` ascend. Returns query ids, ids and scores in parts. Queries are bounded and compared many at a time.
+    """
+    number = _number_type(queries, vectors)
+    real, error = (np.float32, 1e-5) if number is np.float32 else (np.float64, 1e-9)
+    none = np.iinfo(number).min if number is np.int64 else -np.inf
+    coarse, fine = ((_features(queries, n).astype(real), _features(vectors, n).astype(real).T) for n in RESOLUTIONS)
+    slack = 1 + error * np.linalg.norm(queries, axis=1) * np.linalg.norm(vectors, axis=1).max()
+    asked, given = queries.astype(number), vectors.astype(number)
+    first, found = min(4 * top, len(ids)), []
+    for part in (slice(i, i + AT_ONCE) for i in range(0, len(queries), AT_ONCE)):
+        own = np.nonzero(query_ids[part, None] == ids)
+        bound = coarse[0][part] @ coarse[1]
+        bound[own] = -np.inf
+        row = np.arange(len(bound))
+        # The exact scores of the most promising vectors are what all others must reach.
+        promising = np.argpartition(bound, len(ids) - first, axis=1)[:, -first:]
+        sure = np.einsum("qd,qpd->qp", asked[part], given[promising]).astype("float64")
+        sure[np.take_along_axis(bound, promising, axis=1) == -np.inf] = -np.inf
+        least = np.partition(sure, -top, axis=1)[:, -top] if first >= top else np.full(len(bound), -np.inf)
+        least = (least - slack[part]).astype(real)[:, None]
+        some = np.flatnonzero((bound >= least).any(axis=0))
+        some = some[(fine[0][part] @ fine[1][:, some] >= least).any(axis=0)]
+        scores = asked[part] @ given[some].T
+        place = np.full(len(ids), -1)
+        place[some] = np.arange(len(some))
+        mine = place[own[1]] >= 0
+        scores[own[0][mine], place[own[1][mine]]] = none
+        for _ in range(min(top, len(some))):
+            best = scores.argmax(axis=1)  # the first of equal ones, so that with the smallest id
+            score = scores[row, best]
+            there = score > none
+            found.append((query_ids[part][there], ids[some[best[there]]], score[there].astype("int64")))
+            scores[row, best] = none
     return found
 
 
-def _matrix(rows: list) -> tuple[np.ndarray, np.ndarray]:
-    return np.array([r["vec_id"] for r in rows], "int64"), np.array([r["vector"] for r in rows], "float64")
+def _matrix(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    rows = rows.sort_values("vec_id")
+    return rows["vec_id"].to_numpy("int64"), np.stack(rows["vector"].to_numpy()).astype("float64")
 
 
 def exact_top_k(embeddings: DataFrame, query_step: int = QUERY_STEP, top: int = TOP) -> DataFrame:
@@ -102,19 +120,25 @@ def exact_top_k(embeddings: DataFrame, query_step: int = QUERY_STEP, top: int =
     with those of their own length. Other columns are ignored.
     """
     vectors = stored(whole_vectors(embeddings), "top_k_vectors")
-    blocks = _blocks(vectors, VECTOR_BLOCK)
-    queries = stored(_blocks(vectors.filter(F.col("vec_id") % query_step == 0), QUERY_BLOCK), "top_k_queries")
-    numbers = queries.groupBy("width").agg(F.collect_list("part").alias("parts"))
-    pairs = blocks.join(numbers, "width").select("width", "rows", F.explode("parts").alias("query_part"))
-    asked = queries.select("width", F.col("part").alias("query_part"), F.col("rows").alias("asked"))
-
-    def search(batches):
-        for batch in batches:
-            for rows, wanted in zip(batch["rows"], batch["asked"], strict=True):
-                found = best_in_block(*_matrix(wanted), *_matrix(rows), top)
-                yield pd.DataFrame(found, columns=["query_id", "vec_id", "score"])
-
-    found = pairs.join(asked, ["width", "query_part"]).select("rows", "asked").mapInPandas(search, FOUND)
+    blocks = _dealt(vectors, VECTOR_BLOCK, "part")
+    queries = _dealt(vectors.filter(F.col("vec_id") % query_step == 0), QUERY_BLOCK, "query_part")
+    # Every block of queries meets every block of vectors of its width.
+    meetings = stored(
+        blocks.select("width", "part").distinct().join(queries.select("width", "query_part").distinct(), "width"), "top_k_meetings")
+    key = ["width", "part", "query_part"]
+    # Little data means much work here, so the number of tasks follows the meetings.
+    tasks = max(1, min(MOST_TASKS, 4 * meetings.count()))
+
+    def met(rows: DataFrame, at: str) -> DataFrame:
+        columns = [F.col(c).alias(c) for c in (*key, "vec_id", "vector")]  # both sides come from one table
+        return rows.join(F.broadcast(meetings), ["width", at]).select(columns).repartition(tasks, *key)
+
+    def search(asked: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
+        found = best_in_block(*_matrix(asked), *_matrix(rows), top) if len(asked) and len(rows) else []
+        columns = ("query_id", "vec_id", "score")
+        return pd.DataFrame({c: np.concatenate([np.array([], "int64"), *(f[i] for f in found)]) for i, c in enumerate(columns)})
+
+    found = met(queries, "query_part").groupBy(*key).cogroup(met(blocks, "part").groupBy(*key)).applyInPandas(search, FOUND)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).filter(F.col("rank") <= top).select("query_id", "rank", "vec_id", "score")
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import io
 import random
 
+import numpy as np
 import pytest
 import zstandard
 
@@ -126,3 +127,24 @@ def test_top_k_equals_comparing_all(spark, monkeypatch, block):
         scores = sorted((-sum(a * b for a, b in zip(whole[q], v, strict=True)), i) for i, v in whole.items() if i != q)
         expected += [(q, rank, i, -s) for rank, (s, i) in enumerate(scores[:5], 1)]
     assert sorted(map(tuple, got.collect())) == sorted(expected)
+
+
+@pytest.mark.parametrize("size", [10, 10**5, 10**8])
+def test_best_in_block_is_exact_for_whole_numbers_of_any_size(size):
+    draw = np.random.default_rng(3)
+    vectors = draw.integers(-size, size, (300, 6))
+    vectors[40:90] = vectors[40]  # many equal scores
+    ids = np.arange(300) * 2
+    found = [np.concatenate(c) for c in zip(*top_k.best_in_block(ids[::3], vectors[::3].astype("float64"), ids, vectors.astype("float64"), 5), strict=True)]
+    scores = vectors @ vectors.T
+    expected = [(ids[q], ids[i], scores[q, i]) for q in range(0, 300, 3) for i in sorted(set(range(300)) - {q}, key=lambda i: (-scores[q, i], i))[:5]]
+    assert sorted(zip(*found, strict=True)) == sorted(expected)
+
+
+def test_top_k_search_runs_in_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(top_k, "VECTOR_BLOCK", 16)
+    vectors = spark.range(400).selectExpr("id AS vec_id", "array(id / 400, 1 - id / 400) AS embedding")
+    found = top_k.exact_top_k(vectors)
+    # Adaptive execution joins partitions by their bytes, unless their number is given.
+    assert "REPARTITION_BY_NUM" in found._jdf.queryExecution().toString()
+    assert found.count() == 8 * 5
