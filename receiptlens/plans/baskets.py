@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from receiptlens.functions.dates import require_utc
 from receiptlens.operators import relational as R
 from receiptlens.operators.graph import connected_components
-from receiptlens.session import stored
+from receiptlens.session import dealt, stored
 from receiptlens.sources.tables import Star, load_star
 
 
@@ -37,12 +37,14 @@ def duplicate_purchase_claims(star: Star) -> DataFrame:
     take no part. ``purchase_id`` is the smallest receipt id of the purchase, ``claims``
     and ``users`` its numbers of claims and of distinct users.
     """
-    claims = star.receipts.select("receipt_id", "user_id", "purchaseDate").dropna().distinct()
-    items = star.items.select("receipt_id", "barcode", "transaction_amount").distinct()
+    lines = star.items.count()
+    claims = dealt(star.receipts.select("receipt_id", "user_id", "purchaseDate").dropna(), lines, "receipt_id").distinct()
+    items = dealt(star.items.select("receipt_id", "barcode", "transaction_amount"), lines, "receipt_id").distinct()
     pair = F.to_json(F.struct("barcode", "transaction_amount"))
     baskets = items.groupBy("receipt_id").agg(*_set_digest(pair))
     purchase = ["purchaseDate", *[c for c in baskets.columns if c != "receipt_id"]]
     claimed = stored(claims.join(baskets, "receipt_id"), "purchase_claims")
+    claimed = dealt(claimed, claimed.count(), *purchase)
     repeated = claimed.groupBy(*purchase).agg(
         F.min("receipt_id").alias("purchase_id"),
         F.count(F.lit(1)).alias("claims"),

@@ -16,6 +16,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+ROWS_PER_TASK = 250_000
 _OWNERS: list[list[str]] = []  # lists that take the paths of stored tables, the innermost last
 
 
@@ -60,6 +61,16 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def dealt(df: DataFrame, rows: int, *keys: str) -> DataFrame:
+    """``df`` dealt by ``keys`` into as many tasks as keep about ``ROWS_PER_TASK`` of ``rows`` each.
+
+    Adaptive execution sizes tasks by compressed bytes, so one task may get many millions of short
+    rows. A stated number keeps the memory of a task the same however large the tables are, and
+    groupings and joins by exactly these keys need no further shuffle.
+    """
+    return df.repartition(max(1, -(-rows // ROWS_PER_TASK)), *keys)
+
+
 @contextmanager
 def recorded_tables(owner: list[str]) -> Iterator[None]:
     """Add the paths of all tables that ``stored`` writes in this block to ``owner``."""

@@ -7,6 +7,7 @@ from decimal import Decimal
 
 import pytest
 
+from receiptlens import session
 from receiptlens.plans import baskets, history
 from receiptlens.plans import exports as E
 from receiptlens.sources.tables import Star
@@ -36,6 +37,15 @@ def test_duplicate_claims_need_the_same_time_and_the_whole_basket(spark):
     assert rows == {(1, "u", T1, 1, 2, 2), (2, "v", T1, 1, 2, 2), (6, "w", T3, 6, 2, 2), (6, "x", T3, 6, 2, 2)}
 
 
+def test_tasks_for_claims_grow_with_the_item_lines(spark, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 4)
+    rows = [(i, f"u{i % 7}", T1 if i % 2 else T2) for i in range(40)]
+    star = _star(spark, rows, [(i, str(i // 4), None) for i in range(40)])
+    claims = baskets.duplicate_purchase_claims(star)
+    assert "hashpartitioning(purchaseDate" in (plan := claims._jdf.queryExecution().toString()) and ", 10), REPARTITION_BY_NUM" in plan
+    assert {(r.receipt_id, r.purchase_id, r.claims) for r in claims.collect()} == {(i, i // 4 * 4 + i % 2, 2) for i in range(40)}
+
+
 def test_brand_pairs_come_from_different_items(spark):
     star = _star(
         spark,
