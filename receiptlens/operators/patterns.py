@@ -11,8 +11,9 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from receiptlens.session import stored
+from receiptlens.session import dealt, stored
 
 
 def _with_choice(taken: Column, choices: Column) -> Column:
@@ -30,10 +31,11 @@ def frequent_sets(holdings: DataFrame, least: int, smallest: int = 1) -> DataFra
     a set is only held if all its items can have one.
     """
     common = holdings.groupBy("item").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= least)
-    baskets = holdings.join(common, "item", "left_semi").groupBy("holder").agg(
+    baskets = dealt(holdings.join(common, "item", "left_semi"), holdings.count(), "holder").groupBy("holder").agg(
         F.array_sort(F.collect_list(F.struct("item", "choices"))).alias("rest"))
-    none = F.array().cast("array<string>")
-    level = baskets.groupBy("rest").agg(F.count(F.lit(1)).alias("n")).select(none.alias("items"), F.array(none).alias("taken"), "rest", "n")
+    none = F.array().cast(ArrayType(holdings.schema["item"].dataType))
+    untaken = F.array(F.array().cast("array<string>"))
+    level = baskets.groupBy("rest").agg(F.count(F.lit(1)).alias("n")).select(none.alias("items"), untaken.alias("taken"), "rest", "n")
     found, size = [], 0
     while True:
         # Each set takes every item after its last one in turn; baskets with the same items to come are folded.
@@ -49,7 +51,7 @@ def frequent_sets(holdings: DataFrame, least: int, smallest: int = 1) -> DataFra
             found.append(counts)
         if counts.isEmpty():
             return reduce(DataFrame.unionByName, found) if found else counts
-        level = grown.filter(F.size("rest") > 0).join(counts, "items", "left_semi")
+        level = dealt(grown.filter(F.size("rest") > 0).join(counts, "items", "left_semi"), grown.count(), "items", "rest")
 
 
 def frequent_sequences(events: DataFrame, gap: int, least: int) -> DataFrame:

@@ -12,7 +12,7 @@ from receiptlens.functions.dates import require_utc
 from receiptlens.operators import relational as R
 from receiptlens.operators.patterns import frequent_sequences, frequent_sets
 from receiptlens.operators.similarity import most_similar_sets
-from receiptlens.session import stored
+from receiptlens.session import dealt, stored
 from receiptlens.sources.tables import Star, load_star
 
 SET_SHARE = 0.002
@@ -27,6 +27,19 @@ def _least(share: float, total: int) -> int:
     return max(1, math.ceil(Decimal(str(share)) * total))
 
 
+def _numbered(values: DataFrame, number: str) -> DataFrame:
+    """The distinct rows of ``values`` with a ``number`` each, to shuffle in place of long texts."""
+    return stored(values.distinct().withColumn(number, F.monotonically_increasing_id()), "numbered_values")
+
+
+def _with_names(found: DataFrame, brands: DataFrame, in_order: bool) -> DataFrame:
+    """``found`` with the names of its ``items`` as ``brands``: as they follow each other, or in code point order."""
+    place = F.col("at") if in_order else F.lit(0)
+    named = found.select("items", "holders", F.posexplode("items").alias("at", "item")).join(brands, "item")
+    names = F.array_sort(F.collect_list(F.struct(place.alias("place"), "BrandName"))).getField("BrandName")
+    return named.groupBy("items", "holders").agg(names.alias("brands"))
+
+
 def brand_sets_bought_together(star: Star, min_share: float = SET_SHARE) -> DataFrame:
     """Sets of three or more brands that at least ``min_share`` of the receipts naming any brand hold together.
 
@@ -35,19 +48,22 @@ def brand_sets_bought_together(star: Star, min_share: float = SET_SHARE) -> Data
     """
     names = R.brand_names(star.brand).dropna().distinct()
     listed = names.groupBy("barcode").agg(F.count(F.lit(1)).alias("names"))
-    scanned = star.receipts.select("receipt_id").distinct()
-    bought = star.items.select("receipt_id", "barcode").dropna().distinct().join(scanned, "receipt_id", "left_semi")
-    several = F.col("names") > 1
+    brands = _numbered(names.select("BrandName"), "item")
     # Only a brand whose items on the receipt all have other names too competes for them.
+    known = names.join(listed, "barcode").join(brands, "BrandName").select("barcode", "item", F.when(F.col("names") > 1, F.col("barcode")).alias("choice"))
+    bought = star.items.select("receipt_id", "barcode").dropna().join(known, "barcode").select("receipt_id", "item", "choice")
+    lines = star.items.count()
+    scanned = dealt(star.receipts.select("receipt_id"), lines, "receipt_id")
     held = stored(
-        bought.join(names.join(listed, "barcode"), "barcode").groupBy(F.col("receipt_id").alias("holder"), F.col("BrandName").alias("item")).agg(
-            F.every(several).alias("competes"), F.array_sort(F.collect_set(F.when(several, F.col("barcode")))).alias("choices")
+        dealt(bought, lines, "receipt_id").join(scanned, "receipt_id", "left_semi").groupBy(F.col("receipt_id").alias("holder"), "item").agg(
+            F.every(F.col("choice").isNotNull()).alias("competes"), F.array_sort(F.collect_set("choice")).alias("choices")
         ).select("holder", "item", F.when(F.col("competes"), F.col("choices")).alias("choices")),
         "brands_of_receipts",
     )
     receipts = held.select(F.count_distinct("holder")).first()[0]
     sets = frequent_sets(held, _least(min_share, receipts), smallest=3)
-    return sets.select(F.col("items").alias("brands"), F.col("holders").alias("receipts_together"), (F.col("holders") / F.lit(receipts)).alias("share"))
+    sets = _with_names(sets, brands, in_order=False)
+    return sets.select("brands", F.col("holders").alias("receipts_together"), (F.col("holders") / F.lit(receipts)).alias("share"))
 
 
 def brand_sets_bought_together_job(spark: SparkSession, base_dir: str) -> DataFrame:

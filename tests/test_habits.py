@@ -8,6 +8,8 @@ from itertools import combinations, permutations, product
 
 import pytest
 
+from receiptlens import session
+from receiptlens.operators import patterns
 from receiptlens.operators.similarity import most_similar_sets
 from receiptlens.plans import habits
 from receiptlens.sources.tables import Star
@@ -88,6 +90,15 @@ def test_sequences_need_a_later_scan_within_the_gap(spark):
     assert sorted(r.brands for r in habits.brand_purchase_sequences(star).collect()) == [["A", "B"], ["D", "B"]]
 
 
+def test_sets_are_the_same_in_many_tasks(spark, monkeypatch):
+    star = _star(spark, *_made_up(2))
+    once = sorted(map(str, habits.brand_sets_bought_together(star, 0.1).collect()))
+    dealt, tasks = patterns.dealt, []
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 10)
+    monkeypatch.setattr(patterns, "dealt", lambda df, rows, *keys: tasks.append(rows) or dealt(df, rows, *keys))
+    assert sorted(map(str, habits.brand_sets_bought_together(star, 0.1).collect())) == once and max(tasks) > 10
+
+
 def test_no_rows_give_no_patterns(spark):
     star = _star(spark, [], [], [])
     assert habits.brand_sets_bought_together(star).collect() == habits.brand_purchase_sequences(star).collect() == []
