@@ -65,8 +65,8 @@ def frequent_sequences(events: DataFrame, gap: int, least: int) -> DataFrame:
     all, and a holder with very many events spreads over the slots.
     """
     at, slot = F.col("at"), ((F.col("at") - F.pmod("at", F.lit(gap))) / gap).cast("long")
-    common = events.groupBy("item").agg(F.count_distinct("holder").alias("n")).filter(F.col("n") >= least)
-    events = stored(events.select("holder", "item", "at", slot.alias("slot")).distinct().join(common, "item", "left_semi"), "sequence_events")
+    common = stored(events.groupBy("item").agg(F.count_distinct("holder").alias("n")).filter(F.col("n") >= least), "sequence_items")
+    events = events.select("holder", "item", "at", slot.alias("slot")).join(common, "item", "left_semi")
     ends = events.groupBy("holder", "slot", F.array("item").alias("items")).agg(F.min(at).alias("first"), F.max(at).alias("last"))
     found = []
     while True:

@@ -77,13 +77,16 @@ def brand_purchase_sequences(star: Star, gap_days: int = SEQUENCE_DAYS, min_shar
     other purchases may lie between, and a brand may recur.
     """
     names = R.brand_names(star.brand).dropna().distinct()
-    named = star.items.select("receipt_id", "barcode").dropna().distinct().join(names, "barcode").select("receipt_id", "BrandName").distinct()
-    scans = star.receipts.select("receipt_id", "user_id", "dateScanned").dropna().distinct()
-    events = stored(scans.join(named, "receipt_id").select(
-        F.col("user_id").alias("holder"), F.col("BrandName").alias("item"), F.unix_micros("dateScanned").alias("at")).distinct(), "brand_purchases")
+    brands = _numbered(names.select("BrandName"), "item")
+    known = names.join(brands, "BrandName").select("barcode", "item")
+    named = star.items.select("receipt_id", "barcode").dropna().join(known, "barcode").select("receipt_id", "item").distinct()
+    scans = star.receipts.select("receipt_id", "user_id", "dateScanned").dropna()
+    users = _numbered(scans.select("user_id"), "holder")
+    scans = scans.join(users, "user_id").select("receipt_id", "holder", F.unix_micros("dateScanned").alias("at"))
+    events = stored(scans.join(named, "receipt_id").select("holder", "item", "at").distinct(), "brand_purchases")
     buyers = events.select(F.count_distinct("holder")).first()[0]
-    found = frequent_sequences(events, gap_days * 86_400_000_000, _least(min_share, buyers))
-    return found.select(F.col("items").alias("brands"), F.col("holders").alias("users"), (F.col("holders") / F.lit(buyers)).alias("share"))
+    found = _with_names(frequent_sequences(events, gap_days * 86_400_000_000, _least(min_share, buyers)), brands, in_order=True)
+    return found.select("brands", F.col("holders").alias("users"), (F.col("holders") / F.lit(buyers)).alias("share"))
 
 
 def brand_purchase_sequences_job(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -90,6 +90,15 @@ def test_sequences_need_a_later_scan_within_the_gap(spark):
     assert sorted(r.brands for r in habits.brand_purchase_sequences(star).collect()) == [["A", "B"], ["D", "B"]]
 
 
+@pytest.mark.parametrize(("job", "operator"), [("brand_purchase_sequences", "frequent_sequences"), ("brand_sets_bought_together", "frequent_sets")])
+def test_patterns_grow_from_numbers_instead_of_names(spark, monkeypatch, job, operator):
+    given, plain = [], getattr(habits, operator)
+    monkeypatch.setattr(habits, operator, lambda rows, *a, **k: given.append(rows) or plain(rows, *a, **k))
+    getattr(habits, job)(_star(spark, *_made_up(1)))
+    types = dict(given[0].dtypes)
+    assert (types["holder"], types["item"]) == ("bigint", "bigint")
+
+
 def test_sets_are_the_same_in_many_tasks(spark, monkeypatch):
     star = _star(spark, *_made_up(2))
     once = sorted(map(str, habits.brand_sets_bought_together(star, 0.1).collect()))
