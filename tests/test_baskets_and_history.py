@@ -115,3 +115,13 @@ def test_linked_accounts_reach_over_other_users(spark):
     df = spark.createDataFrame(rows, "receipt_id long, user_id string, purchaseDate timestamp, purchase_id long, claims long, users long")
     got = sorted(map(tuple, baskets.linked_user_accounts(df).collect()))
     assert got == [("a", "a", 3, 1), ("b", "a", 3, 2), ("d", "a", 3, 1), ("y", "y", 2, 1), ("z", "y", 2, 1)]
+
+
+def test_linked_accounts_are_whole_when_claims_are_dealt_into_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 3)
+    # User i shares one purchase with user i + 1, so that all ten are one group.
+    rows = [(10 * i + j, f"u{i + j}", datetime(2021, 1, 1 + i)) for i in range(9) for j in (0, 1)]
+    claims = baskets.duplicate_purchase_claims(_star(spark, rows, [(r[0], "a", None) for r in rows]))
+    assert ", 6), REPARTITION_BY_NUM" in claims._jdf.queryExecution().toString()
+    got = sorted(map(tuple, baskets.linked_user_accounts(claims).collect()))
+    assert got == [(f"u{i}", "u0", 10, 1 if i in (0, 9) else 2) for i in range(10)]
