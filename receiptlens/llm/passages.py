@@ -153,18 +153,14 @@ def _surroundings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         if batch.empty:
             continue
-        wanted, index = np.unique(np.concatenate(batch["wanted"].tolist()), return_index=True)
-        parts, lowest = (np.concatenate(batch[c].tolist())[index] for c in ("parts", "lowest"))
         traces = [np.frombuffer(trace, "<u2") for trace in batch["trace"]]
         flat = np.concatenate([edge, *chain.from_iterable((trace, edge) for trace in traces)])
         lengths = np.array([len(trace) + len(edge) for trace in traces])
         begins = np.cumsum(lengths) - lengths
         text = np.repeat(np.arange(len(batch)), [len(k) for k in batch["keys"]])
-        keys, places = (np.concatenate(batch[c].tolist()).astype("int64") for c in ("keys", "places"))
-        at = np.searchsorted(wanted, keys).clip(max=len(wanted) - 1)
-        order = np.flatnonzero(wanted[at] == keys)
-        order = order[np.lexsort((places[order], keys[order], text[order]))]
-        text, keys, places, at = text[order], keys[order], places[order], at[order]
+        keys, places, lowest, parts = (np.concatenate(batch[c].tolist()).astype("int64") for c in ("keys", "places", "lowest", "parts"))
+        order = np.lexsort((places, keys, text))
+        text, keys, places, lowest, parts = text[order], keys[order], places[order], lowest[order], parts[order]
         first = batch["first"].to_numpy()[text]
         opens = np.concatenate([[True], (keys[1:] != keys[:-1]) | (text[1:] != text[:-1])])
         for low in range(0, len(keys), PART):
@@ -174,7 +170,7 @@ def _surroundings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             runs = np.flatnonzero(np.concatenate([[True], ~again]))
             last = places[rows[np.append(runs[1:], len(rows)) - 1]]
             rows, around = rows[runs], around[runs]
-            n, leads = parts[at[rows]].astype("int64"), first[rows] == lowest[at[rows]]
+            n, leads = parts[rows], first[rows] == lowest[rows]
             own = (_mixed((first[rows] * 31 + places[rows]).astype("uint64"), 1) % n.astype("uint64")).astype("int64")
             times = np.where(leads & opens[rows], n, 1)
             copy = np.repeat(np.arange(len(rows)), times)
@@ -352,19 +348,21 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
     originals = known.join(copied, "content", "left").filter(F.coalesce(F.col("first") == F.col("doc_id"), F.lit(True)))
     profiles: list[str] = []
     with recorded_tables(profiles):
-        texts = stored(originals.select(F.col("doc_id").alias("first"), "content", profile("text").alias("p")).select("first", "content", "p.*"), "passage_profiles")
-    windows = texts.select("first", F.explode("keys").alias("key"))
-    keys = windows.groupBy("key").agg(F.min("first").alias("lowest"), F.max("first").alias("latest"), F.count("*").alias("n"))
+        texts = originals.select(F.col("doc_id").alias("first"), "content", profile("text").alias("p")).select("first", "content", "p.*")
+        texts = stored(texts.withColumn(ROW, F.monotonically_increasing_id()), "passage_profiles")
+    keys = texts.select("first", F.explode("keys").alias("key")).groupBy("key").agg(F.min("first").alias("lowest"), F.max("first").alias("latest"), F.count("*").alias("n"))
     # Joined as a table, so that Spark can split a frequent key.
     shared = stored(keys.filter("lowest < latest").select("key", "lowest", F.ceil(F.col("n") / PART).cast("int").alias("parts")), "passage_keys")
-    wanted = windows.join(shared, "key").groupBy("first").agg(F.collect_set(F.struct("key", "lowest", "parts")).alias("w"))
-    placed = texts.join(wanted, "first").select(
-        "first", "trace", "keys", "places", F.col("w.key").alias("wanted"), F.col("w.lowest").alias("lowest"), F.col("w.parts").alias("parts"))
+    windows = texts.select(ROW, F.inline(F.arrays_zip(F.col("keys").alias("key"), F.col("places").alias("place"))))
+    wanted = windows.join(shared, "key").groupBy(ROW).agg(F.collect_list(F.struct("key", "place", "lowest", "parts")).alias("w"))
+    placed = stored(texts.select(ROW, "first", "trace").join(wanted, ROW).select(
+        "first", "trace", F.col("w.key").alias("keys"), F.col("w.place").alias("places"), F.col("w.lowest").alias("lowest"), F.col("w.parts").alias("parts"),
+    ), "passage_windows")
     lengths = stored(texts.filter(F.col("words") >= PASSAGE_WORDS).select("content", "words").join(copied, "content").distinct(), "passage_lengths")
     copies = known.select("doc_id", "content").join(lengths, "content").filter(F.col("doc_id") != F.col("first")).select(
         "doc_id", F.lit(0).cast("bigint").alias("start_word"), F.col("words").alias("end_word"), F.col("first").alias("kept_doc_id"), F.lit(True).alias("whole"))
+    delete_recorded(documents.sparkSession, profiles)  # the largest table; the surroundings need only the shared windows
     pieces = _pieces(placed.mapInPandas(_surroundings, WINDOW))
-    delete_recorded(documents.sparkSession, profiles)  # the largest table; what follows reads only the stored matches
     return merged(pieces).withColumn("whole", F.lit(False)).unionByName(copies.distinct())
 
 

@@ -16,6 +16,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_CONF = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 ROWS_PER_TASK = 250_000
 _OWNERS: list[list[str]] = []  # lists that take the paths of stored tables, the innermost last
 
@@ -48,14 +49,27 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{work_dir(spark)}/receiptlens/{job}/{uuid.uuid4().hex}"
 
 
+@contextmanager
+def _shuffles_deleted(spark: SparkSession) -> Iterator[None]:
+    """Let Spark delete the shuffle files of each query in this block when it ends, not when the driver next frees memory."""
+    before = spark.conf.get(SHUFFLE_CLEANUP_CONF, "false")
+    spark.conf.set(SHUFFLE_CLEANUP_CONF, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_CONF, before)
+
+
 def stored(df: DataFrame, job: str) -> DataFrame:
     """Write ``df`` to a fresh shared folder and return the written table.
 
     Rows that several steps read are computed once, the plan stays short, and a
-    lost executor costs only the tasks it was running.
+    lost executor costs only the tasks it was running. Nothing reads the shuffle
+    files of the write again, so they go at once.
     """
     path = run_dir(df.sparkSession, job)
-    df.write.parquet(path)
+    with _shuffles_deleted(df.sparkSession):
+        df.write.parquet(path)
     if _OWNERS:
         _OWNERS[-1].append(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
