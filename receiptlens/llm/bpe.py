@@ -265,7 +265,7 @@ _COMPILED: dict[tuple, Transducer] = {}
 
 def transducer(rank_file: bytes, **bounds: int) -> Transducer:
     """The transducer of a rank file, compiled once in each Python process; ``bounds`` as for the class."""
-    key = (hashlib.sha256(rank_file).digest(), *sorted(bounds.items()))
+    key = (rank_file, *sorted(bounds.items()))
     if key not in _COMPILED:
         _COMPILED.clear()
         _COMPILED[key] = Transducer(rank_file, **bounds)
@@ -316,15 +316,16 @@ def round_trip(text: Column, ranks: Broadcast) -> Column:
 
 
 def tokenised(documents: DataFrame, ranks: Broadcast) -> DataFrame:
-    """``documents`` with ``token_ids`` and ``n_tokens`` in place of the text, and whether decoding gives it back."""
-    @F.pandas_udf("token_ids array<int>, decodes boolean")
-    def encoded(texts: pd.Series) -> pd.DataFrame:
-        coder, ids, decodes = transducer(ranks.value, **SMALL), [], []
-        for t in texts:
-            found = np.frombuffer(coder.packed_ids(t or ""), "int32")
-            ids.append(found)
-            decodes.append("".join(coder.decode_text(found.tolist())) == (t or ""))
-        return pd.DataFrame({"token_ids": ids, "decodes": decodes})
+    """``documents`` with ``token_ids`` and ``n_tokens`` in place of the text, and whether decoding gives it back.
+
+    Encoding takes far longer than moving rows, so texts go to Python some at a time and not in
+    Arrow batches, whose texts and ids would fill the memory that Python shares with the executor.
+    """
+    @F.udf("token_ids array<int>, decodes boolean", useArrow=False)
+    def encoded(text: str | None) -> tuple[list[int], bool]:
+        coder, text = transducer(ranks.value, **SMALL), text or ""
+        ids = coder.encode(text)
+        return ids, "".join(coder.decode_text(ids)) == text
 
     others = [c for c in documents.columns if c not in ("text", "token_ids", "n_tokens", "decodes")]
     rows = documents.select(*others, encoded("text").alias("_encoded")).select(*others, "_encoded.*")

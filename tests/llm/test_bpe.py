@@ -31,6 +31,16 @@ def library(rank_file):
     return tiktoken.Encoding("own", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
+def test_tokenised_rows_keep_their_other_columns(spark, library):
+    rows = [(1, None, "b", [1]), (1, "Two  words", None, None), (None, "ß日", "a", [])]
+    df = spark.createDataFrame(rows, "doc_id long, text string, lang string, marks array<int>").withColumn("one", F.lit(1))
+    got = bpe.tokenised(df, bpe.load_ranks(spark))
+    assert "Arrow" not in got._jdf.queryExecution().executedPlan().toString()  # many long texts at a time fill the memory
+    assert got.columns == ["doc_id", "lang", "marks", "one", "token_ids", "decodes", "n_tokens"]
+    ids = [library.encode_ordinary(r[1] or "") for r in rows]
+    assert [tuple(r) for r in got.collect()] == [(a, c, d, 1, i, True, len(i)) for (a, _, c, d), i in zip(rows, ids, strict=True)]
+
+
 def random_text(draw: random.Random, most: int) -> str:
     return "".join(draw.choice(PIECES) for _ in range(draw.randint(0, most)))
 
