@@ -4,12 +4,14 @@ A text is cut by the vocabulary's split pattern, and each piece is encoded on it
 own. Encoding never runs the merge loop over a piece. It uses the property that a
 token sequence is the BPE encoding of its bytes exactly when every neighbouring
 pair is (``encode(a + b) == [a, b]``), so every prefix of a piece has one valid last
-token. A state of the transducer holds the prefixes from which a vocabulary token
-may still be growing: the trie node reached since, and the last token before it.
-Reading a byte leads to the next state and names the last token of the prefix read.
-When no earlier prefix is open any more, the tokens up to here are certain and are
-emitted, so the lookahead is bounded by the longest token that can still match.
-States and transitions are made when first met and then looked up.
+token. A state of the transducer stands for all ends of the prefix from which a
+vocabulary token may still be growing. The longest of them implies the others, so
+there are no more states than nodes in the vocabulary's trie, whatever the texts.
+Reading a byte leads to the next state, which names the tokens that can end there; the
+longest that may stand after the last token before it is the last token of the prefix.
+When no token is growing any more, the tokens up to here are certain and are emitted,
+so the lookahead is bounded by the longest token that can still match. Transitions
+and pairs of tokens are worked out when first met and then looked up.
 
 Decoding concatenates token bytes and turns them into text piece by piece; a small
 UTF-8 state holds back the bytes of a character that is not complete yet.
@@ -38,7 +40,6 @@ from receiptlens.llm.storage import table
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 START = -1
-OPEN = -1
 EMIT_BYTES = 64  # certain tokens are emitted once there are so many bytes of them
 DECODE_TOKENS = 65_536
 SMALL = {"max_states": 120_000, "max_pieces": 250_000}  # for processes that other operators have used before
@@ -53,8 +54,9 @@ ROUND_TRIP = T.StructType([
 class Transducer:
     """Encoder and decoder for one rank file (``base64-token rank`` per line).
 
-    ``max_states`` and ``max_pieces`` bound the memory of the looked-up parts; when
-    one is full it is emptied and made again on demand, which never changes a result.
+    ``max_states`` bounds the transitions that are looked up and the pairs of tokens, and
+    ``max_pieces`` the words; when one of these is full it is emptied and made again on
+    demand, which never changes a result.
     """
 
     def __init__(self, rank_file: bytes, max_states: int = 350_000, max_pieces: int = 800_000) -> None:
@@ -65,7 +67,7 @@ class Transducer:
         pattern = regex.compile(SPLIT_PATTERN)
         self.split, self.split_iter = pattern.findall, pattern.finditer
         self.child: dict[int, int] = {}
-        self.token_at: list[int] = [START]
+        self.ends: list[tuple] = [()]  # tokens that end at a node with their lengths, the longest first
         self.grows: list[bool] = [False]
         for token, rank in self.ranks.items():
             node = 0
@@ -73,22 +75,41 @@ class Transducer:
                 self.grows[node] = True
                 step = node << 8 | byte
                 if step not in self.child:
-                    self.child[step] = len(self.token_at)
-                    self.token_at.append(START)
+                    self.child[step] = len(self.ends)
+                    self.ends.append(())
                     self.grows.append(False)
                 node = self.child[step]
-            self.token_at[node] = rank
+            if node:
+                self.ends[node] = ((rank, len(token)),)
+        self._link()
         self.max_states, self.max_pieces = max_states, max_pieces
         self.blank_run = re.compile(r"\s |^ | (?:\s|$)").search
         self.edges: dict[int, tuple] = {}
         self.pieces: dict[str, bytes] = {}  # words after a space, with their packed ids
-        self._forget()
-
-    def _forget(self) -> None:
-        first = ((0, START),)
-        # A state maps a byte to (next state, last token of the prefix read, open prefixes); OPEN gives its prefixes.
-        self.start: dict = {OPEN: first}
-        self.states: dict[tuple, dict] = {first: self.start}
+        self.moves: dict[int, int] = {}  # node and byte to the next node
+        self.pairs: dict[int, bool] = {}  # two tokens to whether the second can stand after the first
+
+    def _link(self) -> None:
+        """Find the node of each node's longest proper end, shorter nodes first, and add the tokens that end there."""
+        self.shorter = array("i", bytes(4 * len(self.ends)))
+        below: dict[int, list[int]] = {}
+        for step in self.child:
+            below.setdefault(step >> 8, []).append(step)
+        level = [0]
+        while level:
+            steps = [step for node in level for step in below.get(node, ())]
+            for step in steps:
+                node, parent = self.child[step], step >> 8
+                if parent:
+                    self.shorter[node] = self._next(self.shorter[parent], step & 255)
+                    self.ends[node] += self.ends[self.shorter[node]]
+            level = [self.child[step] for step in steps]
+
+    def _next(self, node: int, byte: int) -> int:
+        """The longest end of the bytes at ``node`` and ``byte`` that begins a token."""
+        while (found := self.child.get(node << 8 | byte)) is None and node:
+            node = self.shorter[node]
+        return found or 0
 
     def _edges(self, token: int) -> tuple[list[tuple[bytes, float]], list[tuple[bytes, float]], bool]:
         """How merging builds ``token``: its first and last parts, each with the rank that ends it.
@@ -132,39 +153,46 @@ class Transducer:
                     return False
         return True
 
-    def _move(self, state: dict, byte: int) -> tuple[dict, int, int]:
-        """Make the transition of ``state`` on ``byte``."""
-        still, reached = [], START
-        for node, before in state[OPEN]:
-            node = self.child.get(node << 8 | byte, 0)
-            if not node:
-                continue
-            token = self.token_at[node]
-            if reached == START and token != START and self._follows(before, token):
-                reached = token
-            if self.grows[node]:
-                still.append((node, before))
-        still.append((0, reached))
-        following = tuple(still)
-        after = self.states.get(following)
-        if after is None:
-            after = self.states[following] = {OPEN: following}
-        move = state[byte] = (after, reached, len(still))
-        return move
+    def _move(self, node: int, byte: int) -> int:
+        """Make the transition of ``node`` on ``byte``."""
+        if len(self.moves) >= self.max_states:
+            self.moves.clear()
+        found = self.moves[node << 8 | byte] = self._next(node, byte)
+        return found
+
+    def _pair(self, before: int, token: int) -> bool:
+        """Work out whether ``token`` can stand after ``before``."""
+        if len(self.pairs) >= self.max_states:
+            self.pairs.clear()
+        found = self.pairs[before << 32 | token] = self._follows(before, token)
+        return found
+
+    def _growing(self, node: int) -> bool:
+        """Whether any token may still be growing at ``node``."""
+        while node and not self.grows[node]:
+            node = self.shorter[node]
+        return node != 0
 
     def encode_piece(self, data: bytes) -> list[int]:
         """Token ids of one piece: a piece that is itself a token stays whole."""
         if data in self.ranks:
             return [self.ranks[data]]
-        if len(self.states) > self.max_states:
-            self._forget()
-        state, out, last = self.start, [], []
+        moves, pairs, ends = self.moves, self.pairs, self.ends
+        node, out, last = 0, [], [START]  # the last token of each prefix since the last emission
         for byte in data:
-            state, token, still_open = state.get(byte) or self._move(state, byte)
-            last.append(token)
-            if still_open == 1 and len(last) >= EMIT_BYTES:
+            after = moves.get(node << 8 | byte)
+            node = self._move(node, byte) if after is None else after
+            for token, length in ends[node]:
+                before = last[-length]
+                fits = pairs.get(before << 32 | token)
+                if self._pair(before, token) if fits is None else fits:
+                    last.append(token)
+                    break
+            else:
+                last.append(START)
+            if len(last) > EMIT_BYTES and not self._growing(node):
                 out.extend(self._settled(last))
-                last.clear()
+                del last[:-1]
         out.extend(self._settled(last))
         return out
 
@@ -187,9 +215,9 @@ class Transducer:
 
     def _settled(self, last: list[int]) -> list[int]:
         """Tokens of the bytes read since the last emission, from the last token of each prefix."""
-        end, found = len(last), []
+        end, found = len(last) - 1, []
         while end:
-            found.append(last[end - 1])
+            found.append(last[end])
             end -= self.lengths[found[-1]]
         return found[::-1]
 

@@ -403,7 +403,9 @@ def without_repeats(documents: DataFrame) -> DataFrame:
     found = repeated_passages(rows.select(F.col(ROW).alias("doc_id"), "text"))
     spans = found.groupBy(F.col("doc_id").alias(ROW)).agg(F.sort_array(F.collect_list(F.struct("start_word", "end_word"))).alias("_cuts"))
     joined = rows.join(spans, ROW, "left")
-    cut = joined.withColumn("_rest", cut_text("text", F.col("_cuts.start_word"), F.col("_cuts.end_word")))
+    # Else Spark would cut each text twice, for the filter and for the result, in two Python processes a task.
+    once = cut_text.asNondeterministic()
+    cut = joined.withColumn("_rest", once("text", F.col("_cuts.start_word"), F.col("_cuts.end_word")))
     kept = cut.filter(F.col("_cuts").isNull() | F.col("_rest").rlike(WORD.pattern))
     return with_text(kept, "_rest").select(*documents.columns)
 

@@ -6,6 +6,7 @@ import base64
 import hashlib
 import os
 import random
+import tracemalloc
 from pathlib import Path
 
 import numpy as np
@@ -53,6 +54,19 @@ def test_encoding_equals_the_library_and_decodes(rank_file, library):
         assert "".join(coder.decode_text(ids)) == text
 
 
+def test_memory_of_the_encoder_is_small_after_many_different_words(rank_file):
+    # Made-up words, nearly all of them different, as names and misspellings are in a large corpus.
+    tokens = [base64.b64decode(line.split()[0]) for line in rank_file.splitlines()]
+    parts, draw = [t.decode() for t in tokens if t.isalpha() and len(t) > 2], random.Random(3)
+    text = " ".join("".join(draw.choices(parts, k=3)) for _ in range(20_000))
+    coder = bpe.Transducer(rank_file, max_pieces=1000)
+    tracemalloc.start()
+    coder.encode(text)
+    held, _ = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert held < 60e6
+
+
 def test_utf8_stream_holds_back_open_characters():
     stream, data = bpe.Utf8Stream(), "aß日\U0001f600z".encode()
     assert "".join(stream.feed(data[i:i + 1]) for i in range(len(data))) + stream.end() == "aß日\U0001f600z"

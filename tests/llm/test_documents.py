@@ -100,6 +100,12 @@ def test_repeated_passages_are_found_and_cut(spark):
     assert passages.repeated_passages(df.limit(0)).count() == 0
 
 
+def test_passages_are_cut_once_from_each_text(spark):
+    df = spark.createDataFrame([(1, "Made-up words.")], "doc_id long, text string")
+    plan = passages.without_repeats(df)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("EvalPython [cut_text(") == 1
+
+
 @pytest.mark.parametrize("part", [4096, 3])
 def test_passages_are_found_behind_partial_copies(spark, monkeypatch, part):
     monkeypatch.setattr(passages, "BLOCK", 4)
