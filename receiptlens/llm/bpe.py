@@ -26,6 +26,7 @@ import os
 import re
 from array import array
 from collections.abc import Iterable, Iterator
+from weakref import WeakKeyDictionary
 
 import numpy as np
 import pandas as pd
@@ -288,16 +289,19 @@ class Utf8Stream:
         return rest.decode("utf-8", "replace")
 
 
-_COMPILED: dict[tuple, Transducer] = {}
+_COMPILED: WeakKeyDictionary[Broadcast, tuple[dict[str, int], Transducer]] = WeakKeyDictionary()
 
 
-def transducer(rank_file: bytes, **bounds: int) -> Transducer:
-    """The transducer of a rank file, compiled once in each Python process; ``bounds`` as for the class."""
-    key = (rank_file, *sorted(bounds.items()))
-    if key not in _COMPILED:
-        _COMPILED.clear()
-        _COMPILED[key] = Transducer(rank_file, **bounds)
-    return _COMPILED[key]
+def transducer(ranks: Broadcast, **bounds: int) -> Transducer:
+    """The transducer of a rank file, compiled once in each Python process; ``bounds`` as for the class.
+
+    It goes with the broadcast, which a process drops when its next task does not use it. Spark gives the same
+    processes to later steps, which would otherwise have less memory by the size of the transducer.
+    """
+    known = _COMPILED.get(ranks)
+    if known is None or known[0] != bounds:
+        known = _COMPILED[ranks] = bounds, Transducer(ranks.value, **bounds)
+    return known[1]
 
 
 def load_ranks(spark: SparkSession, folder: str | None = None, name: str = MULTILINGUAL_RANKS) -> Broadcast:
@@ -310,7 +314,7 @@ def token_ids(text: Column, ranks: Broadcast) -> Column:
     """Token ids of ``text`` as ``array<int>``; NULL counts as an empty text."""
     @F.pandas_udf(T.ArrayType(T.IntegerType()))
     def ids(texts: pd.Series) -> pd.Series:
-        encode = transducer(ranks.value).packed_ids
+        encode = transducer(ranks).packed_ids
         return pd.Series([np.frombuffer(encode(t or ""), "int32") for t in texts], dtype=object)
 
     return ids(text)
@@ -320,7 +324,7 @@ def decoded_text(ids: Column, ranks: Broadcast) -> Column:
     """Text of an ``array<int>`` of token ids; NULL gives an empty text."""
     @F.pandas_udf(T.StringType())
     def text(rows: pd.Series) -> pd.Series:
-        coder = transducer(ranks.value)
+        coder = transducer(ranks)
         return pd.Series(["".join(coder.decode_text([] if r is None else list(r))) for r in rows], dtype=object)
 
     return text(ids)
@@ -330,7 +334,7 @@ def round_trip(text: Column, ranks: Broadcast) -> Column:
     """Encode, decode again, and give the token count with digests of the ids and of the decoded bytes."""
     @F.pandas_udf(ROUND_TRIP)
     def digests(texts: pd.Series) -> pd.DataFrame:
-        coder = transducer(ranks.value)
+        coder = transducer(ranks)
         rows = []
         for t in texts:
             ids = np.frombuffer(coder.packed_ids(t or ""), "uint32")
@@ -351,7 +355,7 @@ def tokenised(documents: DataFrame, ranks: Broadcast) -> DataFrame:
     """
     @F.udf("token_ids array<int>, decodes boolean", useArrow=False)
     def encoded(text: str | None) -> tuple[list[int], bool]:
-        coder, text = transducer(ranks.value, **SMALL), text or ""
+        coder, text = transducer(ranks, **SMALL), text or ""
         ids = coder.encode(text)
         return ids, "".join(coder.decode_text(ids)) == text
 

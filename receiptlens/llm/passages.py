@@ -234,33 +234,15 @@ def first_matches(own: np.ndarray, mine: np.ndarray, others: np.ndarray, theirs:
                 break
 
 
-def _matched_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Pieces of the unsettled windows of each block that repeat one of the other windows there."""
-    for batch in batches:
-        pieces = []
-        for windows in batch["windows"]:
-            others = sorted((w["first"], w["around"]) for w in windows if w["place"] is None)
-            mine = [w for w in windows if w["place"] is not None]
-            if not others or not mine:
-                continue
-            for row, kept, start, end in first_matches(
-                np.array([w["first"] for w in mine]), _arrays(w["around"] for w in mine),
-                np.array([first for first, _ in others]), _arrays(around for _, around in others),
-            ):
-                w = mine[row]
-                pieces.append((w["first"], w["place"] + start, w["last"] + end + SHINGLE_WORDS, kept))
-        yield pd.DataFrame(pieces, columns=["doc_id", "start_word", "end_word", "kept_doc_id"])
-
-
-def _whole_groups(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The same rows in frames that never end within a part of a key."""
+def _whole_groups(batches: Iterator[pd.DataFrame], by: list[str]) -> Iterator[pd.DataFrame]:
+    """The same rows in frames that never end within a group of equal values in ``by``."""
     held = []
     for batch in batches:
         if batch.empty:
             continue
-        last = (batch["key"].to_numpy() == batch["key"].iat[-1]) & (batch["part"].to_numpy() == batch["part"].iat[-1])
-        begins = int(last.argmax())
-        if begins or (held and (held[-1]["key"].iat[-1], held[-1]["part"].iat[-1]) != (batch["key"].iat[0], batch["part"].iat[0])):
+        values = batch[by].to_numpy()
+        begins = int((values == values[-1]).all(axis=1).argmax())
+        if begins or (held and (held[-1][by].to_numpy()[-1] != values[0]).any()):
             yield pd.concat([*held, batch.iloc[:begins]], ignore_index=True)
             held = []
         held.append(batch.iloc[begins:])
@@ -268,17 +250,41 @@ def _whole_groups(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.concat(held, ignore_index=True)
 
 
+def _groups(rows: pd.DataFrame, by: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Where each group of equal values in ``by`` begins and ends; the rows of a group stand together."""
+    values = rows[by].to_numpy()
+    begins = np.flatnonzero(np.concatenate([[True], (values[1:] != values[:-1]).any(axis=1)]))
+    return begins, np.append(begins[1:], len(rows))
+
+
+def _matched_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Pieces of the unsettled windows of each pair of blocks that repeat one of the other windows there.
+
+    Rows come by pair of blocks and document.
+    """
+    pair = ["key", "i", "j"]
+    for rows in _whole_groups(batches, pair):
+        first, place, last, unsettled = (rows[c].to_numpy() for c in ("first", "place", "last", "unsettled"))
+        around = _arrays(rows["around"])
+        pieces = []
+        for begin, end in zip(*_groups(rows, pair), strict=True):
+            mine, others = begin + np.flatnonzero(unsettled[begin:end]), begin + np.flatnonzero(~unsettled[begin:end])
+            for row, kept, start, stop in first_matches(first[mine], around[mine], first[others], around[others]):
+                w = mine[row]
+                pieces.append((first[w], place[w] + start, last[w] + stop + SHINGLE_WORDS, kept))
+        yield pd.DataFrame(pieces, columns=["doc_id", "start_word", "end_word", "kept_doc_id"])
+
+
 def _matched_parts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Pieces of windows that repeat one of an earlier document in the same part of their key.
 
     Rows come by key, part and document. Of keys in several parts, windows without a match are returned too, and
     the different surroundings of the others.
     """
-    for rows in _whole_groups(batches):
-        key, part, first, place, last = (rows[c].to_numpy() for c in ("key", "part", "first", "place", "last"))
+    for rows in _whole_groups(batches, ["key", "part"]):
+        first, place, last = (rows[c].to_numpy() for c in ("first", "place", "last"))
         around = _arrays(rows["around"])
-        begins = np.flatnonzero(np.concatenate([[True], (key[1:] != key[:-1]) | (part[1:] != part[:-1])]))
-        ends = np.append(begins[1:], len(rows))
+        begins, ends = _groups(rows, ["key", "part"])
         group = np.repeat(np.arange(len(begins)), ends - begins)
         settled, found = np.zeros(len(rows), bool), []
 
@@ -326,11 +332,14 @@ def _pieces(windows: DataFrame) -> DataFrame:
     sizes = stored(different.groupBy("key").agg(blocks(F.first("n")).alias("mine"), blocks(F.count("*")).alias("theirs")), "passage_blocks")
     block = lambda n: F.pmod(F.xxhash64("first", "around"), n).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), n - 1))
-    no_place = [F.lit(None).cast("bigint").alias(c) for c in ("place", "last")]
-    mine = rest.join(sizes, "key").select("key", block(F.col("mine")).alias("i"), every(F.col("theirs")).alias("j"), "first", "place", "last", "around")
-    theirs = different.join(sizes, "key").select("key", every(F.col("mine")).alias("i"), block(F.col("theirs")).alias("j"), "first", *no_place, "around")
-    met = mine.unionByName(theirs).groupBy("key", "i", "j").agg(F.collect_list(F.struct("first", "place", "last", "around")).alias("windows"))
-    return found.unionByName(met.select("windows").mapInPandas(_matched_blocks, PIECE))
+    no_place = [F.lit(0).cast("bigint").alias(c) for c in ("place", "last")]
+    mine = rest.join(sizes, "key").select(
+        "key", block(F.col("mine")).alias("i"), every(F.col("theirs")).alias("j"), "first", "place", "last", "around", F.lit(True).alias("unsettled"))
+    theirs = different.join(sizes, "key").select(
+        "key", every(F.col("mine")).alias("i"), block(F.col("theirs")).alias("j"), "first", *no_place, "around", F.lit(False).alias("unsettled"))
+    # As single rows, so that a Python process holds some pairs of blocks at a time.
+    met = mine.unionByName(theirs).repartition("key", "i", "j").sortWithinPartitions("key", "i", "j", "first", "around")
+    return found.unionByName(met.mapInPandas(_matched_blocks, PIECE))
 
 
 def repeated_passages(documents: DataFrame) -> DataFrame:

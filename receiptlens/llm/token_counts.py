@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from receiptlens.llm.bpe import Transducer, transducer
+from receiptlens.llm.bpe import Transducer
 
 LEAF_CHARS = 128
 MAX_PIECES = 250_000  # whole words are looked up first, so few pieces need keeping
@@ -167,16 +167,15 @@ def apply_edit(text: str, tree: CountTree, edit: tuple[int, int, str], counter:
     return edited, position - begin
 
 
-_COUNTERS: dict[int, TokenCounter] = {}
+_COUNTERS: dict[bytes, TokenCounter] = {}
 
 
 def token_counter(ranks: Broadcast) -> TokenCounter:
     """The counter of a rank file, made once in each Python process."""
-    coder = transducer(ranks.value, max_pieces=MAX_PIECES)
-    if id(coder) not in _COUNTERS:
+    if ranks.value not in _COUNTERS:
         _COUNTERS.clear()
-        _COUNTERS[id(coder)] = TokenCounter(coder)
-    return _COUNTERS[id(coder)]
+        _COUNTERS[ranks.value] = TokenCounter(Transducer(ranks.value, max_pieces=MAX_PIECES))
+    return _COUNTERS[ranks.value]
 
 
 def count_trees(text: Column, ranks: Broadcast) -> Column:

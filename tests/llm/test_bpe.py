@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import gc
 import hashlib
 import os
 import random
@@ -10,6 +11,7 @@ import tracemalloc
 from pathlib import Path
 
 import numpy as np
+import pandas as pd
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -67,6 +69,16 @@ def test_memory_of_the_encoder_is_small_after_many_different_words(rank_file):
     assert held < 60e6
 
 
+def test_processes_keep_no_encoder_for_later_steps(spark):
+    def encoders(batches):
+        for batch in batches:
+            yield pd.DataFrame({"n": [sum(type(o).__name__ == "Transducer" for o in gc.get_objects())] * len(batch)})
+
+    df, ranks = spark.range(8).repartition(4).selectExpr("id doc_id", "'Made-up words.' text"), bpe.load_ranks(spark)
+    bpe.tokenised(df, ranks).collect()
+    assert {r.n for r in df.mapInPandas(encoders, "n long").collect()} == {0}
+
+
 def test_utf8_stream_holds_back_open_characters():
     stream, data = bpe.Utf8Stream(), "aß日\U0001f600z".encode()
     assert "".join(stream.feed(data[i:i + 1]) for i in range(len(data))) + stream.end() == "aß日\U0001f600z"

@@ -6,6 +6,7 @@ import random
 from collections import defaultdict
 
 import numpy as np
+import pandas as pd
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -120,6 +121,21 @@ def test_passages_are_found_behind_partial_copies(spark, monkeypatch, part):
     assert {r.doc_id: (r.start_word, r.end_word, r.kept_doc_id) for r in found} == expected
 
 
+def test_blocks_of_windows_are_matched_a_few_rows_at_a_time():
+    draw, rows = np.random.default_rng(11), []
+    for pair in range(30):
+        around = draw.integers(1, 1 << 16, passages.AROUND).astype("<u2").tobytes()
+        rows += [(pair // 4, pair % 4, 0, first, 0, 0, around, False) for first in (1, 2)]
+        rows += [(pair // 4, pair % 4, 0, 100 + pair, 500, 500, around, True)]
+    frame = pd.DataFrame(rows, columns=["key", "i", "j", "first", "place", "last", "around", "unsettled"])
+    for size in (1, 2, 7, len(frame)):
+        parts = list(passages._matched_blocks(frame.iloc[at:at + size] for at in range(0, len(frame), size)))
+        assert max(map(len, parts)) <= size
+        found = pd.concat(parts)
+        assert found["doc_id"].tolist() == list(range(100, 130))
+        assert set(found["kept_doc_id"]) == {1}
+
+
 def test_keys_stand_for_the_least_hashes_of_every_stretch():
     draw = random.Random(10)
     hashes = np.array([draw.randrange(1, 60) << 24 for _ in range(300)], "uint64")
