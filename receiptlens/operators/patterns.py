brand_purchase_sequences: read purchases and grown sequences once per step

Symptom: Each step that makes sequences longer read the sequences found so far twice, and the first step read and shuffled all purchases three times.
Evidence: Over 0.05 GB of tables 56,130,098 rows were read, 559 MB shuffled and 0.27 GB of disk used; over 0.01 GB it was 16,392,105 rows and 94 MB.
Fix: Both time slots that a sequence can go on in now come from one read, the first step shares one shuffle of purchases, and only sequences that overlap with another frequent one are made longer.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1405 -> 1052 s, shuffle 5.84 -> 4.20 GB, spill 0.00 -> 0.00 GB, read 3.40 -> 2.32 GB, longest task 20 -> 20 s, peak JVM execution memory of a task 1275 -> 1342 MB; at 6 GB of input CPU 6789 -> 5943 s, shuffle 34.64 -> 24.77 GB, spill 2.86 -> 2.72 GB, read 20.38 -> 13.95 GB, longest task 71 -> 81 s, peak JVM execution memory of a task 1745 -> 1778 MB; with hot keys, at 1 GB of input CPU 1194 -> 1088 s, shuffle 4.22 -> 3.09 GB, spill 0.00 -> 0.00 GB, read 2.81 -> 2.03 GB, longest task 25 -> 23 s, peak JVM execution memory of a task 906 -> 872 MB.

@@ -66,21 +66,31 @@ def frequent_sequences(events: DataFrame, gap: int, least: int) -> DataFrame:
     """
     at, slot = F.col("at"), ((F.col("at") - F.pmod("at", F.lit(gap))) / gap).cast("long")
     common = stored(events.groupBy("item").agg(F.count_distinct("holder").alias("n")).filter(F.col("n") >= least), "sequence_items")
-    events = events.select("holder", "item", "at", slot.alias("slot")).join(common, "item", "left_semi")
-    ends = events.groupBy("holder", "slot", F.array("item").alias("items")).agg(F.min(at).alias("first"), F.max(at).alias("last"))
+    # The join below keeps no NULL in its keys; said here too, both uses of the first shuffle read the same rows and share it.
+    events = events.select("holder", "item", "at", slot.alias("slot")).filter(F.col("holder").isNotNull() & F.col("slot").isNotNull())
+    following = events.join(common, "item", "left_semi").repartition("holder", "slot")
+    ends = following.groupBy("holder", "slot", F.array("item").alias("items")).agg(F.min(at).alias("first"), F.max(at).alias("last"))
+    never = F.lit(None).cast("long")
+    same_slot = F.struct("slot", F.col("first").alias("after"), never.alias("until"))
+    next_slot = F.struct((F.col("slot") + 1).alias("slot"), never.alias("after"), (F.col("last") + gap).alias("until"))
+    follows = (at > F.col("after")) | (at <= F.col("until"))
     found = []
     while True:
-        never = F.lit(None).cast("long")
-        open_ends = ends.select("holder", "items", "slot", F.col("first").alias("after"), never.alias("until")).unionByName(
-            ends.select("holder", "items", (F.col("slot") + 1).alias("slot"), never.alias("after"), (F.col("last") + gap).alias("until")))
-        follows = (at > F.col("after")) | (at <= F.col("until"))
+        open_ends = ends.select("holder", "items", F.inline(F.array(same_slot, next_slot)))
         grown = stored(
-            open_ends.join(events, ["holder", "slot"]).filter(follows)
+            open_ends.join(following, ["holder", "slot"]).filter(follows)
             .groupBy("holder", "slot", F.array_append("items", F.col("item")).alias("items"))
             .agg(F.min(at).alias("first"), F.max(at).alias("last")), "grown_sequences")
         followers = grown.groupBy("items").agg(F.count_distinct("holder").alias("holders"))
         counts = stored(followers.filter(F.col("holders") >= least), "frequent_sequences")
         found.append(counts)
-        if counts.isEmpty():
+        # A frequent sequence is frequent without its first and without its last item too. So a sequence
+        # only grows if another one starts with all but its first item, and only by the last item of such a one.
+        size = len(found)
+        growing = counts.select("items", F.slice("items", 2, size).alias("shared"))
+        starts = counts.select(F.slice("items", 1, size).alias("shared"), F.element_at("items", -1).alias("item"))
+        extended = growing.join(starts, "shared", "left_semi")
+        if extended.isEmpty():
             return reduce(DataFrame.unionByName, found)
-        ends = grown.join(counts, "items", "left_semi")
+        ends = grown.join(extended, "items", "left_semi")
+        following = events.join(starts.join(growing, "shared", "left_semi"), "item", "left_semi")

@@ -90,6 +90,30 @@ def test_sequences_need_a_later_scan_within_the_gap(spark):
     assert sorted(r.brands for r in habits.brand_purchase_sequences(star).collect()) == [["A", "B"], ["D", "B"]]
 
 
+def _growth_plans(spark, monkeypatch, events, gap, least):
+    """The physical plan of each step in which sequences grow, and the sequences found."""
+    plans, stored = [], patterns.stored
+    monkeypatch.setattr(patterns, "stored", lambda df, job: (job == "grown_sequences" and plans.append(df._jdf.queryExecution().executedPlan().toString()), stored(df, job))[1])
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # shared shuffles show in a plan before it runs
+    try:
+        table = session.stored(spark.createDataFrame(events, "holder bigint, item bigint, at bigint"), "events")
+        return plans, sorted(tuple(r["items"]) for r in patterns.frequent_sequences(table, gap, least).collect())
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+
+
+def test_sequences_read_events_and_ends_once_per_step(spark, monkeypatch):
+    plans, found = _growth_plans(spark, monkeypatch, [(1, 7, 0), (1, 7, 1), (1, 7, 2), (None, 7, 0), (None, 7, 1)], 5, 1)
+    assert found == [(7, 7), (7, 7, 7)]
+    assert all(sum("FileScan" in line and "at#" in line for line in plan.splitlines()) == 1 for plan in plans)
+    assert all(sum("FileScan" in line and "first#" in line for line in plan.splitlines()) == 1 for plan in plans[1:])
+
+
+def test_sequences_grow_only_where_two_overlap(spark, monkeypatch):
+    plans, found = _growth_plans(spark, monkeypatch, [(1, 1, 0), (1, 2, 1), (1, 3, 50), (1, 4, 51)], 5, 1)
+    assert found == [(1, 2), (3, 4)] and len(plans) == 1
+
+
 @pytest.mark.parametrize(("job", "operator"), [("brand_purchase_sequences", "frequent_sequences"), ("brand_sets_bought_together", "frequent_sets")])
 def test_patterns_grow_from_numbers_instead_of_names(spark, monkeypatch, job, operator):
     given, plain = [], getattr(habits, operator)
