brand_sets_bought_together: shuffle only the brand sets that can still grow

Symptom: Looking for brand sets shuffled and stored every set of every receipt with the rest of its brands, though few of these sets are frequent.
Evidence: Over 0.01 GB of tables 92 MB were shuffled and 5,380,004 rows read, with 0.04 GB of disk.
Fix: Sets are counted before they are stored, and only frequent ones go on, with the brands that can still make them longer. The table of listed barcodes is stored first, so Spark knows its size and need not shuffle item lines to join it while it is small.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1496 -> 874 s, shuffle 6.15 -> 1.16 GB, spill 0.00 -> 0.00 GB, read 0.98 -> 0.52 GB, longest task 7 -> 15 s, peak JVM execution memory of a task 470 -> 151 MB; at 6 GB of input CPU 5138 -> 3145 s, shuffle 35.02 -> 5.36 GB, spill 4.29 -> 0.00 GB, read 5.43 -> 3.10 GB, longest task 48 -> 44 s, peak JVM execution memory of a task 2316 -> 403 MB; with hot keys, at 1 GB of input CPU 633 -> 731 s, shuffle 2.83 -> 0.93 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.45 GB, longest task 5 -> 8 s, peak JVM execution memory of a task 705 -> 606 MB.

@@ -23,6 +23,15 @@ def _with_choice(taken: Column, choices: Column) -> Column:
     return F.when(choices.isNull(), taken).otherwise(F.array_distinct(F.flatten(more)))
 
 
+def _with_one_more(level: DataFrame) -> DataFrame:
+    """Each set of ``level`` with every item still to come in its basket, in turn."""
+    picked = level.select("items", "taken", "rest", "n", F.posexplode("rest").alias("at", "next"))
+    return picked.select(
+        F.array_append("items", F.col("next.item")).alias("items"), _with_choice(F.col("taken"), F.col("next.choices")).alias("taken"),
+        F.slice("rest", F.col("at") + 2, F.size("rest")).alias("rest"), "n",
+    ).filter(F.size("taken") > 0)
+
+
 def frequent_sets(holdings: DataFrame, least: int, smallest: int = 1) -> DataFrame:
     """Sets of ``smallest`` or more items that at least ``least`` holders have together: ``items, holders``.
 
@@ -30,28 +39,31 @@ def frequent_sets(holdings: DataFrame, least: int, smallest: int = 1) -> DataFra
     that the holder has without conditions. Otherwise the item needs one of these texts for itself, and
     a set is only held if all its items can have one.
     """
-    common = holdings.groupBy("item").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= least)
-    baskets = dealt(holdings.join(common, "item", "left_semi"), holdings.count(), "holder").groupBy("holder").agg(
-        F.array_sort(F.collect_list(F.struct("item", "choices"))).alias("rest"))
+    holdings = holdings.filter(F.col("choices").isNull() | (F.size("choices") > 0))
+    common = stored(holdings.groupBy("item").agg(F.count(F.lit(1)).alias("holders")).filter(F.col("holders") >= least), "set_items")
+    baskets = stored(
+        dealt(holdings.join(common, "item", "left_semi"), holdings.count(), "holder").groupBy("holder").agg(
+            F.array_sort(F.collect_list(F.struct("item", "choices"))).alias("rest")).select("rest"), "baskets")
     none = F.array().cast(ArrayType(holdings.schema["item"].dataType))
     untaken = F.array(F.array().cast("array<string>"))
-    level = baskets.groupBy("rest").agg(F.count(F.lit(1)).alias("n")).select(none.alias("items"), untaken.alias("taken"), "rest", "n")
-    found, size = [], 0
+    level = _with_one_more(baskets.select(none.alias("items"), untaken.alias("taken"), "rest", F.lit(1).cast("long").alias("n")))
+    found, size = [common.select(F.array("item").alias("items"), "holders")], 1
     while True:
-        # Each set takes every item after its last one in turn; baskets with the same items to come are folded.
-        picked = level.select("items", "taken", "rest", "n", F.posexplode("rest").alias("at", "next"))
-        grown = picked.select(
-            F.array_append("items", F.col("next.item")).alias("items"), _with_choice(F.col("taken"), F.col("next.choices")).alias("taken"),
-            F.slice("rest", F.col("at") + 2, F.size("rest")).alias("rest"), "n",
-        ).filter(F.size("taken") > 0)
-        grown = stored(grown.groupBy("items", "taken", "rest").agg(F.sum("n").alias("n")), "grown_sets")
+        grown = _with_one_more(level)
         counts = stored(grown.groupBy("items").agg(F.sum("n").alias("holders")).filter(F.col("holders") >= least), "frequent_sets")
+        found.append(counts)
         size += 1
-        if size >= smallest:
-            found.append(counts)
         if counts.isEmpty():
-            return reduce(DataFrame.unionByName, found) if found else counts
-        level = dealt(grown.filter(F.size("rest") > 0).join(counts, "items", "left_semi"), grown.count(), "items", "rest")
+            return reduce(DataFrame.unionByName, found[smallest - 1:] or [counts])
+        # A frequent set is frequent without its first item too. So only items that follow all but the first
+        # of a set in another frequent one are still to come, and baskets that differ in others only are folded.
+        followers = counts.groupBy(F.slice("items", 1, size - 1).alias("end")).agg(F.collect_list(F.element_at("items", -1)).alias("followers"))
+        growing = stored(counts.select("items", F.slice("items", 2, size - 1).alias("end")).join(followers, "end").select("items", "followers"), "growing_sets")
+        to_come = F.filter("rest", lambda r: F.array_contains("followers", r["item"]))
+        # A left join never broadcasts the grown sets, which are far larger than the table they come from.
+        level = stored(
+            grown.join(growing, "items", "left").select("items", "taken", to_come.alias("rest"), "n").filter(F.size("rest") > 0)
+            .groupBy("items", "taken", "rest").agg(F.sum("n").alias("n")), "grown_sets")
 
 
 def frequent_sequences(events: DataFrame, gap: int, least: int) -> DataFrame:

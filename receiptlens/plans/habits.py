@@ -51,6 +51,7 @@ def brand_sets_bought_together(star: Star, min_share: float = SET_SHARE) -> Data
     brands = _numbered(names.select("BrandName"), "item")
     # Only a brand whose items on the receipt all have other names too competes for them.
     known = names.join(listed, "barcode").join(brands, "BrandName").select("barcode", "item", F.when(F.col("names") > 1, F.col("barcode")).alias("choice"))
+    known = stored(known, "listed_barcodes")  # Its size is known then: while it is small, item lines need no shuffle to meet it.
     bought = star.items.select("receipt_id", "barcode").dropna().join(known, "barcode").select("receipt_id", "item", "choice")
     lines = star.items.count()
     scanned = dealt(star.receipts.select("receipt_id"), lines, "receipt_id")

@@ -123,6 +123,17 @@ def test_patterns_grow_from_numbers_instead_of_names(spark, monkeypatch, job, op
     assert (types["holder"], types["item"]) == ("bigint", "bigint")
 
 
+def test_only_sets_that_can_grow_are_kept_between_steps(spark, monkeypatch):
+    rng, kept, stored = random.Random(6), [], patterns.stored
+    baskets = [set(rng.sample(range(9), rng.randrange(1, 6))) for _ in range(60)]
+    want = {s: n for size in range(1, 6) for s in combinations(range(9), size) if (n := sum(b >= set(s) for b in baskets)) >= 6}
+    monkeypatch.setattr(patterns, "stored", lambda df, job: (table := stored(df, job), job == "grown_sets" and kept.append(table))[0])
+    rows = spark.createDataFrame([(h, i, None) for h, b in enumerate(baskets) for i in b], "holder bigint, item bigint, choices array<string>")
+    assert {tuple(r["items"]): r.holders for r in patterns.frequent_sets(rows, 6).collect()} == want and max(map(len, want)) > 2
+    grown = [r for table in kept for r in table.collect()]
+    assert grown and all(tuple(r["items"]) in want and (*r["items"][1:], x["item"]) in want for r in grown for x in r["rest"])
+
+
 def test_sets_are_the_same_in_many_tasks(spark, monkeypatch):
     star = _star(spark, *_made_up(2))
     once = sorted(map(str, habits.brand_sets_bought_together(star, 0.1).collect()))
