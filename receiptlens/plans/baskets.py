brands_bought_together: shuffle brand numbers instead of names and barcodes

Symptom: Brand names and barcodes were shuffled with every item of a receipt, and item lines were shuffled once more to drop repeats.
Evidence: Over 0.01 GB of tables 16 MB were written to shuffles and 22 MB read.
Fix: Numbers in the order of the names stand for the brands until the result, a barcode goes along only where it has several names, and repeated lines fold in the grouping that follows anyway.
Effect: at 1 GB of input CPU 700 -> 498 s, shuffle 2.06 -> 0.94 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.36 GB, longest task 18 -> 10 s, peak JVM execution memory of a task 671 -> 512 MB; at 6 GB of input CPU 2777 -> 1437 s, shuffle 12.56 -> 5.59 GB, spill 0.00 -> 0.00 GB, read 2.70 -> 2.07 GB, longest task 19 -> 12 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 549 -> 573 s, shuffle 1.52 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.33 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 604 -> 319 MB.

@@ -1,7 +1,7 @@
 """What shoppers buy together, and purchases that were submitted more than once.
 
 Both jobs look at a receipt's items as a set, so repeated item lines are folded
-(with map-side combining) before anything is joined, and no step gathers the
+(with map-side combining) before receipts are joined, and no step gathers the
 items of one receipt in a list.
 """
 
@@ -63,27 +63,34 @@ def brands_bought_together(star: Star) -> DataFrame:
     ``brand_b`` in code point order. ``lift`` is 1 where two brands meet as often as
     independent ones would among the receipts that name any brand.
     """
-    scanned = star.receipts.select("receipt_id").distinct()
-    bought = star.items.select("receipt_id", "barcode").dropna().distinct().join(scanned, "receipt_id", "left_semi")
     names = R.brand_names(star.brand).dropna().distinct()
+    # Numbers in the order of the names stand for them, so no name is shuffled with every item.
+    brands = stored(names.select("BrandName").distinct().orderBy("BrandName").withColumn("brand", F.monotonically_increasing_id()), "numbered_brands")
+    listed = names.groupBy("barcode").agg(F.count(F.lit(1)).alias("names"))
+    # Only a barcode with several names can be the one item behind two brands. Once stored, the size of this
+    # table is known: while it is small, the item lines need no shuffle to meet it.
+    known = stored(
+        names.join(listed, "barcode").join(brands, "BrandName").select("barcode", "brand", F.when(F.col("names") > 1, F.col("barcode")).alias("shared")),
+        "listed_barcodes",
+    )
+    scanned = star.receipts.select("receipt_id").distinct()
+    bought = star.items.select("receipt_id", "barcode").dropna().join(known, "barcode")
+    one_shared = F.every(F.col("shared").isNotNull()) & (F.min("shared") == F.max("shared"))
     held = stored(
-        bought.join(names, "barcode").groupBy("receipt_id", "BrandName").agg(
-            F.min("barcode").alias("_low"), F.max("barcode").alias("_high")
-        ),
+        bought.groupBy("receipt_id", "brand").agg(F.when(one_shared, F.min("shared")).alias("only")).join(scanned, "receipt_id", "left_semi"),
         "brands_per_receipt",
     )
-    a = held.select("receipt_id", F.col("BrandName").alias("brand_a"), F.col("_low").alias("_low_a"), F.col("_high").alias("_high_a"))
-    b = held.select("receipt_id", F.col("BrandName").alias("brand_b"), F.col("_low").alias("_low_b"), F.col("_high").alias("_high_b"))
-    one_item = (F.col("_low_a") == F.col("_high_b")) & (F.col("_high_a") == F.col("_low_b"))
-    pairs = a.join(b, "receipt_id").filter((F.col("brand_a") < F.col("brand_b")) & ~one_item)
-    together = pairs.groupBy("brand_a", "brand_b").agg(F.count(F.lit(1)).alias("receipts_together"))
-    sizes = held.groupBy("BrandName").agg(F.count(F.lit(1)).alias("_receipts"))
+    a = held.select("receipt_id", F.col("brand").alias("a"), F.col("only").alias("only_a"))
+    b = held.select("receipt_id", F.col("brand").alias("b"), F.col("only").alias("only_b"))
+    two_items = F.coalesce(F.col("only_a") != F.col("only_b"), F.lit(True))
+    together = a.join(b, "receipt_id").filter((F.col("a") < F.col("b")) & two_items).groupBy("a", "b").agg(F.count(F.lit(1)).alias("receipts_together"))
+    sizes = stored(held.groupBy("brand").agg(F.count(F.lit(1)).alias("receipts")).join(brands, "brand"), "brand_sizes")
     receipts = held.select(F.count_distinct("receipt_id")).scalar()
     chance = F.col("receipts_a").cast("double") * F.col("receipts_b")
     return (
         together
-        .join(sizes.select(F.col("BrandName").alias("brand_a"), F.col("_receipts").alias("receipts_a")), "brand_a")
-        .join(sizes.select(F.col("BrandName").alias("brand_b"), F.col("_receipts").alias("receipts_b")), "brand_b")
+        .join(sizes.select(F.col("brand").alias("a"), F.col("BrandName").alias("brand_a"), F.col("receipts").alias("receipts_a")), "a")
+        .join(sizes.select(F.col("brand").alias("b"), F.col("BrandName").alias("brand_b"), F.col("receipts").alias("receipts_b")), "b")
         .select(
             "brand_a", "brand_b", "receipts_together", "receipts_a", "receipts_b",
             (F.col("receipts_together").cast("double") * receipts / chance).alias("lift"),

@@ -58,6 +58,21 @@ def test_brand_pairs_come_from_different_items(spark):
     assert rows == {("A", "B"): (1, 2, 3, pytest.approx(0.5)), ("B", "C"): (1, 3, 1, pytest.approx(1.0))}
 
 
+def test_brand_pairs_shuffle_numbers_instead_of_names(spark, monkeypatch):
+    tables, stored = {}, baskets.stored
+    monkeypatch.setattr(baskets, "stored", lambda df, job: tables.setdefault(job, stored(df, job)))
+    # "x" has two names, "é" sorts after "z", and rows without a barcode or name and repeated lines change nothing.
+    star = _star(
+        spark, [(1, "u", T1), (1, "u", T1), (2, None, None)],
+        [(1, "x", None), (1, "x", None), (1, "e", None), (1, None, None), (2, "x", None), (2, "z", None), (2, "n", None)],
+        [("x", "z"), ("x", "z"), ("x", "a"), ("e", "é"), ("z", "z"), ("n", None)],
+    )
+    rows = {(r.brand_a, r.brand_b): tuple(r)[2:5] for r in baskets.brands_bought_together(star).collect()}
+    assert rows == {("a", "é"): (1, 2, 1), ("z", "é"): (1, 2, 1), ("a", "z"): (1, 2, 2)}
+    held = tables["brands_per_receipt"]
+    assert dict(held.dtypes)["brand"] == "bigint" and {r.only for r in held.collect()} == {"x", None}
+
+
 def _versions(spark, rows):
     """Loaded receipts from ``(line_no, ingested_at, _id, modifyDate, status)``; other fields are NULL."""
     schema = E.loaded_schema(E.RECEIPTS_SOURCE)
